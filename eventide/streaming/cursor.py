@@ -1,0 +1,39 @@
+"""Id cursors for incremental reads of database tables.
+
+A job that polls a table keeps the greatest id it has handled.  Ids are
+assigned at insert but rows commit slightly out of id order, so each run
+rereads an overlap below the cursor and drops ids it handled before.  The
+cursor of run ``r`` is written last, after everything the run publishes, so
+it doubles as the run's commit marker: a run without a cursor file did not
+happen, and its partial output (if any) is ignored and redone.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.session import path_exists
+from eventide.sinks.files import write_once
+
+
+def last_run(spark: SparkSession, cursor_dir: str) -> tuple[int, int | None]:
+    """(run number, cursor) of the last committed run; (-1, None) when none."""
+    if not path_exists(spark, cursor_dir):
+        return -1, None
+    row = (spark.read.parquet(cursor_dir).orderBy(F.col("run").desc())
+           .select("run", "cursor").first())
+    return (-1, None) if row is None else (int(row["run"]), row["cursor"])
+
+
+def commit(spark: SparkSession, cursor_dir: str, run: int, cursor: int | None) -> None:
+    row = spark.createDataFrame([(run, cursor)], "run int, cursor long")
+    write_once(row.select("cursor"), f"{cursor_dir}/run={run}")
+
+
+def after(rows: DataFrame, id_col: str, cursor: int | None, overlap: int) -> DataFrame:
+    """Rows with ``id_col`` above ``cursor - overlap`` (all rows without a
+    cursor); the predicate reaches the scan or the database."""
+    if cursor is None:
+        return rows
+    return rows.where(F.col(id_col) > F.lit(cursor - overlap))

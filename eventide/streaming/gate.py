@@ -1,0 +1,105 @@
+"""Per-row lateness against an ascending watermark, for streams.
+
+Spark advances a stream's watermark once per micro-batch, so how many rows
+it drops depends on how the input was cut into batches.  The gate makes the
+rule per row and independent of batching: a row's watermark is the greatest
+event time of every row that arrived before it (smaller order value, within
+the same key, if any), and a caller-supplied rule decides from that whether
+the row is late.
+
+The gate is a ``foreachBatch`` stage.  For micro-batch ``n`` it
+
+1. takes the carried maximum of batches before ``n`` from a one-row-per-key
+   state file written by batch ``n - 1``;
+2. computes each row's maximum over earlier rows inside the batch with an
+   ordered scan (``operators.scan.prior_max``, no single-task window);
+3. writes the new carried maximum, then the on-time rows to
+   ``<base>/ontime/batch_id=<n>``.
+
+Both writes are skipped when already committed, so a replayed batch changes
+nothing.  A downstream streaming query reads ``<base>/ontime`` with Spark's
+own watermark: on-time rows never fall behind it, so it only serves to close
+windows and expire state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from eventide.operators import scan
+from eventide.session import path_exists
+from eventide.sinks.files import committed, write_once
+from eventide.streaming.common import run
+
+PRIOR = "prior_max"
+_ALL = "_gate_all"
+_CARRIED = "_gate_carried"
+
+
+def _carried(spark: SparkSession, state_dir: str, batch_id: int, keys: list[str],
+             time_type) -> DataFrame | None:
+    previous = f"{state_dir}/batch_id={batch_id - 1}"
+    if batch_id > 0 and committed(spark, previous):
+        return spark.read.parquet(previous)
+    if batch_id > 0 and path_exists(spark, state_dir):
+        older = spark.read.parquet(state_dir).where(F.col("batch_id") < batch_id)
+        return older.groupBy(*keys).agg(F.max(_CARRIED).alias(_CARRIED))
+    return None
+
+
+def gate_batch(batch: DataFrame, batch_id: int, base: str, order_col: str, time_col: str,
+               late: Callable[[Column, Column], Column], partition_by: Sequence[str] = (),
+               dedupe_on: Sequence[str] = ()) -> None:
+    """Process one micro-batch (see the module notes)."""
+    spark = batch.sparkSession
+    out_path = f"{base}/ontime/batch_id={batch_id}"
+    if committed(spark, out_path):
+        return
+    state_dir = f"{base}/gate_state"
+    keys = list(partition_by) or [_ALL]
+    rows = batch.dropDuplicates(list(dedupe_on)) if dedupe_on else batch
+    if not partition_by:
+        rows = rows.withColumn(_ALL, F.lit(0))
+    flagged = scan.prior_max(rows, order_col, time_col, "_in_batch", partition_by=keys)
+    carried = _carried(spark, state_dir, batch_id, keys, rows.schema[time_col].dataType)
+    if carried is not None:
+        flagged = flagged.join(F.broadcast(carried.select(*keys, _CARRIED)), on=keys, how="left")
+    else:
+        flagged = flagged.withColumn(_CARRIED, F.lit(None).cast(rows.schema[time_col].dataType))
+    flagged = flagged.withColumn(PRIOR, F.greatest("_in_batch", _CARRIED)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch_max = flagged.groupBy(*keys).agg(F.max(time_col).alias(_CARRIED))
+        if carried is not None:
+            batch_max = batch_max.unionByName(carried.select(*keys, _CARRIED)) \
+                .groupBy(*keys).agg(F.max(_CARRIED).alias(_CARRIED))
+        write_once(batch_max, f"{state_dir}/batch_id={batch_id}")
+        on_time = flagged.where(~F.coalesce(late(F.col(time_col), F.col(PRIOR)), F.lit(False)))
+        drop = ["_in_batch", _CARRIED] + ([] if partition_by else [_ALL])
+        write_once(on_time.drop(*drop), out_path)
+    finally:
+        flagged.unpersist()
+
+
+def run_gate(source: DataFrame, base: str, order_col: str, time_col: str,
+             late: Callable[[Column, Column], Column], partition_by: Sequence[str] = (),
+             dedupe_on: Sequence[str] = (), available_now: bool = True,
+             processing_time: str | None = None):
+    """Start the gate over a streaming ``source``; returns the query."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        gate_batch(batch, batch_id, base, order_col, time_col, late, partition_by, dedupe_on)
+    writer = source.writeStream.foreachBatch(process)
+    return run(writer, f"{base}/checkpoints/gate", available_now, processing_time)
+
+
+def ontime_schema(source: DataFrame, time_col: str) -> StructType:
+    """Schema of the gate's output folder: the source columns, ``prior_max``
+    (of the event-time type) and the batch partition."""
+    return StructType(list(source.schema.fields) + [
+        StructField(PRIOR, source.schema[time_col].dataType, True),
+        StructField("batch_id", IntegerType(), True)])
