@@ -70,3 +70,21 @@ def udtf_flat_map(spark: SparkSession, folder: str) -> DataFrame:
     ls = lines(spark, folder).where(F.col("line").isNotNull())
     return transforms.flat_map_rows(ls, lambda line: F.split(line, ",", -1), ["seq"],
                                     inputs=["line"], out_col="field")
+
+
+# DuckDB statements stating what the jobs above return (independent checks).
+
+CLASSIFY_ORDER_LINES_SQL = """
+WITH l AS (SELECT DISTINCT seq, line FROM order_lines
+           WHERE line IS NOT NULL AND strpos(line, ',') > 0),
+p AS (SELECT seq, split_part(line, ',', 1) AS id, split_part(line, ',', 2) AS amount_text FROM l)
+SELECT seq, id || ':' || CASE WHEN TRY_CAST(amount_text AS INTEGER) > 400 THEN 'high'
+  ELSE 'low' END AS result
+FROM p
+WHERE regexp_full_match(amount_text, '[+-]?[0-9]+') AND TRY_CAST(amount_text AS INTEGER) IS NOT NULL
+"""
+
+FLAT_MAP_SUFFIX_SQL = """
+WITH l AS (SELECT DISTINCT seq, line FROM order_lines WHERE line IS NOT NULL)
+SELECT seq, 0 AS pos, line AS value FROM l UNION ALL SELECT seq, 1, line || '!' FROM l
+"""

@@ -122,3 +122,59 @@ def approx_distinct_ips_per_user(spark: SparkSession, folder: str) -> DataFrame:
     return (read_table(spark, folder, TABLE).where(F.col("user_id").isNotNull())
             .groupBy("user_id")
             .agg(sketches.distinct_estimate(F.col("ip")).alias("ips_estimate")))
+
+
+# DuckDB statements stating what the jobs above return (independent checks).
+
+LOGIN_TRIPLES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM login_events WHERE user_id IS NOT NULL),
+o AS (SELECT *, lag(status, 1) OVER w AS status2, lag(status, 2) OVER w AS status1,
+        lag(seq, 1) OVER w AS seq2, lag(seq, 2) OVER w AS seq1, lag(ts_ms, 2) OVER w AS ts1,
+        lag(ip, 1) OVER w AS ip2
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, seq))
+SELECT user_id, seq1 AS first_seq, seq2 AS second_seq, seq AS success_seq,
+  ts_ms - ts1 AS span_ms, ts_ms AS success_ts_ms, ip2 AS second_ip, ip AS success_ip,
+  (ip2 IS NULL OR ip IS NULL OR ip2 <> ip) AS suspicious
+FROM o WHERE status1 = 'FAIL' AND status2 = 'FAIL' AND status = 'SUCCESS'
+"""
+
+MATCH_SEQUENCE_SQL = f"""
+SELECT user_id, first_seq, second_seq, success_seq, span_ms FROM ({LOGIN_TRIPLES_SQL}) m
+"""
+
+SUSPICIOUS_LOGINS_SQL = f"""
+SELECT user_id, first_seq, second_seq, success_seq, suspicious,
+  CASE WHEN suspicious THEN 'Suspicious login detected for ' || user_id || ' from new IP '
+    || coalesce(success_ip, 'null') ELSE 'Regular login sequence.' END AS message
+FROM ({LOGIN_TRIPLES_SQL}) m WHERE span_ms < 600000
+"""
+
+LOGIN_MATCHES_BY_ADDRESS_SQL = f"""
+SELECT success_ip AS ip, count(*) AS matches, count(DISTINCT user_id) AS users
+FROM ({LOGIN_TRIPLES_SQL}) m WHERE span_ms < 600000 AND suspicious GROUP BY success_ip
+"""
+
+SUSPICIOUS_LOGIN_DAILY_COUNTS_SQL = f"""
+SELECT make_timestamp(success_ts_ms * 1000)::DATE AS day, count(*) AS matches,
+  count(*) FILTER (WHERE suspicious) AS suspicious, count(DISTINCT user_id) AS users
+FROM ({LOGIN_TRIPLES_SQL}) m WHERE span_ms < 600000 GROUP BY 1
+"""
+
+LOGIN_DAILY_OUTCOMES_SQL = """
+SELECT user_id, make_timestamp(ts_ms * 1000)::DATE AS day,
+  count(*) FILTER (WHERE status = 'FAIL') AS fails,
+  count(*) FILTER (WHERE status = 'SUCCESS') AS successes,
+  count(*) FILTER (WHERE status IS NULL OR status NOT IN ('FAIL', 'SUCCESS')) AS others,
+  count(DISTINCT ip) AS distinct_ips
+FROM (SELECT DISTINCT * FROM login_events WHERE user_id IS NOT NULL) e GROUP BY 1, 2
+"""
+
+DISTINCT_USERS_DAILY_SQL = """
+SELECT make_timestamp(ts_ms * 1000)::DATE AS day, count(DISTINCT user_id) AS users_estimate
+FROM login_events WHERE user_id IS NOT NULL GROUP BY 1
+"""
+
+DISTINCT_IPS_PER_USER_SQL = """
+SELECT user_id, count(DISTINCT ip) AS ips_estimate
+FROM login_events WHERE user_id IS NOT NULL GROUP BY 1
+"""

@@ -56,3 +56,23 @@ def sink_collect(spark: SparkSession, folder: str) -> DataFrame:
     ``eventide.sinks.files.collect_rows``: attempts per login status."""
     return (read_table(spark, folder, "login_events").dropDuplicates(["seq"])
             .groupBy("status").agg(F.count(F.lit(1)).alias("attempts")))
+
+
+# DuckDB statements stating what the jobs above return (independent checks).
+
+SOURCE_VALUES_SQL = """
+SELECT n_nationkey::INTEGER AS id, n_name AS name FROM nation
+"""
+
+SOURCE_COLLECTION_SQL = """
+SELECT (row_number() OVER (ORDER BY seq) - 1)::BIGINT AS seq, user_id, ip, status, ts_ms
+FROM login_events
+"""
+
+SQL_SELECT_SQL = """
+SELECT * FROM login_events
+"""
+
+SINK_COLLECT_SQL = """
+SELECT status, count(*) AS attempts FROM (SELECT DISTINCT * FROM login_events) e GROUP BY status
+"""

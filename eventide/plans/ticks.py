@@ -150,3 +150,88 @@ def udf_filter(spark: SparkSession, folder: str) -> DataFrame:
     """A user predicate: ticks that are corrections (quantity at most zero)."""
     return transforms.filter_rows(ticks(spark, folder), lambda q: q <= 0, ["quantity"]) \
         .select("seq", "symbol", "quantity", "ts_ms")
+
+
+# DuckDB statements stating what the jobs above return (independent checks).
+
+MAP_INCREMENT_SQL = """
+SELECT seq, quantity::BIGINT + 1 AS value FROM (SELECT DISTINCT * FROM trade_ticks) t
+"""
+
+MAP_PARITY_SQL = """
+SELECT seq, CASE WHEN quantity IS NULL THEN NULL WHEN quantity % 2 = 0 THEN 'even'
+  ELSE 'odd' END AS parity
+FROM (SELECT DISTINCT * FROM trade_ticks) t
+"""
+
+FILTER_EVEN_SQL = """
+SELECT seq, symbol, quantity, ts_ms FROM (SELECT DISTINCT * FROM trade_ticks) t
+WHERE quantity % 2 = 0
+"""
+
+FLAT_MAP_NUMERIC_SQL = """
+WITH t AS (SELECT DISTINCT seq, quantity::BIGINT AS v FROM trade_ticks WHERE quantity IS NOT NULL)
+SELECT seq, 0 AS pos, v AS value FROM t UNION ALL
+SELECT seq, 1, v + 1 FROM t UNION ALL
+SELECT seq, 2, v - 1 FROM t UNION ALL
+SELECT seq, 3, 2 * v FROM t
+"""
+
+FAN_OUT_SQL = """
+WITH t AS (SELECT DISTINCT seq, quantity::BIGINT AS v FROM trade_ticks WHERE quantity IS NOT NULL)
+SELECT 'parity' AS branch, seq, 0 AS pos,
+  CASE WHEN v % 2 = 0 THEN 'even' ELSE 'odd' END AS value FROM t UNION ALL
+SELECT 'numeric', seq, 0, v::VARCHAR FROM t UNION ALL
+SELECT 'numeric', seq, 1, (v + 1)::VARCHAR FROM t UNION ALL
+SELECT 'numeric', seq, 2, (v - 1)::VARCHAR FROM t UNION ALL
+SELECT 'numeric', seq, 3, (2 * v)::VARCHAR FROM t
+"""
+
+SOURCE_SEQUENCE_SQL = """
+SELECT range AS value FROM range(0, (SELECT count(*) FROM trade_ticks) + 1)
+"""
+
+SYMBOL_WINDOW_TOTALS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trade_ticks WHERE symbol IS NOT NULL AND quantity IS NOT NULL),
+w AS (SELECT symbol, quantity, ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS s FROM t)
+SELECT symbol, make_timestamp(s * 1000) AS window_start,
+  make_timestamp((s + 5000) * 1000) AS window_end, sum(quantity)::BIGINT AS total
+FROM w GROUP BY symbol, s
+"""
+
+SYMBOL_RUNNING_TOTALS_SQL = """
+SELECT seq, symbol, sum(coalesce(quantity, 0)) OVER (PARTITION BY symbol ORDER BY seq
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS total
+FROM (SELECT DISTINCT * FROM trade_ticks WHERE symbol IS NOT NULL) t
+"""
+
+SYMBOL_WINDOW_TOTALS_STREAM_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trade_ticks),
+g AS (SELECT *, ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS s,
+        max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM t)
+SELECT symbol, make_timestamp(s * 1000) AS window_start,
+  make_timestamp((s + 5000) * 1000) AS window_end, sum(quantity)::BIGINT AS total
+FROM g WHERE symbol IS NOT NULL AND quantity IS NOT NULL AND (prior IS NULL OR s + 5000 > prior)
+GROUP BY symbol, s
+"""
+
+WATERMARK_EVENT_TIME_SQL = """
+SELECT seq, make_timestamp(ts_ms * 1000) AS event_time, coalesce(ts_ms < prior, false) AS late
+FROM (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      AS prior FROM (SELECT DISTINCT * FROM trade_ticks) t) g
+"""
+
+SYMBOL_QUANTITY_SUMMARY_SQL = """
+WITH g AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS prior FROM (SELECT DISTINCT * FROM trade_ticks) t)
+SELECT symbol, count(*) AS ticks, count(*) FILTER (WHERE quantity IS NULL) AS null_quantities,
+  coalesce(sum(quantity), 0)::BIGINT AS total, min(quantity) AS min_quantity,
+  max(quantity) AS max_quantity, count(*) FILTER (WHERE quantity < 0) AS negatives,
+  count(*) FILTER (WHERE ts_ms < prior) AS late
+FROM g GROUP BY symbol
+"""
+
+UDF_FILTER_SQL = """
+SELECT seq, symbol, quantity, ts_ms FROM (SELECT DISTINCT * FROM trade_ticks) t WHERE quantity <= 0
+"""

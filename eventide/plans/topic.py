@@ -116,3 +116,81 @@ def topic_partition_health(spark: SparkSession, folder: str) -> DataFrame:
             .select("partition", "rows", "records",
                     (F.col("rows") - F.col("records")).alias("redelivered"),
                     "bad", "min_offset", "max_offset", "late"))
+
+
+# DuckDB statements stating what the jobs above return, over the tables
+# registered as views under their names.  They are used as independent
+# checks; the jobs themselves never run them.
+
+DECODED_RECORDS_SQL = r"""
+WITH records AS (SELECT DISTINCT * FROM order_records),
+raw AS (
+  SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", key, value,
+    CASE WHEN key IS NOT NULL THEN coalesce(try(decode(key)),
+         regexp_replace(key::VARCHAR, '\\x[0-9A-F]{2}', '�', 'g')) END AS key_text,
+    CASE WHEN key IS NULL THEN 'null_key' WHEN value IS NULL THEN 'null_value'
+         WHEN octet_length(value) < 4 THEN 'short_value' END AS error,
+    CASE WHEN octet_length(value) >= 4 THEN ('0x' || substr(hex(value), 1, 8))::BIGINT END AS u
+  FROM records)
+SELECT "partition", "offset", "timestamp", key_text, error,
+  CASE WHEN error IS NULL THEN (CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END)::INTEGER
+  END AS amount
+FROM raw
+"""
+
+DECODE_RECORDS_SQL = f"""
+SELECT "partition", "offset", "timestamp", key_text, amount, error
+FROM ({DECODED_RECORDS_SQL}) d
+"""
+
+ENCODE_RECORDS_SQL = f"""
+SELECT "partition", "offset", 'my_orders' AS topic, encode(key_text) AS key,
+  unhex(lpad(hex(amount::BIGINT & 4294967295), 8, '0')) AS value
+FROM ({DECODED_RECORDS_SQL}) d WHERE error IS NULL
+"""
+
+FILTER_HIGH_VALUE_SQL = f"""
+SELECT "partition", "offset", key_text, amount
+FROM ({DECODED_RECORDS_SQL}) d WHERE error IS NULL AND amount > 40000
+"""
+
+HIGH_VALUE_ORDERS_SQL = f"""
+SELECT "partition" AS source_partition, "offset" AS source_offset,
+  'my_high_end_orders' AS topic, encode(key_text) AS key,
+  unhex(lpad(hex(amount::BIGINT & 4294967295), 8, '0')) AS value
+FROM ({DECODED_RECORDS_SQL}) d WHERE error IS NULL AND amount > 40000
+"""
+
+REGION_AMOUNT_SUMMARY_SQL = f"""
+SELECT key_text, count(*) AS records, sum(amount)::BIGINT AS total_amount,
+  min(amount) AS min_amount, max(amount) AS max_amount,
+  count(*) FILTER (WHERE amount > 40000) AS high_count
+FROM ({DECODED_RECORDS_SQL}) d WHERE error IS NULL GROUP BY key_text
+"""
+
+REGION_HOURLY_HIGH_VALUE_SQL = f"""
+SELECT key_text, date_trunc('hour', "timestamp") AS hour_start, count(*) AS high_count,
+  sum(amount)::BIGINT AS high_amount
+FROM ({DECODED_RECORDS_SQL}) d WHERE error IS NULL AND amount > 40000 GROUP BY 1, 2
+"""
+
+TOP_REGIONS_SQL = f"""
+SELECT key_text, count(*) AS count_estimate
+FROM ({DECODED_RECORDS_SQL}) d WHERE key_text IS NOT NULL
+GROUP BY key_text ORDER BY count_estimate DESC, key_text LIMIT 10
+"""
+
+TOPIC_PARTITION_HEALTH_SQL = """
+WITH all_rows AS (SELECT "partition", count(*) AS "rows" FROM order_records GROUP BY 1),
+records AS (SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM order_records),
+flagged AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM records)
+SELECT f."partition", a."rows", count(*) AS records, a."rows" - count(*) AS redelivered,
+  count(*) FILTER (WHERE key IS NULL OR value IS NULL OR octet_length(value) < 4) AS bad,
+  min("offset") AS min_offset, max("offset") AS max_offset,
+  count(*) FILTER (WHERE "timestamp" < prior) AS late
+FROM flagged f JOIN all_rows a USING ("partition")
+GROUP BY f."partition", a."rows"
+"""

@@ -105,3 +105,25 @@ def suspicious_logins_stream(spark: SparkSession, folder: str,
     ontime = stream_folder(spark, f"{base}/ontime", ontime_schema(source, "ts_ms"))
     run(to_parquet(matches(ontime), f"{base}/matches"), f"{base}/checkpoints/matches")
     return spark.read.parquet(f"{base}/matches")
+
+
+# DuckDB statement stating what the stream returns (a check, not run by the
+# job): attempts behind the watermark of earlier arrivals are dropped, then
+# matched as in the batch job.
+SUSPICIOUS_LOGINS_STREAM_SQL = """
+WITH g AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS prior FROM (SELECT DISTINCT * FROM login_events) t),
+e AS (SELECT * FROM g WHERE user_id IS NOT NULL AND (prior IS NULL OR ts_ms >= prior)),
+o AS (SELECT *, lag(status, 1) OVER w AS status2, lag(status, 2) OVER w AS status1,
+        lag(seq, 1) OVER w AS seq2, lag(seq, 2) OVER w AS seq1, lag(ts_ms, 2) OVER w AS ts1,
+        lag(ip, 1) OVER w AS ip2
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, seq)),
+m AS (SELECT user_id, seq1, seq2, seq, ip,
+        (ip2 IS NULL OR ip IS NULL OR ip2 <> ip) AS suspicious
+      FROM o WHERE status1 = 'FAIL' AND status2 = 'FAIL' AND status = 'SUCCESS'
+        AND ts_ms - ts1 < 600000)
+SELECT user_id, seq1 AS first_seq, seq2 AS second_seq, seq AS success_seq, suspicious,
+  CASE WHEN suspicious THEN 'Suspicious login detected for ' || user_id || ' from new IP '
+    || coalesce(ip, 'null') ELSE 'Regular login sequence.' END AS message
+FROM m
+"""
