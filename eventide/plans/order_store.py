@@ -165,3 +165,104 @@ def stored_outbox(spark: SparkSession, store: str) -> DataFrame:
     """The outbox table of an order store: one (order_id, total) event per order."""
     return spark.read.parquet(store).select(
         "order_id", F.col("total").cast(orders.TOTAL_TYPE).alias("total"))
+
+
+# DuckDB statements stating what the jobs above return (independent checks).
+
+STORABLE_ORDERS_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM order_placed) o
+WHERE NOT coalesce(list_bool_or(list_transform(items, lambda x: x.quantity IS NULL OR x.price IS NULL)),
+                   false)
+"""
+
+ITEM_SUBTOTAL_SQL = """
+SELECT order_id, position, (it.price * it.quantity)::DECIMAL(29,2) AS subtotal
+FROM (SELECT id AS order_id, unnest(items) AS it,
+        unnest(generate_series(0, len(items) - 1))::INTEGER AS position
+      FROM (SELECT DISTINCT * FROM order_placed) o) e
+"""
+
+FLATTEN_ORDERS_SQL = f"""
+SELECT order_id, position, it.product AS product, it.quantity AS quantity, it.price AS price
+FROM (SELECT id AS order_id, unnest(items) AS it,
+        unnest(generate_series(0, len(items) - 1))::INTEGER AS position
+      FROM ({STORABLE_ORDERS_SQL}) o) e
+"""
+
+PRODUCT_SALES_SQL = f"""
+SELECT product, count(*) AS item_rows, sum(quantity)::BIGINT AS quantity,
+  sum(price * quantity)::DECIMAL(38,2) AS revenue
+FROM ({FLATTEN_ORDERS_SQL}) f GROUP BY product
+"""
+
+ORDER_HOURLY_REVENUE_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', placed_at)) AS hour_start, count(*) AS orders,
+  count(*) FILTER (WHERE len(items) = 0) AS empty_orders, sum(len(items))::BIGINT AS items,
+  coalesce(sum(list_sum(list_transform(items, lambda x: x.price * x.quantity))), 0)::DECIMAL(38,2)
+    AS revenue
+FROM ({STORABLE_ORDERS_SQL}) o GROUP BY 1
+"""
+
+ORDER_TOTALS_SQL = """
+SELECT h.id AS order_id, count(i.id) AS item_count,
+  CASE WHEN count(i.id) = 0 THEN 0::DECIMAL(31,2)
+       WHEN count(*) FILTER (WHERE i.id IS NOT NULL AND (i.price IS NULL OR i.quantity IS NULL)) > 0
+       THEN NULL ELSE sum(i.price * i.quantity)::DECIMAL(31,2) END AS computed_total
+FROM order_header h LEFT JOIN order_item_rows i ON i.order_id = h.id
+GROUP BY h.id
+"""
+
+ASSEMBLE_ORDERS_SQL = """
+SELECT h.id AS order_id,
+  coalesce(list({'product': i.product, 'quantity': i.quantity, 'price': i.price} ORDER BY i.id)
+           FILTER (WHERE i.id IS NOT NULL), []) AS items
+FROM order_header h LEFT JOIN order_item_rows i ON i.order_id = h.id
+GROUP BY h.id
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT id, order_id FROM order_item_rows i
+WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_header h WHERE h.id = i.order_id)
+"""
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT table_name, key_value, row_count FROM (
+  SELECT 'stock_trade' AS table_name, id::VARCHAR AS key_value, count(*) AS row_count
+    FROM stock_trade GROUP BY 2
+  UNION ALL SELECT 'order_placed', id, count(*) FROM order_placed GROUP BY 2
+  UNION ALL SELECT 'order_header', id, count(*) FROM order_header GROUP BY 2
+  UNION ALL SELECT 'order_item_rows', id::VARCHAR, count(*) FROM order_item_rows GROUP BY 2
+  UNION ALL SELECT 'outbox_log', id::VARCHAR, count(*) FROM outbox_log GROUP BY 2) k
+WHERE key_value IS NULL OR row_count > 1
+"""
+
+ORDER_RECONCILIATION_SQL = f"""
+WITH totals AS ({ORDER_TOTALS_SQL}),
+events AS (SELECT DISTINCT * FROM outbox_log),
+per AS (
+  SELECT h.id AS order_id, h.total AS stored_total, t.computed_total,
+    count(e.id) AS event_count,
+    count(*) FILTER (WHERE e.id IS NOT NULL AND (e.total IS NULL OR e.total <> h.total))
+      AS bad_events
+  FROM order_header h JOIN totals t ON t.order_id = h.id
+  LEFT JOIN events e ON e.order_id = h.id
+  GROUP BY h.id, h.total, t.computed_total)
+SELECT order_id, stored_total, computed_total, event_count,
+  CASE WHEN event_count = 0 THEN 'no_event' WHEN event_count > 1 THEN 'extra_event'
+       WHEN stored_total IS NULL OR computed_total IS NULL THEN 'total_unknown'
+       WHEN stored_total <> computed_total THEN 'total_mismatch'
+       WHEN bad_events > 0 THEN 'event_mismatch' ELSE 'ok' END AS status
+FROM per
+"""
+
+OUTBOX_UNMATCHED_EVENTS_SQL = """
+SELECT id AS outbox_id, order_id FROM (SELECT DISTINCT * FROM outbox_log) e
+WHERE order_id IS NULL OR NOT EXISTS (SELECT 1 FROM order_header h WHERE h.id = e.order_id)
+"""
+
+PLACE_ORDERS_SQL = f"""
+SELECT id AS order_id,
+  coalesce(list_sum(list_transform(items, lambda x: x.price * x.quantity)), 0)::DECIMAL(31,2) AS total,
+  len(items)::INTEGER AS item_count
+FROM ({STORABLE_ORDERS_SQL}) o
+"""

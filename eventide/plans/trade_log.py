@@ -130,3 +130,64 @@ def record_trades(spark: SparkSession, folder: str, out_dir: str | None = None,
                f"{stored}/batch_id={run_id}")
     write_once(staged.where("NOT accepted"), f"{base}/quarantine/batch_id={run_id}")
     return checked
+
+
+# DuckDB statements stating what the jobs above return (independent checks).
+
+CHECKED_TRADES_SQL = """
+SELECT *, CASE
+    WHEN stock_symbol IS NULL THEN 'symbol_null'
+    WHEN length(stock_symbol) > 10 THEN 'symbol_length'
+    WHEN trade_type IS NULL OR trade_type NOT IN ('buy', 'sell') THEN 'trade_type'
+    WHEN amount IS NULL THEN 'amount_null'
+    WHEN abs(amount) >= 100000000 THEN 'amount_range' END AS reason
+FROM (SELECT DISTINCT * FROM stock_trade) t
+"""
+
+VALID_TRADES_SQL = f"SELECT * FROM ({CHECKED_TRADES_SQL}) c WHERE reason IS NULL"
+
+TABLE_SELECT_SQL = "SELECT id, stock_symbol, amount FROM stock_trade"
+
+TRADE_COUNTS_SQL = f"""
+SELECT stock_symbol, count(*) AS trade_count,
+  count(*) FILTER (WHERE trade_type = 'buy') AS buy_count,
+  count(*) FILTER (WHERE trade_type = 'sell') AS sell_count, max(trade_timestamp) AS last_trade
+FROM ({VALID_TRADES_SQL}) v GROUP BY stock_symbol
+"""
+
+READ_MODEL_DRIFT_SQL = f"""
+WITH log AS (SELECT stock_symbol, count(*) AS log_count FROM ({VALID_TRADES_SQL}) v GROUP BY 1)
+SELECT coalesce(s.stock_symbol, l.stock_symbol) AS stock_symbol, s.trade_count AS snapshot_count,
+  coalesce(l.log_count, 0) AS log_count,
+  coalesce(l.log_count, 0) - coalesce(s.trade_count, 0) AS difference
+FROM stock_count s FULL OUTER JOIN log l ON s.stock_symbol = l.stock_symbol
+"""
+
+SYMBOL_DAILY_ACTIVITY_SQL = f"""
+SELECT stock_symbol, trade_timestamp::DATE AS day,
+  count(*) FILTER (WHERE trade_type = 'buy') AS buys,
+  count(*) FILTER (WHERE trade_type = 'sell') AS sells,
+  coalesce(sum(amount) FILTER (WHERE trade_type = 'buy'), 0)::DECIMAL(38,2) AS buy_amount,
+  coalesce(sum(amount) FILTER (WHERE trade_type = 'sell'), 0)::DECIMAL(38,2) AS sell_amount
+FROM ({VALID_TRADES_SQL}) v GROUP BY 1, 2
+"""
+
+TRADE_REJECTIONS_DAILY_SQL = f"""
+SELECT trade_timestamp::DATE AS day, coalesce(reason, 'accepted') AS outcome,
+  count(*) AS submissions
+FROM ({CHECKED_TRADES_SQL}) c GROUP BY 1, 2
+"""
+
+RECORD_TRADES_SQL = f"""
+SELECT id, stock_symbol, trade_timestamp, trade_type, amount, reason IS NULL AS accepted, reason
+FROM ({CHECKED_TRADES_SQL}) c
+"""
+
+TRADE_READ_MODEL_SQL = f"""
+WITH counts AS (SELECT stock_symbol, count(*) AS trade_count FROM ({VALID_TRADES_SQL}) v GROUP BY 1),
+as_of AS (SELECT max(trade_timestamp) AS ts FROM ({VALID_TRADES_SQL}) v)
+SELECT stock_symbol, trade_count, (SELECT ts FROM as_of) AS last_updated FROM counts
+UNION ALL
+SELECT stock_symbol, trade_count, last_updated FROM stock_count
+WHERE stock_symbol NOT IN (SELECT stock_symbol FROM counts)
+"""

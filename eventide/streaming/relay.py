@@ -63,3 +63,12 @@ def outbox_relay(spark: SparkSession, folder: str, out_dir: str | None = None,
     base = out_dir or work_dir(spark, "outbox_relay")
     relay_once(spark, read_table(spark, folder, "outbox_log"), base, overlap)
     return published_messages(spark, base)
+
+
+# DuckDB statement stating what a relay run publishes (a check, not run by
+# the job).
+OUTBOX_RELAY_SQL = """
+SELECT id AS outbox_id, order_id AS key,
+  json_object('order_id', order_id, 'total', total)::VARCHAR AS value
+FROM (SELECT DISTINCT * FROM outbox_log) e
+"""
