@@ -5,16 +5,18 @@ any earlier attempt; equal times are kept.  Surviving attempts therefore
 arrive in (ts_ms, seq) order, so each user's pattern state only needs the
 user's last two attempts.
 
-Stage 2 is a pandas state function per user (``applyInPandasWithState``)
-that prepends those two attempts to the micro-batch's attempts, reports
-every FAIL, FAIL, SUCCESS run whose last attempt is less than ten minutes
-after its first, and keeps the new last two.  The state times out when the
-watermark passes the last attempt plus the limit: no later attempt can then
-complete a match with it, so the state is dropped.
+Stage 2 is a pandas state function (``applyInPandasWithState``) over hash
+buckets of users.  For each user in the micro-batch it prepends the user's
+two carried attempts, reports every FAIL, FAIL, SUCCESS run whose last
+attempt is less than ten minutes after its first, and carries the new last
+two.  A user's entry is dropped once the watermark passes its last attempt
+plus the limit: no later attempt can then complete a match with it (and
+dropping a prefix of a user's attempts never creates a false adjacency).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,68 +33,92 @@ from eventide.streaming.gate import ontime_schema, run_gate
 
 OUTPUT_SCHEMA = ("user_id string, first_seq long, second_seq long, success_seq long, "
                  "suspicious boolean, message string")
-STATE_SCHEMA = ("n int, seq1 long, ts1 long, ip1 string, status1 string, "
-                "seq2 long, ts2 long, ip2 string, status2 string")
-_COLS = ["seq", "ts_ms", "ip", "status"]
+STATE_SCHEMA = "tails string"
+_COLS = ["user_id", "seq", "ts_ms", "ip", "status"]
 
 
-def _state_frame(state: GroupState) -> pd.DataFrame:
-    if not state.exists:
-        return pd.DataFrame({c: pd.Series(dtype=object) for c in _COLS})
-    n, *fields = state.get
-    rows = [fields[0:4], fields[4:8]][2 - n:]
-    return pd.DataFrame(rows, columns=_COLS)
+def _load(state: GroupState) -> dict[str, list[list]]:
+    """user -> its last (up to two) attempts [seq, ts_ms, ip, status], oldest first."""
+    return json.loads(state.get[0]) if state.exists else {}
+
+
+def find_matches(frame: pd.DataFrame, limit_ms: int) -> pd.DataFrame:
+    """Matches among attempts sorted by (user_id, ts_ms, seq); rows flagged
+    ``_prior`` are carried context and never end a match."""
+    user = frame["user_id"].to_numpy(object)
+    seq = frame["seq"].to_numpy(np.int64)
+    ts = frame["ts_ms"].to_numpy(np.int64)
+    ip = frame["ip"].to_numpy(object)
+    status = frame["status"].to_numpy(object)
+    prior = frame["_prior"].to_numpy(bool)
+    if len(frame) < 3:
+        return pd.DataFrame(columns=["user_id", "first_seq", "second_seq", "success_seq",
+                                     "suspicious", "message"])
+    same = (user[2:] == user[1:-1]) & (user[1:-1] == user[:-2])
+    hit = (same & ~prior[2:] & (status[2:] == SUCCESS) & (status[1:-1] == FAIL)
+           & (status[:-2] == FAIL) & (ts[2:] - ts[:-2] < limit_ms))
+    idx = np.nonzero(hit)[0] + 2
+    ip2, ip3 = ip[idx - 1], ip[idx]
+    changed = np.array([a is None or b is None or a != b for a, b in zip(ip2, ip3)], dtype=bool)
+    message = [f"Suspicious login detected for {u} from new IP {'null' if b is None else b}"
+               if c else "Regular login sequence." for u, b, c in zip(user[idx], ip3, changed)]
+    return pd.DataFrame({"user_id": user[idx], "first_seq": seq[idx - 2],
+                         "second_seq": seq[idx - 1], "success_seq": seq[idx],
+                         "suspicious": changed, "message": message})
 
 
 def detect(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState,
            limit_ms: int = LIMIT_MS) -> Iterator[pd.DataFrame]:
-    """State function for one user; see the module notes."""
-    (user,) = key
+    """State function for one bucket of users; see the module notes."""
     if state.hasTimedOut:
         state.remove()
         return
-    prior = _state_frame(state)
-    last_seq = prior["seq"].max() if len(prior) else None
-    new = pd.concat(list(chunks), ignore_index=True)[_COLS]
-    if last_seq is not None:
-        new = new[new["seq"] > last_seq]
-    new = new.drop_duplicates("seq").sort_values(["ts_ms", "seq"])
-    if new.empty:
-        return
-    frame = pd.concat([prior, new], ignore_index=True)
-    status = frame["status"].to_numpy(object)
-    seq = frame["seq"].to_numpy(np.int64)
-    ts = frame["ts_ms"].to_numpy(np.int64)
-    ip = frame["ip"].to_numpy(object)
-    out = []
-    for i in range(max(2, len(prior)), len(frame)):
-        if (status[i] == SUCCESS and status[i - 1] == FAIL and status[i - 2] == FAIL
-                and ts[i] - ts[i - 2] < limit_ms):
-            changed = ip[i - 1] is None or ip[i] is None or ip[i - 1] != ip[i]
-            message = (f"Suspicious login detected for {user} from new IP "
-                       f"{'null' if ip[i] is None else ip[i]}") if changed \
-                else "Regular login sequence."
-            out.append((user, int(seq[i - 2]), int(seq[i - 1]), int(seq[i]), bool(changed),
-                        message))
-    tail = frame.tail(2)
-    flat = []
-    for _, r in tail.iterrows():
-        flat += [int(r["seq"]), int(r["ts_ms"]), r["ip"], r["status"]]
-    if len(tail) == 1:
-        flat = [None, None, None, None] + flat
-    state.update(tuple([len(tail)] + flat))
-    state.setTimeoutTimestamp(int(ts[-1]) + limit_ms)
-    if out:
-        yield pd.DataFrame(out, columns=["user_id", "first_seq", "second_seq", "success_seq",
-                                         "suspicious", "message"])
-
-
-def matches(ontime: DataFrame) -> DataFrame:
-    """Streaming matches over gated attempts."""
-    timed = (ontime.where(F.col("user_id").isNotNull()).select("user_id", *_COLS)
+    tails = _load(state)
+    frames = [c[_COLS] for c in chunks]
+    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    new = new.drop_duplicates("seq")
+    carried = [[u, *row] for u in new["user_id"].unique() for row in tails.get(u, [])]
+    if carried:
+        prior = pd.DataFrame(carried, columns=_COLS)
+        last = prior.groupby("user_id")["seq"].max()
+        seen = new["user_id"].map(last)
+        new = new[seen.isna() | (new["seq"] > seen)]
+        frame = pd.concat([prior.assign(_prior=True), new.assign(_prior=False)],
+                          ignore_index=True)
+    else:
+        frame = new.assign(_prior=False)
+    frame = frame.sort_values(["user_id", "ts_ms", "seq"], kind="stable", ignore_index=True)
+    found = find_matches(frame, limit_ms)
+    for user, rows in frame.groupby("user_id", sort=False).tail(2).groupby("user_id", sort=False):
+        tails[user] = [[int(r.seq), int(r.ts_ms), r.ip, r.status]
+                       for r in rows.itertuples(index=False)]
+    watermark = state.getCurrentWatermarkMs()
+    tails = {u: t for u, t in tails.items() if t[-1][1] + limit_ms > watermark}
+    if tails:
+        state.update((json.dumps(tails),))
+        state.setTimeoutTimestamp(max(t[-1][1] for t in tails.values()) + limit_ms)
+    elif state.exists:
+        state.remove()
+    if len(found):
+        yield found
+
+
+def matches(ontime: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Streaming matches over gated attempts.
+
+    Users are hashed into ``buckets`` state groups (default: the shuffle
+    partition count), so each task makes one vectorised call per micro-batch
+    instead of one per user; each bucket's state holds the last two attempts
+    of each of its users and drops users whose last attempt is more than the
+    limit behind the watermark.
+    """
+    spark = ontime.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    timed = (ontime.where(F.col("user_id").isNotNull()).select(*_COLS)
              .withColumn("event_time", F.timestamp_millis("ts_ms"))
-             .withWatermark("event_time", "1 millisecond"))
-    return timed.groupBy("user_id").applyInPandasWithState(
+             .withWatermark("event_time", "1 millisecond")
+             .withColumn("_bucket", F.pmod(F.xxhash64("user_id"), F.lit(n))))
+    return timed.groupBy("_bucket").applyInPandasWithState(
         detect, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
