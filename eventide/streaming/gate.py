@@ -41,8 +41,8 @@ _ALL = "_gate_all"
 _CARRIED = "_gate_carried"
 
 
-def _carried(spark: SparkSession, state_dir: str, batch_id: int, keys: list[str],
-             time_type) -> DataFrame | None:
+def _carried(spark: SparkSession, state_dir: str, batch_id: int,
+             keys: list[str]) -> DataFrame | None:
     previous = f"{state_dir}/batch_id={batch_id - 1}"
     if batch_id > 0 and committed(spark, previous):
         return spark.read.parquet(previous)
@@ -54,11 +54,17 @@ def _carried(spark: SparkSession, state_dir: str, batch_id: int, keys: list[str]
 
 def gate_batch(batch: DataFrame, batch_id: int, base: str, order_col: str, time_col: str,
                late: Callable[[Column, Column], Column], partition_by: Sequence[str] = (),
-               dedupe_on: Sequence[str] = ()) -> None:
-    """Process one micro-batch (see the module notes)."""
+               dedupe_on: Sequence[str] = (),
+               emit: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Process one micro-batch (see the module notes).
+
+    With ``emit`` the on-time rows are handed to ``emit(rows, batch_id)``
+    instead of being written to the ontime folder; ``emit`` must itself write
+    each batch id at most once.
+    """
     spark = batch.sparkSession
     out_path = f"{base}/ontime/batch_id={batch_id}"
-    if committed(spark, out_path):
+    if emit is None and committed(spark, out_path):
         return
     state_dir = f"{base}/gate_state"
     keys = list(partition_by) or [_ALL]
@@ -66,7 +72,7 @@ def gate_batch(batch: DataFrame, batch_id: int, base: str, order_col: str, time_
     if not partition_by:
         rows = rows.withColumn(_ALL, F.lit(0))
     flagged = scan.prior_max(rows, order_col, time_col, "_in_batch", partition_by=keys)
-    carried = _carried(spark, state_dir, batch_id, keys, rows.schema[time_col].dataType)
+    carried = _carried(spark, state_dir, batch_id, keys)
     if carried is not None:
         flagged = flagged.join(F.broadcast(carried.select(*keys, _CARRIED)), on=keys, how="left")
     else:
@@ -81,7 +87,10 @@ def gate_batch(batch: DataFrame, batch_id: int, base: str, order_col: str, time_
         write_once(batch_max, f"{state_dir}/batch_id={batch_id}")
         on_time = flagged.where(~F.coalesce(late(F.col(time_col), F.col(PRIOR)), F.lit(False)))
         drop = ["_in_batch", _CARRIED] + ([] if partition_by else [_ALL])
-        write_once(on_time.drop(*drop), out_path)
+        if emit is None:
+            write_once(on_time.drop(*drop), out_path)
+        else:
+            emit(on_time.drop(*drop), batch_id)
     finally:
         flagged.unpersist()
 

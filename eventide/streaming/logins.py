@@ -122,13 +122,14 @@ def matches(ontime: DataFrame, buckets: int | None = None) -> DataFrame:
         detect, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def suspicious_logins_stream(spark: SparkSession, folder: str,
-                             out_dir: str | None = None) -> DataFrame:
+def suspicious_logins_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the gate and the detector over the login table as a stream."""
     base = out_dir or work_dir(spark, "suspicious_logins_stream")
-    source = stream_table(spark, folder, "login_events")
+    source = stream_table(spark, folder, "login_events", max_files_per_trigger)
     run_gate(source, base, "seq", "ts_ms", late=lambda t, prior: t < prior, dedupe_on=["seq"])
-    ontime = stream_folder(spark, f"{base}/ontime", ontime_schema(source, "ts_ms"))
+    ontime = stream_folder(spark, f"{base}/ontime", ontime_schema(source, "ts_ms"),
+                           max_files_per_trigger)
     run(to_parquet(matches(ontime), f"{base}/matches"), f"{base}/checkpoints/matches")
     return spark.read.parquet(f"{base}/matches")
 

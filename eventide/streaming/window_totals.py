@@ -4,7 +4,9 @@ Stage 1 (the gate) drops ticks whose window has closed: a tick is late when
 its window ends at or before the greatest event time of any earlier tick.
 Stage 2 is Spark's own streaming window aggregation in append mode, so each
 window is written once, when the watermark passes its end, and its state is
-then removed.
+then removed.  Its watermark trails by one window length so that a repeated
+delivery arriving in a later micro-batch is still recognised (by seq) while
+its window is open.
 
 A bounded replay ends with an end-of-input marker: a row far in the future
 that moves the watermark past every window, so windows still open when the
@@ -41,8 +43,9 @@ def windowed_sums(ontime: DataFrame, size_ms: int) -> DataFrame:
     is_marker = F.col("batch_id") == END_BATCH
     ticks = ontime.where((F.col("symbol").isNotNull() & F.col("quantity").isNotNull())
                          | is_marker)
-    timed = ticks.withColumn("event_time", F.timestamp_millis("ts_ms")) \
-        .withWatermark("event_time", "0 seconds")
+    timed = (ticks.withColumn("event_time", F.timestamp_millis("ts_ms"))
+             .withWatermark("event_time", f"{size_ms} milliseconds")
+             .dropDuplicatesWithinWatermark(["seq"]))
     size = f"{size_ms} milliseconds"
     return (timed.groupBy("symbol", F.window("event_time", size).alias("w"))
             .agg(F.sum(F.col("quantity").cast("long")).alias("total"))
@@ -51,16 +54,17 @@ def windowed_sums(ontime: DataFrame, size_ms: int) -> DataFrame:
 
 
 def symbol_window_totals_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
-                                size_ms: int = 5000, end_of_input: bool = True) -> DataFrame:
+                                size_ms: int = 5000, end_of_input: bool = True,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Run both stages over the tick table as a stream and return the windows."""
     base = out_dir or work_dir(spark, "symbol_window_totals_stream")
-    source = stream_table(spark, folder, "trade_ticks")
+    source = stream_table(spark, folder, "trade_ticks", max_files_per_trigger)
     run_gate(source, base, "seq", "ts_ms",
              late=lambda t, prior: window_end_ms(t, size_ms) <= prior, dedupe_on=["seq"])
     schema = ontime_schema(source, "ts_ms")
 
     def aggregate() -> None:
-        ontime = stream_folder(spark, f"{base}/ontime", schema)
+        ontime = stream_folder(spark, f"{base}/ontime", schema, max_files_per_trigger)
         run(to_parquet(windowed_sums(ontime, size_ms), f"{base}/windows"),
             f"{base}/checkpoints/windows")
 

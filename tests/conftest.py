@@ -68,8 +68,11 @@ def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for t in PROJECT_TABLES:
         path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=repr)
@@ -83,3 +86,26 @@ def assert_same(df, sql: str, folder: str) -> None:
     assert len(got) == len(expected), (len(got), len(expected))
     diff = [(a, b) for a, b in zip(got, expected) if a != b]
     assert not diff, diff[:5]
+
+
+def split_table(src_folder: str, name: str, order: list[str], parts: int, dest: str,
+                copy_forward: int = 0) -> None:
+    """Write table ``name`` as ``parts`` files in ``order`` order, oldest
+    first (increasing modification times), so a file stream replays it in
+    that many micro-batches.  ``copy_forward`` rows of the first part are
+    delivered again in the last part."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(src_folder, f"{name}.parquet"))
+    table = table.sort_by([(c, "ascending") for c in order])
+    out = os.path.join(dest, f"{name}.parquet")
+    os.makedirs(out, exist_ok=True)
+    size = -(-table.num_rows // parts)
+    chunks = [table.slice(i * size, size) for i in range(parts)]
+    if copy_forward:
+        chunks[-1] = pa.concat_tables([chunks[-1], chunks[0].slice(0, copy_forward)])
+    for i, chunk in enumerate(chunks):
+        path = os.path.join(out, f"part-{i:04d}.parquet")
+        pq.write_table(chunk, path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
