@@ -131,21 +131,22 @@ def place_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
     stored whole or not at all, and the orders, order_items and outbox tables
     are projections of that store, which therefore never disagree.  Orders
     already stored are skipped, so replaying a run stores nothing twice.
-    Failed orders go to a quarantine with their reason.  Returns the orders
-    table (order_id, total, item_count).
+    Failed orders go to a quarantine with their reason, also once per id.
+    Returns the orders table (order_id, total, item_count).
     """
     base = out_dir or work_dir(spark, "place_orders")
-    store = f"{base}/store"
+    store, quarantine = f"{base}/store", f"{base}/quarantine"
     staged = stage_orders(placed(spark, folder))
-    if path_exists(spark, store):
-        staged = staged.join(spark.read.parquet(store).select("order_id"),
-                             on="order_id", how="left_anti")
+    for done in (store, quarantine):
+        if path_exists(spark, done):
+            staged = staged.join(spark.read.parquet(done).select("order_id"),
+                                 on="order_id", how="left_anti")
     staged.write.mode("overwrite").parquet(f"{base}/staged/run={run_id}")
     ready = spark.read.parquet(f"{base}/staged/run={run_id}")
     write_once(ready.where(F.col("reason").isNull()).drop("reason"),
                f"{store}/batch_id={run_id}")
     write_once(ready.where(F.col("reason").isNotNull()).select("order_id", "placed_at", "reason"),
-               f"{base}/quarantine/batch_id={run_id}")
+               f"{quarantine}/batch_id={run_id}")
     return stored_orders(spark, store)
 
 

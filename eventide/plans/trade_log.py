@@ -112,23 +112,23 @@ def record_trades(spark: SparkSession, folder: str, out_dir: str | None = None,
     """Validate submissions, append accepted trades to the trade table and
     rejected ones to a quarantine, each id once even when replayed.
 
-    Ids already in the target table are skipped, so a replay appends
-    nothing.  Returns every distinct submission with accepted and reason.
+    Ids already in the target table or the quarantine are skipped, so a
+    replay appends nothing.  Returns every distinct submission with accepted and reason.
     """
     base = out_dir or work_dir(spark, "record_trades")
     checked = checks.validate_trades(trades(spark, folder).dropDuplicates(["id"])) \
         .select("id", "stock_symbol", "trade_timestamp", "trade_type", "amount",
                 "accepted", "reason")
-    stored = f"{base}/trades"
+    stored, quarantine = f"{base}/trades", f"{base}/quarantine"
     fresh = checked
-    if path_exists(spark, stored):
-        known = spark.read.parquet(stored).select("id")
-        fresh = checked.join(known, on="id", how="left_anti")
+    for done in (stored, quarantine):
+        if path_exists(spark, done):
+            fresh = fresh.join(spark.read.parquet(done).select("id"), on="id", how="left_anti")
     fresh.write.mode("overwrite").parquet(f"{base}/staged/run={run_id}")
     staged = spark.read.parquet(f"{base}/staged/run={run_id}")
     write_once(staged.where("accepted").drop("accepted", "reason"),
                f"{stored}/batch_id={run_id}")
-    write_once(staged.where("NOT accepted"), f"{base}/quarantine/batch_id={run_id}")
+    write_once(staged.where("NOT accepted"), f"{quarantine}/batch_id={run_id}")
     return checked
 
 

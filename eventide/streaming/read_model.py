@@ -45,7 +45,12 @@ def refresh_once(spark: SparkSession, trades: DataFrame, base: str,
         applied = cur.after(applied, "id", cursor, overlap).select("id")
         fresh = fresh.join(applied, on="id", how="left_anti")
     write_once(fresh.select("id", "stock_symbol", "trade_timestamp"), f"{ledger_dir}/run={run}")
-    write_once(batch.where("NOT accepted").drop("accepted"), f"{rejected_dir}/run={run}")
+    rejected = batch.where("NOT accepted").drop("accepted")
+    if path_exists(spark, rejected_dir):
+        set_aside = spark.read.parquet(rejected_dir).where(F.col("run") <= previous)
+        rejected = rejected.join(cur.after(set_aside, "id", cursor, overlap).select("id"),
+                                 on="id", how="left_anti")
+    write_once(rejected, f"{rejected_dir}/run={run}")
     added = spark.read.parquet(f"{ledger_dir}/run={run}")
     delta = added.groupBy("stock_symbol").agg(F.count(F.lit(1)).alias("_added"),
                                               F.max("trade_timestamp").alias("_latest"))
