@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.dedupe import drop_copies
+
 # Rules of the trade table: symbol of at most 10 characters, type buy or sell,
 # amount that fits DECIMAL(10,2).
 MAX_SYMBOL_LENGTH = 10
@@ -34,7 +36,7 @@ def validate_trades(trades: DataFrame) -> DataFrame:
 
 def valid_trades(trades: DataFrame) -> DataFrame:
     """Distinct valid trades of the log (rows with one id are copies)."""
-    return validate_trades(trades.dropDuplicates(["id"])).where("accepted")
+    return validate_trades(drop_copies(trades, ["id"])).where("accepted")
 
 
 def foreign_key_orphans(child: DataFrame, parent: DataFrame, child_key: str,

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.dedupe import drop_copies
 from eventide.functions.parsing import strict_int
 from eventide.operators import transforms
 from eventide.session import work_dir
@@ -17,7 +18,7 @@ HIGH_AMOUNT = 400
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TABLE).dropDuplicates(["seq"])
+    return drop_copies(read_table(spark, folder, TABLE), ["seq"])
 
 
 def classify(lines_df: DataFrame, threshold: int = HIGH_AMOUNT) -> DataFrame:

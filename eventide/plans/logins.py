@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.dedupe import drop_copies
 from eventide.functions.time import utc_day_of_ms
 from eventide.operators import patterns, sketches
 from eventide.sources.tables import read_table
@@ -23,7 +24,7 @@ SUCCESS = "SUCCESS"
 
 def logins(spark: SparkSession, folder: str) -> DataFrame:
     """One row per attempt."""
-    return read_table(spark, folder, TABLE).dropDuplicates(["seq"])
+    return drop_copies(read_table(spark, folder, TABLE), ["seq"])
 
 
 def login_steps() -> list[Column]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.dedupe import drop_copies
 from eventide.functions.time import utc_hour_start
 from eventide.operators import checks, orders
 from eventide.session import path_exists, work_dir
@@ -19,7 +20,7 @@ from eventide.sources.tables import read_table
 
 def placed(spark: SparkSession, folder: str) -> DataFrame:
     """One row per placed order."""
-    return read_table(spark, folder, "order_placed").dropDuplicates(["id"])
+    return drop_copies(read_table(spark, folder, "order_placed"), ["id"])
 
 
 def storable_placed(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +94,7 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def outbox_events(spark: SparkSession, folder: str) -> DataFrame:
     """One row per outbox event."""
-    return read_table(spark, folder, "outbox_log").dropDuplicates(["id"])
+    return drop_copies(read_table(spark, folder, "outbox_log"), ["id"])
 
 
 def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventide.operators.dedupe import drop_copies
 from eventide.operators import scan
 from eventide.sinks.files import format_for_print
 from eventide.sources import literal
@@ -54,7 +55,7 @@ def sink_print(spark: SparkSession, folder: str, label: str | None = "login") ->
 def sink_collect(spark: SparkSession, folder: str) -> DataFrame:
     """A job whose rows the caller iterates with
     ``eventide.sinks.files.collect_rows``: attempts per login status."""
-    return (read_table(spark, folder, "login_events").dropDuplicates(["seq"])
+    return (drop_copies(read_table(spark, folder, "login_events"), ["seq"], ["status"])
             .groupBy("status").agg(F.count(F.lit(1)).alias("attempts")))
 
 

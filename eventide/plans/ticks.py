@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.dedupe import drop_copies
 from eventide.functions.time import from_epoch_ms
 from eventide.operators import scan, transforms, windows
 from eventide.session import work_dir
@@ -21,7 +22,7 @@ WINDOW_MS = 5000
 
 def ticks(spark: SparkSession, folder: str) -> DataFrame:
     """One row per tick."""
-    return read_table(spark, folder, TABLE).dropDuplicates(["seq"])
+    return drop_copies(read_table(spark, folder, TABLE), ["seq"])
 
 
 def map_increment(spark: SparkSession, folder: str) -> DataFrame:

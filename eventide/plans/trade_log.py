@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.dedupe import drop_copies
 from eventide.functions.time import wall_clock_day
 from eventide.operators import checks
 from eventide.session import path_exists, work_dir
@@ -101,7 +102,7 @@ def symbol_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def trade_rejections_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Submissions per day and outcome (accepted or the first failed rule)."""
-    v = checks.validate_trades(trades(spark, folder).dropDuplicates(["id"]))
+    v = checks.validate_trades(drop_copies(trades(spark, folder), ["id"]))
     return (v.groupBy(wall_clock_day(F.col("trade_timestamp")).alias("day"),
                       F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("submissions")))
@@ -116,7 +117,7 @@ def record_trades(spark: SparkSession, folder: str, out_dir: str | None = None,
     replay appends nothing.  Returns every distinct submission with accepted and reason.
     """
     base = out_dir or work_dir(spark, "record_trades")
-    checked = checks.validate_trades(trades(spark, folder).dropDuplicates(["id"])) \
+    checked = checks.validate_trades(drop_copies(trades(spark, folder), ["id"])) \
         .select("id", "stock_symbol", "trade_timestamp", "trade_type", "amount",
                 "accepted", "reason")
     stored, quarantine = f"{base}/trades", f"{base}/quarantine"

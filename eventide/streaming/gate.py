@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from eventide.operators.dedupe import drop_copies
 from eventide.operators import scan
 from eventide.session import path_exists
 from eventide.sinks.files import committed, write_once
@@ -68,7 +69,7 @@ def gate_batch(batch: DataFrame, batch_id: int, base: str, order_col: str, time_
         return
     state_dir = f"{base}/gate_state"
     keys = list(partition_by) or [_ALL]
-    rows = batch.dropDuplicates(list(dedupe_on)) if dedupe_on else batch
+    rows = drop_copies(batch, list(dedupe_on)) if dedupe_on else batch
     if not partition_by:
         rows = rows.withColumn(_ALL, F.lit(0))
     flagged = scan.prior_max(rows, order_col, time_col, "_in_batch", partition_by=keys)

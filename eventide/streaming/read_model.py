@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.dedupe import drop_copies
 from eventide.operators import checks
 from eventide.session import path_exists, work_dir
 from eventide.sinks.files import write_once
@@ -37,8 +38,8 @@ def refresh_once(spark: SparkSession, trades: DataFrame, base: str,
     counts_dir, rejected_dir = f"{base}/counts", f"{base}/rejected"
     run, cursor = cur.last_run(spark, cursor_dir)
     previous, run = run, run + 1
-    batch = checks.validate_trades(cur.after(trades, "id", cursor, overlap)
-                                   .dropDuplicates(["id"]))
+    batch = checks.validate_trades(drop_copies(cur.after(trades, "id", cursor, overlap),
+                                                       ["id"]))
     fresh = batch.where("accepted")
     if path_exists(spark, ledger_dir):
         applied = spark.read.parquet(ledger_dir).where(F.col("run") <= previous)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.dedupe import drop_copies
 from eventide.session import path_exists, work_dir
 from eventide.sinks.files import write_once
 from eventide.sources.tables import read_table
@@ -35,7 +36,7 @@ def relay_once(spark: SparkSession, events: DataFrame, base: str,
     published_dir, cursor_dir = f"{base}/published", f"{base}/cursor"
     run, cursor = cur.last_run(spark, cursor_dir)
     run += 1
-    fresh = cur.after(events, "id", cursor, overlap).dropDuplicates(["id"])
+    fresh = drop_copies(cur.after(events, "id", cursor, overlap), ["id"])
     if path_exists(spark, published_dir):
         seen = spark.read.parquet(published_dir).where(F.col("run") < run)
         seen = cur.after(seen, "outbox_id", cursor, overlap).select(F.col("outbox_id").alias("id"))
