@@ -59,9 +59,10 @@ def gate_batch(batch: DataFrame, batch_id: int, base: str, order_col: str, time_
                emit: Callable[[DataFrame, int], None] | None = None) -> None:
     """Process one micro-batch (see the module notes).
 
-    With ``emit`` the on-time rows are handed to ``emit(rows, batch_id)``
-    instead of being written to the ontime folder; ``emit`` must itself write
-    each batch id at most once.
+    With ``emit`` the on-time rows (without ``prior_max``) are handed to
+    ``emit(rows, batch_id)`` instead of being written to the ontime folder;
+    ``emit`` must itself write each batch id at most once.  Gates chain this
+    way: a gate can emit into another gate with other rules.
     """
     spark = batch.sparkSession
     out_path = f"{base}/ontime/batch_id={batch_id}"
@@ -91,7 +92,7 @@ def gate_batch(batch: DataFrame, batch_id: int, base: str, order_col: str, time_
         if emit is None:
             write_once(on_time.drop(*drop), out_path)
         else:
-            emit(on_time.drop(*drop), batch_id)
+            emit(on_time.drop(*drop, PRIOR), batch_id)
     finally:
         flagged.unpersist()
 

@@ -89,11 +89,12 @@ def assert_same(df, sql: str, folder: str) -> None:
 
 
 def split_table(src_folder: str, name: str, order: list[str], parts: int, dest: str,
-                copy_forward: int = 0) -> None:
+                copy_forward: int = 0, copy_back: int = 0) -> None:
     """Write table ``name`` as ``parts`` files in ``order`` order, oldest
     first (increasing modification times), so a file stream replays it in
     that many micro-batches.  ``copy_forward`` rows of the first part are
-    delivered again in the last part."""
+    delivered again in the last part; the last ``copy_back`` rows of each
+    part are delivered again at the start of the next part."""
     import pyarrow as pa
     import pyarrow.parquet as pq
 
@@ -103,6 +104,10 @@ def split_table(src_folder: str, name: str, order: list[str], parts: int, dest:
     os.makedirs(out, exist_ok=True)
     size = -(-table.num_rows // parts)
     chunks = [table.slice(i * size, size) for i in range(parts)]
+    if copy_back:
+        chunks = [chunks[0]] + [
+            pa.concat_tables([prev.slice(max(0, prev.num_rows - copy_back)), cur])
+            for prev, cur in zip(chunks, chunks[1:])]
     if copy_forward:
         chunks[-1] = pa.concat_tables([chunks[-1], chunks[0].slice(0, copy_forward)])
     for i, chunk in enumerate(chunks):

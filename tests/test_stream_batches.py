@@ -19,8 +19,9 @@ SOURCE = "sf0.01"
 
 @pytest.fixture
 def split(scratch):
-    def make(name: str, order: list[str], parts: int = 4, copy_forward: int = 25) -> str:
-        split_table(data_dir(SOURCE), name, order, parts, scratch, copy_forward)
+    def make(name: str, order: list[str], parts: int = 4, copy_forward: int = 25,
+             copy_back: int = 40) -> str:
+        split_table(data_dir(SOURCE), name, order, parts, scratch, copy_forward, copy_back)
         return scratch
     return make
 
