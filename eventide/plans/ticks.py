@@ -236,3 +236,11 @@ FROM g GROUP BY symbol
 UDF_FILTER_SQL = """
 SELECT seq, symbol, quantity, ts_ms FROM (SELECT DISTINCT * FROM trade_ticks) t WHERE quantity <= 0
 """
+
+
+def udaf_window(spark: SparkSession, folder: str, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Quantity per symbol and five-second window through a user-defined
+    aggregate (create, add, merge, result) with map-side partials."""
+    t = ticks(spark, folder).where(F.col("symbol").isNotNull() & F.col("quantity").isNotNull())
+    return windows.user_window_aggregate(t, ["symbol"], "ts_ms", "quantity", size_ms,
+                                         windows.Aggregator())

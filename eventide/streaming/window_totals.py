@@ -8,9 +8,11 @@ then removed.  Its watermark trails by one window length so that a repeated
 delivery arriving in a later micro-batch is still recognised (by seq) while
 its window is open.
 
-A bounded replay ends with an end-of-input marker: a row far in the future
-that moves the watermark past every window, so windows still open when the
-input stops are written too.  The marker row is not part of the result.
+A bounded replay ends with an end-of-input marker: a row far in the future,
+written after the gate has passed the whole input, that moves the watermark
+past every window, so windows still open when the input stops are written
+too.  It is the newest file, so the stream reads it last.  The marker row is
+not part of the result.
 """
 
 from __future__ import annotations
@@ -68,8 +70,7 @@ def symbol_window_totals_stream(spark: SparkSession, folder: str, out_dir: str |
         run(to_parquet(windowed_sums(ontime, size_ms), f"{base}/windows"),
             f"{base}/checkpoints/windows")
 
-    aggregate()
     if end_of_input:
         append_end_marker(spark, f"{base}/ontime", schema, "ts_ms", END_OF_TIME_MS)
-        aggregate()
+    aggregate()
     return spark.read.parquet(f"{base}/windows").where(F.col("symbol").isNotNull())

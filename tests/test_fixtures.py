@@ -413,3 +413,8 @@ def test_replays_set_rejects_aside_once(spark, scratch):
     read_model.trade_read_model(spark, scratch, base)
     rejected = [r.id for r in spark.read.parquet(os.path.join(base, "rejected")).collect()]
     assert sorted(rejected) == [4, 5, 6, 7, 8, 9]
+
+
+def test_user_window_aggregate(spark, scratch):
+    write(spark, scratch, "trade_ticks", F4 + [(8, None, 5, 1), (9, "X", None, 1)], TICK_SCHEMA)
+    assert _windows(ticks.udaf_window(spark, scratch)) == F4_WINDOWS
