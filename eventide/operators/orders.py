@@ -105,15 +105,20 @@ def reconcile(headers: DataFrame, item_rows: DataFrame, events: DataFrame) -> Da
     """Classify each stored order against its items and outbox events.
 
     status, first match wins: no_event, extra_event, total_unknown,
-    total_mismatch, event_mismatch, ok.
+    total_mismatch, event_mismatch, ok.  Items and events are reduced to one
+    row per order first, so the stored orders are joined twice, to two
+    tables of at most one row per order.
     """
-    totals = order_totals(headers, item_rows)
+    items = item_aggregates(item_rows)
     ev = event_aggregates(events)
     stored = F.col("stored_total")
     out = (headers.select(F.col("id").alias("order_id"), F.col("total").alias("stored_total"))
-           .join(totals, on="order_id", how="left")
+           .join(items, on="order_id", how="left")
            .join(ev, on="order_id", how="left")
-           .withColumn("event_count", F.coalesce("event_count", F.lit(0)).cast("long")))
+           .withColumn("event_count", F.coalesce("event_count", F.lit(0)).cast("long"))
+           .withColumn("computed_total",
+                       F.when(F.col("item_count").isNull(), F.lit(0).cast(TOTAL_TYPE))
+                       .otherwise(F.col("computed_total"))))
     status = (F.when(F.col("event_count") == 0, "no_event")
               .when(F.col("event_count") > 1, "extra_event")
               .when(stored.isNull() | F.col("computed_total").isNull(), "total_unknown")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.records import record_error as wire_error
 from eventide.functions.time import utc_hour_start
 from eventide.operators import records as rec
 from eventide.operators import scan, sketches
@@ -100,19 +101,23 @@ def approx_top_regions(spark: SparkSession, folder: str, n: int = 10) -> DataFra
 
 def topic_partition_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: rows, records, repeated deliveries, bad records,
-    offset range and records whose time is behind an earlier offset's."""
+    offset range and records whose time is behind an earlier offset's.
+
+    One pass: grouping identical rows gives each record with its number of
+    deliveries, so raw rows and distinct records come from the same scan.
+    """
     raw = read_table(spark, folder, TABLE).select("partition", "offset", "key", "value",
                                                   "timestamp")
-    rows = raw.groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))
-    records = rec.decode(rec.distinct_records(raw)).withColumn(
-        "_ts_ms", F.unix_micros("timestamp"))
-    flagged = scan.prior_max(records, "offset", "_ts_ms", "_prior", partition_by=["partition"])
-    per = (flagged.groupBy("partition")
-           .agg(F.count(F.lit(1)).alias("records"),
-                F.count_if(F.col("error").isNotNull()).alias("bad"),
-                F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-                F.count_if(F.col("_ts_ms") < F.col("_prior")).alias("late")))
-    return (rows.join(per, on="partition")
+    records = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_deliveries"))
+               .withColumn("_bad", wire_error(F.col("key"), F.col("value")).isNotNull())
+               .withColumn("_ts", F.unix_micros("timestamp"))
+               .select("partition", "offset", "_deliveries", "_bad", "_ts"))
+    flagged = scan.prior_max(records, "offset", "_ts", "_prior", partition_by=["partition"])
+    return (flagged.groupBy("partition")
+            .agg(F.sum("_deliveries").alias("rows"), F.count(F.lit(1)).alias("records"),
+                 F.count_if("_bad").alias("bad"),
+                 F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+                 F.count_if(F.col("_ts") < F.col("_prior")).alias("late"))
             .select("partition", "rows", "records",
                     (F.col("rows") - F.col("records")).alias("redelivered"),
                     "bad", "min_offset", "max_offset", "late"))
