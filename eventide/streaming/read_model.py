@@ -92,3 +92,19 @@ def trade_read_model(spark: SparkSession, folder: str, out_dir: str | None = Non
     base = out_dir or work_dir(spark, "trade_read_model")
     refresh_once(spark, read_table(spark, folder, "stock_trade"), base, overlap)
     return read_model(spark, base, read_table(spark, folder, "stock_count"))
+
+
+def refresh_stream(spark: SparkSession, folder: str, base: str, overlap: int = OVERLAP,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the read model current from the trade log as a stream: every
+    micro-batch is applied like one refresh run (a replayed batch finds its
+    ids in the ledger and changes nothing).  Returns the read model."""
+    from eventide.sources.tables import stream_table
+    from eventide.streaming.common import run
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        refresh_once(spark, batch, base, overlap)
+
+    trades = stream_table(spark, folder, "stock_trade", max_files_per_trigger)
+    run(trades.writeStream.foreachBatch(apply), f"{base}/checkpoints/refresh")
+    return read_model(spark, base, read_table(spark, folder, "stock_count"))

@@ -116,3 +116,14 @@ def test_high_value_orders_rerun_adds_nothing(spark, split, scratch):
     again = orders_topic.high_value_orders(spark, folder, out_dir)
     assert again.count() == first
     assert_same(again, topic.HIGH_VALUE_ORDERS_SQL, folder)
+
+
+def test_read_model_stream_in_batches(spark, split, scratch):
+    from eventide.plans import trade_log
+    from eventide.streaming import read_model
+
+    folder = split("stock_trade", ["id"])
+    shutil.copy2(os.path.join(data_dir(SOURCE), "stock_count.parquet"), folder)
+    out = read_model.refresh_stream(spark, folder, os.path.join(scratch, "model"),
+                                    max_files_per_trigger=1)
+    assert_same(out, trade_log.TRADE_READ_MODEL_SQL, folder)
