@@ -92,3 +92,21 @@ def test_wire_round_trip(spark, values):
                      F.octet_length("vb").alias("n"))
     for r in dec.collect():
         assert (r.k2, r.a2, r.n) == (r.k, r.a, 4)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40),
+                               st.integers(-5, 5)), min_size=1, max_size=60),
+       batch=st.sampled_from([1, 2, 3, 1000]))
+def test_user_aggregate_matches_builtin(spark, rows, batch):
+    from eventide.operators import windows
+
+    df = spark.createDataFrame([(k, t, q) for k, t, q in rows], "k string, t long, q int")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    try:
+        got = sorted(tuple(r) for r in windows.user_window_aggregate(
+            df, ["k"], "t", "q", 10, windows.Aggregator()).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = sorted(tuple(r) for r in windows.tumbling_sum(df, ["k"], "t", "q", 10).collect())
+    assert got == want
