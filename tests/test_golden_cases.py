@@ -30,7 +30,7 @@ def sorted_rows(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-# order lines ---------------------------------------------------------
+# order lines ---------------------------------------------------------
 
 def test_classify_order_lines(spark, scratch):
     cases = ["order_1,500", "order_2,600", "order_3,300", "a,400", "b,401,extra",
@@ -65,7 +65,7 @@ def test_flat_map_suffix(spark, scratch):
                    (2, 1, "3!"), (4, 0, ""), (4, 1, "!")]
 
 
-# scalar streams --------------------------------------------------------
+# scalar streams --------------------------------------------------------
 
 def _ticks_of(values):
     return [(i, "S", v, 1000 * i) for i, v in enumerate(values)]
@@ -132,7 +132,7 @@ def test_source_sequence(spark, scratch):
     assert ticks.source_sequence(spark, scratch, 5, 4).count() == 0
 
 
-# running totals --------------------------------------------------------
+# running totals --------------------------------------------------------
 
 F3 = [(0, "AAPL", 100, 1), (1, "AAPL", 200, 2), (2, "GOOGL", 300, 3), (3, "AAPL", 400, 4),
       (4, "AAPL", -50, 5), (5, "GOOGL", 2147483647, 6), (6, "GOOGL", 10, 7),
@@ -152,7 +152,7 @@ def test_running_totals_stream(spark, scratch):
     assert dict(sorted_rows(out, "seq", "total")) == F3_TOTALS
 
 
-# tumbling windows -------------------------------------------------------
+# tumbling windows -------------------------------------------------------
 
 F4 = [(0, "AAPL", 100, 1000), (1, "AAPL", 200, 2000), (2, "GOOGL", 300, 3000),
       (3, "AAPL", 400, 4000), (4, "AAPL", 400, 5000), (5, "GOOGL", 400, 6000),
@@ -184,7 +184,7 @@ def test_window_totals_stream_fires_last_windows(spark, scratch):
     assert got == {("AAPL", 0): 700, ("GOOGL", 0): 300, ("AAPL", 5): 807, ("GOOGL", 5): 1300}
 
 
-# logins -----------------------------------------------------------------
+# logins -----------------------------------------------------------------
 
 def _login_rows():
     rows = [
@@ -244,7 +244,7 @@ def test_null_address_counts_as_changed(spark, scratch):
     assert r.suspicious and r.message == "Suspicious login detected for u from new IP null"
 
 
-# tables -----------------------------------------------------------------
+# tables -----------------------------------------------------------------
 
 def test_source_values_keeps_declared_types(spark, scratch):
     write(spark, scratch, "nation", [(1, "Alice", 0), (2, "Bob", 0), (3, "Charlie", 0)],
@@ -275,7 +275,7 @@ def test_print_and_collect_sinks(spark, scratch):
     assert sum(r.attempts for r in collect_rows(sources.sink_collect(spark, scratch))) == 3
 
 
-# wire records ------------------------------------------------------------
+# wire records ------------------------------------------------------------
 
 RECORD_SCHEMA = ("key binary, value binary, topic string, partition int, offset long, "
                  "timestamp timestamp")
@@ -309,7 +309,7 @@ def test_decode_filter_and_encode(spark, scratch):
     assert enc[4] == "ffffffff" and enc[2] == "00009c41" and enc[3] == "000186a0"
 
 
-# F8: trades and the read model -----------------------------------------------
+# trades and the read model -----------------------------------------------
 
 TRADE_SCHEMA = ("id long, stock_symbol string, trade_timestamp timestamp_ntz, "
                 "trade_type string, amount decimal(12,2)")
@@ -352,7 +352,7 @@ def test_read_model_counts_and_replay(spark, scratch):
         assert set(map(tuple, out.collect())) == want
 
 
-# orders and the outbox ------------------------------------------------------
+# orders and the outbox ------------------------------------------------------
 
 ORDER_SCHEMA = ("id string, items array<struct<product:string,quantity:int,"
                 "price:decimal(18,2)>>, placed_at timestamp")
