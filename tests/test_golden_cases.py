@@ -134,31 +134,31 @@ def test_source_sequence(spark, scratch):
 
 # running totals --------------------------------------------------------
 
-F3 = [(0, "AAPL", 100, 1), (1, "AAPL", 200, 2), (2, "GOOGL", 300, 3), (3, "AAPL", 400, 4),
+RUNNING_TICKS = [(0, "AAPL", 100, 1), (1, "AAPL", 200, 2), (2, "GOOGL", 300, 3), (3, "AAPL", 400, 4),
       (4, "AAPL", -50, 5), (5, "GOOGL", 2147483647, 6), (6, "GOOGL", 10, 7),
       (7, "AAPL", None, 8), (8, None, 5, 9), (1, "AAPL", 200, 2)]
-F3_TOTALS = {0: 100, 1: 300, 2: 300, 3: 700, 4: 650, 5: 2147483947, 6: 2147483957, 7: 650}
+RUNNING_TOTALS = {0: 100, 1: 300, 2: 300, 3: 700, 4: 650, 5: 2147483947, 6: 2147483957, 7: 650}
 
 
 def test_running_totals_batch(spark, scratch):
-    write(spark, scratch, "trade_ticks", F3, TICK_SCHEMA)
+    write(spark, scratch, "trade_ticks", RUNNING_TICKS, TICK_SCHEMA)
     assert dict(sorted_rows(ticks.symbol_running_totals(spark, scratch), "seq", "total")) == \
-        F3_TOTALS
+        RUNNING_TOTALS
 
 
 def test_running_totals_stream(spark, scratch):
-    write(spark, scratch, "trade_ticks", F3, TICK_SCHEMA)
+    write(spark, scratch, "trade_ticks", RUNNING_TICKS, TICK_SCHEMA)
     out = running_totals.symbol_running_totals(spark, scratch, os.path.join(scratch, "o"))
-    assert dict(sorted_rows(out, "seq", "total")) == F3_TOTALS
+    assert dict(sorted_rows(out, "seq", "total")) == RUNNING_TOTALS
 
 
 # tumbling windows -------------------------------------------------------
 
-F4 = [(0, "AAPL", 100, 1000), (1, "AAPL", 200, 2000), (2, "GOOGL", 300, 3000),
+WINDOW_TICKS = [(0, "AAPL", 100, 1000), (1, "AAPL", 200, 2000), (2, "GOOGL", 300, 3000),
       (3, "AAPL", 400, 4000), (4, "AAPL", 400, 5000), (5, "GOOGL", 400, 6000),
       (6, "AAPL", 400, 7000), (7, "GOOGL", 900, 8000)]
 EPOCH = dt.datetime(1970, 1, 1)
-F4_WINDOWS = {("AAPL", 0): 700, ("GOOGL", 0): 300, ("AAPL", 5): 800, ("GOOGL", 5): 1300}
+WINDOW_TOTALS = {("AAPL", 0): 700, ("GOOGL", 0): 300, ("AAPL", 5): 800, ("GOOGL", 5): 1300}
 
 
 def _windows(df):
@@ -171,13 +171,13 @@ def _windows(df):
 
 
 def test_window_totals_batch(spark, scratch):
-    write(spark, scratch, "trade_ticks", F4 + [(8, None, 5, 1), (9, "X", None, 1)], TICK_SCHEMA)
-    assert _windows(ticks.symbol_window_totals(spark, scratch)) == F4_WINDOWS
+    write(spark, scratch, "trade_ticks", WINDOW_TICKS + [(8, None, 5, 1), (9, "X", None, 1)], TICK_SCHEMA)
+    assert _windows(ticks.symbol_window_totals(spark, scratch)) == WINDOW_TOTALS
 
 
 def test_window_totals_stream_fires_last_windows(spark, scratch):
     late = [(8, "AAPL", 1, 4999), (9, "AAPL", 7, 9999)]
-    write(spark, scratch, "trade_ticks", F4 + late, TICK_SCHEMA)
+    write(spark, scratch, "trade_ticks", WINDOW_TICKS + late, TICK_SCHEMA)
     got = _windows(window_totals.symbol_window_totals_stream(spark, scratch,
                                                              os.path.join(scratch, "o")))
     # the tick at 4999 arrives after 8000 was seen: its window has closed
@@ -416,5 +416,5 @@ def test_replays_set_rejects_aside_once(spark, scratch):
 
 
 def test_user_window_aggregate(spark, scratch):
-    write(spark, scratch, "trade_ticks", F4 + [(8, None, 5, 1), (9, "X", None, 1)], TICK_SCHEMA)
-    assert _windows(ticks.udaf_window(spark, scratch)) == F4_WINDOWS
+    write(spark, scratch, "trade_ticks", WINDOW_TICKS + [(8, None, 5, 1), (9, "X", None, 1)], TICK_SCHEMA)
+    assert _windows(ticks.udaf_window(spark, scratch)) == WINDOW_TOTALS
