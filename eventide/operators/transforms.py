@@ -63,6 +63,12 @@ def tag_partition(df: DataFrame, value_col: str, out_col: str = "label") -> Data
                                                   F.spark_partition_id(), F.col(value_col)))
 
 
+def set_job_parallelism(spark, n: int) -> None:
+    """Run every following shuffle of the session on ``n`` tasks (adaptive
+    execution may still merge small partitions)."""
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+
+
 def with_parallelism(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
     """Run the following operators on ``n`` parallel tasks.
 

@@ -106,14 +106,14 @@ def detect(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState,
 def matches(ontime: DataFrame, buckets: int | None = None) -> DataFrame:
     """Streaming matches over gated attempts.
 
-    Users are hashed into ``buckets`` state groups (default: the shuffle
-    partition count), so each task makes one vectorised call per micro-batch
-    instead of one per user; each bucket's state holds the last two attempts
-    of each of its users and drops users whose last attempt is more than the
-    limit behind the watermark.
+    Users are hashed into ``buckets`` state groups (default: four per
+    shuffle partition), so each task makes a few vectorised calls per
+    micro-batch instead of one per user, and each bucket's state stays small:
+    it holds the last two attempts of each of its users and drops users whose
+    last attempt is more than the limit behind the watermark.
     """
     spark = ontime.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     timed = (ontime.where(F.col("user_id").isNotNull()).select(*_COLS)
              .withColumn("event_time", F.timestamp_millis("ts_ms"))
              .withWatermark("event_time", "1 millisecond")
