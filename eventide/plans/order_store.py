@@ -133,7 +133,9 @@ def place_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
     are projections of that store, which therefore never disagree.  Orders
     already stored are skipped, so replaying a run stores nothing twice.
     Failed orders go to a quarantine with their reason, also once per id.
-    Returns the orders table (order_id, total, item_count).
+    Returns the orders table (order_id, total, item_count).  To save into a
+    relational database instead, pass the storable rows of ``stage_orders``
+    to ``eventide.sinks.database.save_orders``.
     """
     base = out_dir or work_dir(spark, "place_orders")
     store, quarantine = f"{base}/store", f"{base}/quarantine"
