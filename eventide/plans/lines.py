@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.operators.dedupe import drop_copies
 from eventide.functions.parsing import strict_int
 from eventide.operators import transforms
-from eventide.session import work_dir
+from eventide.session import path_exists, work_dir
 from eventide.sources.tables import read_table
 
 TABLE = "order_lines"
@@ -41,22 +41,33 @@ def classify(lines_df: DataFrame, threshold: int = HIGH_AMOUNT) -> DataFrame:
 def classify_order_lines(spark: SparkSession, folder: str,
                          record_sink: Callable[[DataFrame], None] | None = None,
                          out_dir: str | None = None) -> DataFrame:
-    """Classify every line; good results go to ``record_sink`` (default: a
-    Parquet folder), unparseable lines to a quarantine with their reason.
-    Returns the results."""
+    """Classify every line; good results go to ``record_sink`` (default: the
+    ``output=results`` folder), unparseable lines to ``output=quarantine``
+    with their reason.  One pass over the input writes both outputs in one
+    job.  Returns the results."""
     base = out_dir or work_dir(spark, "classify_order_lines")
-    classify(lines(spark, folder)).select("seq", "line", "result", "error") \
-        .write.mode("overwrite").parquet(f"{base}/parsed")
-    parsed = spark.read.parquet(f"{base}/parsed")
-    parsed.where(F.col("error").isNotNull()) \
-        .select("seq", "line", F.col("error").alias("reason")) \
-        .write.mode("overwrite").parquet(f"{base}/quarantine")
-    results = parsed.where(F.col("error").isNull()).select("seq", "result")
+    parsed = classify(lines(spark, folder))
+    good = F.col("error").isNull()
+    (parsed.select("seq", "result", F.when(~good, F.col("line")).alias("line"),
+                   F.col("error").alias("reason"),
+                   F.when(good, F.lit("results")).otherwise(F.lit("quarantine")).alias("output"))
+     .write.mode("overwrite").partitionBy("output").parquet(base))
+    results = _output(spark, base, "results", "seq long, result string")
     if record_sink is not None:
         record_sink(results)
-        return results
-    results.write.mode("overwrite").parquet(f"{base}/results")
-    return spark.read.parquet(f"{base}/results")
+    return results
+
+
+def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The lines a classification run set aside, with their reason."""
+    return _output(spark, base, "quarantine", "seq long, line string, reason string")
+
+
+def _output(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
+    path = f"{base}/output={name}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def flat_map_suffix(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_classify_order_lines(spark, scratch):
                            "seq", "result"))
     assert out == {0: "order_1:high", 1: "order_2:high", 2: "order_3:low", 3: "a:low",
                    4: "b:high", 5: "order_17:low", 13: "x:low", 14: "y:high"}
-    quarantine = dict(sorted_rows(spark.read.parquet(os.path.join(scratch, "o", "quarantine")),
+    quarantine = dict(sorted_rows(lines.quarantined_lines(spark, os.path.join(scratch, "o")),
                                   "seq", "reason"))
     assert quarantine == {6: "no_comma", 7: "bad_amount", 8: "bad_amount", 9: "bad_amount",
                           10: "bad_amount", 11: "null_line", 12: "no_comma", 15: "bad_amount"}
@@ -418,3 +418,10 @@ def test_replays_set_rejects_aside_once(spark, scratch):
 def test_user_window_aggregate(spark, scratch):
     write(spark, scratch, "trade_ticks", WINDOW_TICKS + [(8, None, 5, 1), (9, "X", None, 1)], TICK_SCHEMA)
     assert _windows(ticks.udaf_window(spark, scratch)) == WINDOW_TOTALS
+
+
+def test_classify_with_only_bad_lines(spark, scratch):
+    write(spark, scratch, "order_lines", [(0, "bad"), (1, None)], "seq long, line string")
+    base = os.path.join(scratch, "o")
+    assert lines.classify_order_lines(spark, scratch, out_dir=base).count() == 0
+    assert lines.quarantined_lines(spark, base).count() == 2
