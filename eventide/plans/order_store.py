@@ -127,47 +127,55 @@ def place_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
     """Store each placed order with its total, items and one outbox event,
     all or nothing per order.
 
-    The unit of storage is one nested row per order in the order store; a
-    run appends its new orders in a single Parquet job, so an order is
-    stored whole or not at all, and the orders, order_items and outbox tables
-    are projections of that store, which therefore never disagree.  Orders
-    already stored are skipped, so replaying a run stores nothing twice.
-    Failed orders go to a quarantine with their reason, also once per id.
+    The unit of storage is one nested row per order in the order store.  A
+    run reads the placed orders once and writes, in one job,
+    ``runs/run=<id>/outcome=stored`` (the new orders, with their totals) and
+    ``outcome=failed`` (orders with an item lacking a quantity or a price,
+    with the reason), so a run commits as a whole and an order is stored
+    whole or not at all.  The orders, order_items and outbox tables are
+    projections of the stored rows, so they never disagree.  Order ids that
+    an earlier run handled are skipped, so replaying stores nothing twice.
     Returns the orders table (order_id, total, item_count).  To save into a
     relational database instead, pass the storable rows of ``stage_orders``
     to ``eventide.sinks.database.save_orders``.
     """
     base = out_dir or work_dir(spark, "place_orders")
-    store, quarantine = f"{base}/store", f"{base}/quarantine"
+    runs = f"{base}/runs"
     staged = stage_orders(placed(spark, folder))
-    for done in (store, quarantine):
-        if path_exists(spark, done):
-            staged = staged.join(spark.read.parquet(done).select("order_id"),
-                                 on="order_id", how="left_anti")
-    staged.write.mode("overwrite").parquet(f"{base}/staged/run={run_id}")
-    ready = spark.read.parquet(f"{base}/staged/run={run_id}")
-    write_once(ready.where(F.col("reason").isNull()).drop("reason"),
-               f"{store}/batch_id={run_id}")
-    write_once(ready.where(F.col("reason").isNotNull()).select("order_id", "placed_at", "reason"),
-               f"{quarantine}/batch_id={run_id}")
-    return stored_orders(spark, store)
-
-
-def stored_orders(spark: SparkSession, store: str) -> DataFrame:
+    if path_exists(spark, runs):
+        staged = staged.join(spark.read.parquet(runs).select("order_id"),
+                             on="order_id", how="left_anti")
+    outcome = F.when(F.col("reason").isNull(), F.lit("stored")).otherwise(F.lit("failed"))
+    write_once(staged.withColumn("outcome", outcome), f"{runs}/run={run_id}",
+               partition_by=("outcome",))
+    return stored_orders(spark, base)
+
+
+def _stored(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(f"{base}/runs").where(F.col("outcome") == "stored")
+
+
+def failed_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders a run could not store, with the reason."""
+    return (spark.read.parquet(f"{base}/runs").where(F.col("outcome") == "failed")
+            .select("order_id", "placed_at", "reason"))
+
+
+def stored_orders(spark: SparkSession, base: str) -> DataFrame:
     """The orders table of an order store."""
-    return spark.read.parquet(store).select(
+    return _stored(spark, base).select(
         "order_id", F.col("total").cast(orders.TOTAL_TYPE).alias("total"),
         F.size("items").alias("item_count"))
 
 
-def stored_items(spark: SparkSession, store: str) -> DataFrame:
+def stored_items(spark: SparkSession, base: str) -> DataFrame:
     """The order_items table of an order store."""
-    return orders.explode_items(spark.read.parquet(store), id_col="order_id")
+    return orders.explode_items(_stored(spark, base), id_col="order_id")
 
 
-def stored_outbox(spark: SparkSession, store: str) -> DataFrame:
+def stored_outbox(spark: SparkSession, base: str) -> DataFrame:
     """The outbox table of an order store: one (order_id, total) event per order."""
-    return spark.read.parquet(store).select(
+    return _stored(spark, base).select(
         "order_id", F.col("total").cast(orders.TOTAL_TYPE).alias("total"))
 
 

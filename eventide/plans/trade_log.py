@@ -113,26 +113,38 @@ def record_trades(spark: SparkSession, folder: str, out_dir: str | None = None,
     """Validate submissions, append accepted trades to the trade table and
     rejected ones to a quarantine, each id once even when replayed.
 
-    Ids already in the target table or the quarantine are skipped, so a
-    replay appends nothing.  Returns every distinct submission with accepted and reason.
+    A run is one job: it reads the submissions once and writes
+    ``runs/run=<id>/outcome=accepted`` and ``outcome=rejected`` together, so
+    the run's accepted and rejected rows commit as a whole.  Ids that an
+    earlier run already handled are skipped, so a replay appends nothing.
+    Returns every distinct submission with accepted and reason.
     """
     base = out_dir or work_dir(spark, "record_trades")
     checked = checks.validate_trades(drop_copies(trades(spark, folder), ["id"])) \
         .select("id", "stock_symbol", "trade_timestamp", "trade_type", "amount",
                 "accepted", "reason")
-    stored, quarantine = f"{base}/trades", f"{base}/quarantine"
+    runs = f"{base}/runs"
     fresh = checked
-    for done in (stored, quarantine):
-        if path_exists(spark, done):
-            fresh = fresh.join(spark.read.parquet(done).select("id"), on="id", how="left_anti")
-    fresh.write.mode("overwrite").parquet(f"{base}/staged/run={run_id}")
-    staged = spark.read.parquet(f"{base}/staged/run={run_id}")
-    write_once(staged.where("accepted").drop("accepted", "reason"),
-               f"{stored}/batch_id={run_id}")
-    write_once(staged.where("NOT accepted"), f"{quarantine}/batch_id={run_id}")
+    if path_exists(spark, runs):
+        fresh = fresh.join(spark.read.parquet(runs).select("id"), on="id", how="left_anti")
+    outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
+    write_once(fresh.withColumn("outcome", outcome), f"{runs}/run={run_id}",
+               partition_by=("outcome",))
     return checked
 
 
+def stored_trades(spark: SparkSession, base: str) -> DataFrame:
+    """The trade table that ``record_trades`` runs appended to."""
+    return (spark.read.parquet(f"{base}/runs").where(F.col("outcome") == "accepted")
+            .select("id", "stock_symbol", "trade_timestamp", "trade_type", "amount"))
+
+
+def rejected_trades(spark: SparkSession, base: str) -> DataFrame:
+    """The submissions that ``record_trades`` runs set aside, with their reason."""
+    return (spark.read.parquet(f"{base}/runs").where(F.col("outcome") == "rejected")
+            .select("id", "stock_symbol", "trade_timestamp", "trade_type", "amount", "reason"))
+
+
 # DuckDB statements stating what the jobs above return (independent checks).
 
 CHECKED_TRADES_SQL = """

@@ -333,7 +333,7 @@ def test_record_trades_reasons_and_replay(spark, scratch):
                    6: "symbol_length", 7: "amount_null", 8: "amount_range", 9: "symbol_null",
                    10: None}
     trade_log.record_trades(spark, scratch, out_dir, run_id="1")
-    stored = spark.read.parquet(os.path.join(out_dir, "trades"))
+    stored = trade_log.stored_trades(spark, out_dir)
     assert sorted(r.id for r in stored.collect()) == [1, 2, 3, 10]
 
 
@@ -375,13 +375,13 @@ def test_place_orders_all_or_nothing_and_replay(spark, scratch):
                        "order_id", "total", "item_count") == want
     again = order_store.place_orders(spark, scratch, out_dir, run_id="1")
     assert sorted_rows(again, "order_id", "total", "item_count") == want
-    store = os.path.join(out_dir, "store")
+    store = out_dir
     items = order_store.stored_items(spark, store)
     assert sorted_rows(items.groupBy("order_id").count(), "order_id", "count") == \
         [("o1", 2), ("o2", 2)]
     assert sorted_rows(order_store.stored_outbox(spark, store), "order_id", "total") == \
         [(o, t) for o, t, _ in want]
-    quarantine = spark.read.parquet(os.path.join(out_dir, "quarantine"))
+    quarantine = order_store.failed_orders(spark, out_dir)
     assert [r.order_id for r in quarantine.collect()] == ["o4"]
 
 
@@ -406,7 +406,7 @@ def test_replays_set_rejects_aside_once(spark, scratch):
     out_dir = os.path.join(scratch, "o")
     trade_log.record_trades(spark, scratch, out_dir)
     trade_log.record_trades(spark, scratch, out_dir, run_id="1")
-    rejected = [r.id for r in spark.read.parquet(os.path.join(out_dir, "quarantine")).collect()]
+    rejected = [r.id for r in trade_log.rejected_trades(spark, out_dir).collect()]
     assert sorted(rejected) == [4, 5, 6, 7, 8, 9]
     base = os.path.join(scratch, "model")
     read_model.trade_read_model(spark, scratch, base)
