@@ -13,13 +13,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = \
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", app_name: str = "eventide",
                   shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     UTC session time zone (event times are UTC instants), adaptive query
-    execution with partition coalescing and skew-join splitting, and Arrow
-    for the few pandas stages.
+    execution with partition coalescing and skew-join splitting, Arrow for
+    the few pandas stages, and the RocksDB state store, which keeps stream
+    state off the JVM heap and checkpoints it incrementally.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -29,6 +34,7 @@ def build_session(master: str = "local[*]", app_name: str = "eventide",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.ui.enabled", "false")
     )
     for key, value in extra.items():
