@@ -9,7 +9,6 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-import pytest
 
 from eventide.plans import lines, logins, order_store, sources, ticks, topic, trade_log
 from eventide.sinks.files import collect_rows, print_records
