@@ -18,30 +18,31 @@ from eventide.sinks.files import write_once
 from eventide.sources.tables import read_table
 
 
-def placed(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per placed order."""
-    return drop_copies(read_table(spark, folder, "order_placed"), ["id"])
+def placed(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per placed order, with ``columns`` (default: all) besides id."""
+    return drop_copies(read_table(spark, folder, "order_placed"), ["id"], columns)
 
 
-def storable_placed(spark: SparkSession, folder: str) -> DataFrame:
-    return orders.storable(placed(spark, folder))
+def storable_placed(spark: SparkSession, folder: str,
+                    columns: list[str] | None = None) -> DataFrame:
+    return orders.storable(placed(spark, folder, columns))
 
 
 def item_subtotal(spark: SparkSession, folder: str) -> DataFrame:
     """Exact price * quantity of every item of every placed order."""
-    items = orders.explode_items(placed(spark, folder))
+    items = orders.explode_items(placed(spark, folder, ["items"]))
     return items.select("order_id", "position",
                         orders.subtotal(F.col("price"), F.col("quantity")).alias("subtotal"))
 
 
 def flatten_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One row per item of every storable order, with its list position."""
-    return orders.explode_items(storable_placed(spark, folder))
+    return orders.explode_items(storable_placed(spark, folder, ["items"]))
 
 
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per product text over storable orders: item rows, quantity and revenue."""
-    items = orders.explode_items(storable_placed(spark, folder))
+    items = orders.explode_items(storable_placed(spark, folder, ["items"]))
     return (items.groupBy("product")
             .agg(F.count(F.lit(1)).alias("item_rows"),
                  F.sum(F.col("quantity").cast("long")).alias("quantity"),

@@ -20,20 +20,20 @@ TABLE = "trade_ticks"
 WINDOW_MS = 5000
 
 
-def ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per tick."""
-    return drop_copies(read_table(spark, folder, TABLE), ["seq"])
+def ticks(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per tick, with ``columns`` (default: all) besides seq."""
+    return drop_copies(read_table(spark, folder, TABLE), ["seq"], columns)
 
 
 def map_increment(spark: SparkSession, folder: str) -> DataFrame:
     """quantity + 1 for every tick, as a 64-bit integer."""
-    return ticks(spark, folder).select("seq", transforms.increment(F.col("quantity"))
+    return ticks(spark, folder, ["quantity"]).select("seq", transforms.increment(F.col("quantity"))
                                        .alias("value"))
 
 
 def map_parity(spark: SparkSession, folder: str) -> DataFrame:
     """'even' or 'odd' for every tick's quantity (null stays null)."""
-    return ticks(spark, folder).select("seq", transforms.parity(F.col("quantity"))
+    return ticks(spark, folder, ["quantity"]).select("seq", transforms.parity(F.col("quantity"))
                                        .alias("parity"))
 
 
@@ -45,7 +45,7 @@ def filter_even(spark: SparkSession, folder: str) -> DataFrame:
 
 def flat_map_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Four rows per tick: v, v + 1, v - 1 and 2v."""
-    t = ticks(spark, folder).where(F.col("quantity").isNotNull())
+    t = ticks(spark, folder, ["quantity"]).where(F.col("quantity").isNotNull())
     return transforms.flat_map(t, transforms.numeric_fan(F.col("quantity")), ["seq"])
 
 
@@ -54,7 +54,7 @@ def fan_out(spark: SparkSession, folder: str, out_dir: str | None = None) -> Dat
     branch, each written to its own sink from one read of the input; returns
     both sinks' contents as (branch, seq, pos, value)."""
     base = out_dir or work_dir(spark, "fan_out")
-    src = ticks(spark, folder).where(F.col("quantity").isNotNull()).select("seq", "quantity")
+    src = ticks(spark, folder, ["quantity"]).where(F.col("quantity").isNotNull())
 
     def parity_branch(df: DataFrame) -> DataFrame:
         return df.select("seq", F.lit(0).alias("pos"),
@@ -77,7 +77,7 @@ def fan_out(spark: SparkSession, folder: str, out_dir: str | None = None) -> Dat
 
 def key_by(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     """Every tick with the partition (of ``n``) that holds its symbol."""
-    return transforms.key_by(ticks(spark, folder).select("seq", "symbol"),
+    return transforms.key_by(ticks(spark, folder, ["symbol"]),
                              F.col("symbol"), n)
 
 
@@ -91,7 +91,7 @@ def tag_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 def set_parallelism(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
     """Ticks redistributed over ``n`` tasks, each row with the task index."""
-    return transforms.with_parallelism(ticks(spark, folder).select("seq", "symbol"), n) \
+    return transforms.with_parallelism(ticks(spark, folder, ["symbol"]), n) \
         .withColumn("partition_id", F.spark_partition_id())
 
 
@@ -106,13 +106,14 @@ def source_sequence(spark: SparkSession, folder: str, first: int | None = None,
 
 def symbol_window_totals(spark: SparkSession, folder: str, size_ms: int = WINDOW_MS) -> DataFrame:
     """Quantity per symbol in epoch-aligned tumbling event-time windows."""
-    t = ticks(spark, folder).where(F.col("symbol").isNotNull() & F.col("quantity").isNotNull())
+    t = ticks(spark, folder, ["symbol", "quantity", "ts_ms"]).where(
+        F.col("symbol").isNotNull() & F.col("quantity").isNotNull())
     return windows.tumbling_sum(t, ["symbol"], "ts_ms", "quantity", size_ms)
 
 
 def symbol_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form: each tick with its symbol's total so far in seq order."""
-    t = ticks(spark, folder).where(F.col("symbol").isNotNull())
+    t = ticks(spark, folder, ["symbol", "quantity"]).where(F.col("symbol").isNotNull())
     return scan.running_sum(t, "seq", "quantity", "total", partition_by=["symbol"]) \
         .select("seq", "symbol", "total")
 
@@ -120,7 +121,7 @@ def symbol_running_totals(spark: SparkSession, folder: str) -> DataFrame:
 def watermark_event_time(spark: SparkSession, folder: str, delay_ms: int = 0) -> DataFrame:
     """Each tick's event time and whether it is late against the ascending
     watermark (greatest earlier time minus ``delay_ms``)."""
-    t = scan.prior_max(ticks(spark, folder).select("seq", "ts_ms"), "seq", "ts_ms", "_prior")
+    t = scan.prior_max(ticks(spark, folder, ["ts_ms"]), "seq", "ts_ms", "_prior")
     late = F.coalesce(F.col("ts_ms") < F.col("_prior") - F.lit(delay_ms), F.lit(False))
     return t.select("seq", from_epoch_ms(F.col("ts_ms")).alias("event_time"), late.alias("late"))
 
@@ -143,7 +144,7 @@ def udf_map(spark: SparkSession, folder: str) -> DataFrame:
     and case (a vectorised pandas function)."""
     def clean(symbol):
         return symbol.str.strip().str.upper()
-    return transforms.map_rows(ticks(spark, folder).select("seq", "symbol"), clean,
+    return transforms.map_rows(ticks(spark, folder, ["symbol"]), clean,
                                "clean_symbol", "string", inputs=["symbol"])
 
 
@@ -241,6 +242,7 @@ SELECT seq, symbol, quantity, ts_ms FROM (SELECT DISTINCT * FROM trade_ticks) t
 def udaf_window(spark: SparkSession, folder: str, size_ms: int = WINDOW_MS) -> DataFrame:
     """Quantity per symbol and five-second window through a user-defined
     aggregate (create, add, merge, result) with map-side partials."""
-    t = ticks(spark, folder).where(F.col("symbol").isNotNull() & F.col("quantity").isNotNull())
+    t = ticks(spark, folder, ["symbol", "quantity", "ts_ms"]).where(
+        F.col("symbol").isNotNull() & F.col("quantity").isNotNull())
     return windows.user_window_aggregate(t, ["symbol"], "ts_ms", "quantity", size_ms,
                                          windows.Aggregator())

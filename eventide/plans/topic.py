@@ -20,13 +20,17 @@ from eventide.sources.tables import read_table
 TABLE = "order_records"
 
 
-def decoded_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One decoded row per record, bad ones included (``error`` set)."""
-    return rec.decode(rec.distinct_records(read_table(spark, folder, TABLE)))
+def decoded_records(spark: SparkSession, folder: str, with_time: bool = True) -> DataFrame:
+    """One decoded row per record, bad ones included (``error`` set).
 
+    Only the key, the value and (``with_time``) the record time are read
+    besides the record id."""
+    columns = ["key", "value", "timestamp"] if with_time else ["key", "value"]
+    return rec.decode(rec.distinct_records(read_table(spark, folder, TABLE), columns))
 
-def good_decoded(spark: SparkSession, folder: str) -> DataFrame:
-    return rec.good_records(decoded_records(spark, folder))
+
+def good_decoded(spark: SparkSession, folder: str, with_time: bool = False) -> DataFrame:
+    return rec.good_records(decoded_records(spark, folder, with_time))
 
 
 def decode_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +75,7 @@ def region_amount_summary(spark: SparkSession, folder: str,
 def region_hourly_high_value(spark: SparkSession, folder: str,
                              threshold: int = rec.HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Per key and UTC hour of record time: count and sum of high-value records."""
-    return (rec.above(good_decoded(spark, folder), threshold)
+    return (rec.above(good_decoded(spark, folder, with_time=True), threshold)
             .groupBy("key_text", utc_hour_start(F.col("timestamp")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("high_count"),
                  F.sum(F.col("amount").cast("long")).alias("high_amount")))
@@ -93,7 +97,7 @@ def approx_top_regions(spark: SparkSession, folder: str, n: int = 10) -> DataFra
     Counting per key is combined map-side, so the shuffle is one row per key
     and partition and the counts come out exact, inside any error bound.
     """
-    keyed = rec.distinct_records(read_table(spark, folder, TABLE)) \
+    keyed = rec.distinct_records(read_table(spark, folder, TABLE), ["key"]) \
         .where(F.col("key").isNotNull()) \
         .select(rec.wire.key_text(F.col("key")).alias("key_text"))
     return sketches.top_counts(keyed, "key_text", n, out_col="count_estimate")
