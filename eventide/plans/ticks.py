@@ -246,3 +246,13 @@ def udaf_window(spark: SparkSession, folder: str, size_ms: int = WINDOW_MS) -> D
         F.col("symbol").isNotNull() & F.col("quantity").isNotNull())
     return windows.user_window_aggregate(t, ["symbol"], "ts_ms", "quantity", size_ms,
                                          windows.Aggregator())
+
+
+def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
+    """The running total per symbol through the generic keyed process
+    function (per-key state over rows in seq order), batch form."""
+    from eventide.operators import keyed
+
+    t = ticks(spark, folder, ["symbol", "quantity"])
+    return keyed.keyed_process_batch(t, "symbol", "seq", keyed.running_total,
+                                     "seq long, symbol string, total long")

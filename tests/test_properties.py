@@ -110,3 +110,22 @@ def test_user_aggregate_matches_builtin(spark, rows, batch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want = sorted(tuple(r) for r in windows.tumbling_sum(df, ["k"], "t", "q", 10).collect())
     assert got == want
+
+
+@SETTINGS
+@given(rows=keyed_rows, batch=st.sampled_from([1, 2, 3, 1000]))
+def test_keyed_process_batch_matches_scan(spark, rows, batch):
+    from eventide.operators import keyed
+
+    data = [(i, k, v) for i, (k, v, _) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, symbol string, quantity int")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    try:
+        got = sorted(tuple(r) for r in keyed.keyed_process_batch(
+            df, "symbol", "seq", keyed.running_total,
+            "seq long, symbol string, total long").collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = sorted(tuple(r) for r in scan.running_sum(df, "seq", "quantity", "total", ["symbol"])
+                  .select("seq", "symbol", "total").collect())
+    assert got == want

@@ -127,3 +127,18 @@ def test_read_model_stream_in_batches(spark, split, scratch):
     out = read_model.refresh_stream(spark, folder, os.path.join(scratch, "model"),
                                     max_files_per_trigger=1)
     assert_same(out, trade_log.TRADE_READ_MODEL_SQL, folder)
+
+
+def test_keyed_process_stream_in_batches(spark, split, scratch):
+    from eventide.operators import keyed
+    from eventide.sources.tables import stream_table
+    from eventide.streaming.common import run, to_parquet
+
+    folder = split("trade_ticks", ["seq"])
+    source = stream_table(spark, folder, "trade_ticks", max_files_per_trigger=1) \
+        .select("seq", "symbol", "quantity")
+    out = keyed.keyed_process_stream(source, "symbol", "seq", keyed.running_total,
+                                     "seq long, symbol string, total long", "total long")
+    path = os.path.join(scratch, "out")
+    run(to_parquet(out, path), os.path.join(scratch, "ckpt"))
+    assert_same(spark.read.parquet(path), ticks.SYMBOL_RUNNING_TOTALS_SQL, folder)

@@ -17,6 +17,7 @@ CASES = [
     (ticks.source_sequence, ticks.SOURCE_SEQUENCE_SQL),
     (ticks.symbol_window_totals, ticks.SYMBOL_WINDOW_TOTALS_SQL),
     (ticks.udaf_window, ticks.SYMBOL_WINDOW_TOTALS_SQL),
+    (ticks.keyed_process, ticks.SYMBOL_RUNNING_TOTALS_SQL),
     (ticks.symbol_running_totals, ticks.SYMBOL_RUNNING_TOTALS_SQL),
     (ticks.watermark_event_time, ticks.WATERMARK_EVENT_TIME_SQL),
     (ticks.symbol_quantity_summary, ticks.SYMBOL_QUANTITY_SUMMARY_SQL),
