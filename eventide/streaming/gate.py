@@ -73,7 +73,12 @@ def gate_batch(batch: DataFrame, batch_id: int, base: str, order_col: str, time_
     rows = drop_copies(batch, list(dedupe_on)) if dedupe_on else batch
     if not partition_by:
         rows = rows.withColumn(_ALL, F.lit(0))
-    flagged = scan.prior_max(rows, order_col, time_col, "_in_batch", partition_by=keys)
+    if time_col == order_col:
+        # a cursor: within the batch every earlier row has a smaller value,
+        # so only the carried maximum can make a row late
+        flagged = rows.withColumn("_in_batch", F.lit(None).cast(rows.schema[time_col].dataType))
+    else:
+        flagged = scan.prior_max(rows, order_col, time_col, "_in_batch", partition_by=keys)
     carried = _carried(spark, state_dir, batch_id, keys)
     if carried is not None:
         flagged = flagged.join(F.broadcast(carried.select(*keys, _CARRIED)), on=keys, how="left")

@@ -1,12 +1,13 @@
 """Five-second tumbling quantity sums per symbol over the tick stream.
 
-Stage 1 (the gate) drops ticks whose window has closed: a tick is late when
-its window ends at or before the greatest event time of any earlier tick.
+Stage 1 (two chained gates) drops repeated deliveries (ticks arrive in seq
+order, so a seq at or below the greatest seq seen is a repeat) and then ticks
+whose window has closed: a tick is late when its window ends at or before
+the greatest event time of any earlier tick.
 Stage 2 is Spark's own streaming window aggregation in append mode, so each
 window is written once, when the watermark passes its end, and its state is
-then removed.  Its watermark trails by one window length so that a repeated
-delivery arriving in a later micro-batch is still recognised (by seq) while
-its window is open.
+then removed.  Its watermark trails by one window length, so no tick the
+gate kept can fall behind it.
 
 A bounded replay ends with an end-of-input marker: a row far in the future,
 written after the gate has passed the whole input, that moves the watermark
@@ -24,7 +25,7 @@ from eventide.operators.windows import window_end_ms
 from eventide.session import work_dir
 from eventide.sources.tables import stream_folder, stream_table
 from eventide.streaming.common import run, to_parquet
-from eventide.streaming.gate import ontime_schema, run_gate
+from eventide.streaming.gate import gate_batch, ontime_schema
 
 END_BATCH = 2_000_000_000
 END_OF_TIME_MS = 253_402_300_799_000  # 9999-12-31T23:59:59Z
@@ -45,9 +46,8 @@ def windowed_sums(ontime: DataFrame, size_ms: int) -> DataFrame:
     is_marker = F.col("batch_id") == END_BATCH
     ticks = ontime.where((F.col("symbol").isNotNull() & F.col("quantity").isNotNull())
                          | is_marker)
-    timed = (ticks.withColumn("event_time", F.timestamp_millis("ts_ms"))
-             .withWatermark("event_time", f"{size_ms} milliseconds")
-             .dropDuplicatesWithinWatermark(["seq"]))
+    timed = ticks.withColumn("event_time", F.timestamp_millis("ts_ms")) \
+        .withWatermark("event_time", f"{size_ms} milliseconds")
     size = f"{size_ms} milliseconds"
     return (timed.groupBy("symbol", F.window("event_time", size).alias("w"))
             .agg(F.sum(F.col("quantity").cast("long")).alias("total"))
@@ -61,8 +61,16 @@ def symbol_window_totals_stream(spark: SparkSession, folder: str, out_dir: str |
     """Run both stages over the tick table as a stream and return the windows."""
     base = out_dir or work_dir(spark, "symbol_window_totals_stream")
     source = stream_table(spark, folder, "trade_ticks", max_files_per_trigger)
-    run_gate(source, base, "seq", "ts_ms",
-             late=lambda t, prior: window_end_ms(t, size_ms) <= prior, dedupe_on=["seq"])
+
+    def window_gate(rows: DataFrame, batch_id: int) -> None:
+        gate_batch(rows, batch_id, base, "seq", "ts_ms",
+                   late=lambda t, prior: window_end_ms(t, size_ms) <= prior)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        gate_batch(batch, batch_id, f"{base}/seqs", "seq", "seq",
+                   late=lambda seq, seen: seq <= seen, dedupe_on=["seq"], emit=window_gate)
+
+    run(source.writeStream.foreachBatch(process), f"{base}/checkpoints/gate")
     schema = ontime_schema(source, "ts_ms")
 
     def aggregate() -> None:
