@@ -73,3 +73,31 @@ SELECT id AS outbox_id, order_id AS key,
   json_object('order_id', order_id, 'total', total)::VARCHAR AS value
 FROM (SELECT DISTINCT * FROM outbox_log) e
 """
+
+
+def relay_store_stream(spark: SparkSession, store_base: str, out_dir: str,
+                       topic: str = TOPIC, kafka_options: dict[str, str] | None = None,
+                       processing_time: str | None = None) -> DataFrame:
+    """Publish the outbox events of an order store (``plans.order_store``)
+    as a stream: every order stored by a run becomes one keyed JSON message,
+    published once per micro-batch id; the checkpoint remembers which run
+    files were published.  Returns the published messages."""
+    from eventide.sinks.files import publish_topic, read_batches
+    from eventide.streaming.common import run
+
+    schema = spark.read.parquet(f"{store_base}/runs").schema
+    stored = (spark.readStream.schema(schema).option("basePath", f"{store_base}/runs")
+              .parquet(f"{store_base}/runs/*/outcome=stored"))
+    value = F.to_json(F.struct(F.col("order_id"), F.col("total").cast("decimal(31,2)")
+                               .alias("total")), {"ignoreNullFields": "false"})
+    events = stored.select(F.lit(topic).alias("topic"), F.col("order_id").alias("key"),
+                           value.alias("value"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_topic(batch, f"{out_dir}/published", batch_id, kafka_options)
+
+    query = run(events.writeStream.foreachBatch(publish), f"{out_dir}/checkpoints/relay",
+                available_now=processing_time is None, processing_time=processing_time)
+    if processing_time is not None:
+        query.processAllAvailable()
+    return read_batches(spark, f"{out_dir}/published")

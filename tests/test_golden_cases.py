@@ -424,3 +424,20 @@ def test_classify_with_only_bad_lines(spark, scratch):
     base = os.path.join(scratch, "o")
     assert lines.classify_order_lines(spark, scratch, out_dir=base).count() == 0
     assert lines.quarantined_lines(spark, base).count() == 2
+
+
+def test_store_outbox_relayed_once_as_stream(spark, scratch):
+    import json
+
+    from eventide.streaming import relay as relay_stream
+
+    write(spark, scratch, "order_placed", _orders(), ORDER_SCHEMA)
+    store = os.path.join(scratch, "store")
+    out = os.path.join(scratch, "relay")
+    order_store.place_orders(spark, scratch, store)
+    relay_stream.relay_store_stream(spark, store, out)
+    order_store.place_orders(spark, scratch, store, run_id="1")
+    got = relay_stream.relay_store_stream(spark, store, out).collect()
+    messages = sorted((r.key, json.loads(r.value, parse_float=Decimal)["total"]) for r in got)
+    assert messages == [("o1", Decimal("40.00")), ("o2", Decimal("0.60")),
+                        ("o3", Decimal("0.00"))]
