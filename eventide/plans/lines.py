@@ -51,7 +51,7 @@ def classify_order_lines(spark: SparkSession, folder: str,
     (parsed.select("seq", "result", F.when(~good, F.col("line")).alias("line"),
                    F.col("error").alias("reason"),
                    F.when(good, F.lit("results")).otherwise(F.lit("quarantine")).alias("output"))
-     .write.mode("overwrite").partitionBy("output").parquet(base))
+     .write.mode("errorifexists").partitionBy("output").parquet(base))
     results = _output(spark, base, "results", "seq long, result string")
     if record_sink is not None:
         record_sink(results)

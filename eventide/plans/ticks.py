@@ -65,7 +65,7 @@ def fan_out(spark: SparkSession, folder: str, out_dir: str | None = None) -> Dat
         return out.withColumn("value", F.col("value").cast("string"))
 
     def sink(name: str):
-        return lambda df: df.write.mode("overwrite").parquet(f"{base}/{name}")
+        return lambda df: df.write.mode("errorifexists").parquet(f"{base}/{name}")
 
     fan_out_sinks(src, {"parity": (parity_branch, sink("parity")),
                         "numeric": (numeric_branch, sink("numeric"))})

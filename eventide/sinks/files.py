@@ -24,11 +24,12 @@ def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     """Write ``df`` to ``path`` unless a committed write is already there.
 
     Returns True when it wrote.  Parquet's job commit makes the files visible
-    together, so a failed attempt leaves no ``_SUCCESS`` and is redone.
+    together, so a failed attempt leaves no ``_SUCCESS`` (and no visible
+    files) and is redone; nothing already at ``path`` is deleted.
     """
     if committed(df.sparkSession, path):
         return False
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.windows import window_end_ms
 from eventide.session import work_dir
+from eventide.sinks.files import write_once
 from eventide.sources.tables import stream_folder, stream_table
 from eventide.streaming.common import run, to_parquet
 from eventide.streaming.gate import gate_batch, ontime_schema
@@ -38,7 +39,7 @@ def append_end_marker(spark: SparkSession, ontime_dir: str, schema, time_col: st
     values[time_col] = time_value
     values["batch_id"] = END_BATCH
     row = spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema)
-    row.drop("batch_id").write.mode("overwrite").parquet(f"{ontime_dir}/batch_id={END_BATCH}")
+    write_once(row.drop("batch_id"), f"{ontime_dir}/batch_id={END_BATCH}")
 
 
 def windowed_sums(ontime: DataFrame, size_ms: int) -> DataFrame:
