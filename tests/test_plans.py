@@ -55,3 +55,12 @@ def test_scans_are_pruned(spark, job, table_columns):
 def test_filters_reach_the_scan(spark):
     plan = plan_of(order_store.check_foreign_key(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
+
+
+def test_cursor_reaches_the_scan(spark):
+    from eventide.sources.incremental import parquet_after
+
+    df = parquet_after(spark, f"{data_dir('sf0.01')}/stock_trade.parquet", "id", 3000, 100)
+    plan = plan_of(df)
+    assert "GreaterThan(id,2900)" in plan.replace(" ", "")
+    assert df.agg({"id": "min"}).first()[0] > 2900
