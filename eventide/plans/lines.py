@@ -100,3 +100,9 @@ FLAT_MAP_SUFFIX_SQL = """
 WITH l AS (SELECT DISTINCT seq, line FROM order_lines WHERE line IS NOT NULL)
 SELECT seq, 0 AS pos, line AS value FROM l UNION ALL SELECT seq, 1, line || '!' FROM l
 """
+
+UDTF_FLAT_MAP_SQL = """
+SELECT seq, (generate_subscripts(string_split(line, ','), 1) - 1)::INTEGER AS pos,
+  unnest(string_split(line, ',')) AS field
+FROM (SELECT DISTINCT seq, line FROM order_lines WHERE line IS NOT NULL) l
+"""

@@ -256,3 +256,8 @@ def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
     t = ticks(spark, folder, ["symbol", "quantity"])
     return keyed.keyed_process_batch(t, "symbol", "seq", keyed.running_total,
                                      "seq long, symbol string, total long")
+
+UDF_MAP_SQL = """
+SELECT seq, symbol, upper(trim(symbol)) AS clean_symbol
+FROM (SELECT DISTINCT seq, symbol FROM trade_ticks) t
+"""

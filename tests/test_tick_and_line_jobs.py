@@ -24,6 +24,8 @@ CASES = [
     (ticks.udf_filter, ticks.UDF_FILTER_SQL),
     (lines.classify_order_lines, lines.CLASSIFY_ORDER_LINES_SQL),
     (lines.flat_map_suffix, lines.FLAT_MAP_SUFFIX_SQL),
+    (lines.udtf_flat_map, lines.UDTF_FLAT_MAP_SQL),
+    (ticks.udf_map, ticks.UDF_MAP_SQL),
     (running_totals.symbol_running_totals, ticks.SYMBOL_RUNNING_TOTALS_SQL),
     (window_totals.symbol_window_totals_stream, ticks.SYMBOL_WINDOW_TOTALS_STREAM_SQL),
 ]
