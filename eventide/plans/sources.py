@@ -77,3 +77,9 @@ SELECT * FROM login_events
 SINK_COLLECT_SQL = """
 SELECT status, count(*) AS attempts FROM (SELECT DISTINCT * FROM login_events) e GROUP BY status
 """
+
+SINK_PRINT_SQL = """
+SELECT 'login> ' || json_object('seq', seq, 'user_id', user_id, 'ip', ip, 'status', status,
+  'ts_ms', ts_ms)::VARCHAR AS line
+FROM login_events
+"""

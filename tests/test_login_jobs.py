@@ -18,6 +18,7 @@ CASES = [
     (sources.source_values, sources.SOURCE_VALUES_SQL),
     (sources.sql_select, sources.SQL_SELECT_SQL),
     (sources.sink_collect, sources.SINK_COLLECT_SQL),
+    (sources.sink_print, sources.SINK_PRINT_SQL),
 ]
 
 
