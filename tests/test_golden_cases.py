@@ -441,3 +441,12 @@ def test_store_outbox_relayed_once_as_stream(spark, scratch):
     messages = sorted((r.key, json.loads(r.value, parse_float=Decimal)["total"]) for r in got)
     assert messages == [("o1", Decimal("40.00")), ("o2", Decimal("0.60")),
                         ("o3", Decimal("0.00"))]
+
+
+def test_set_parallelism_keeps_rows(spark, scratch):
+    write(spark, scratch, "trade_ticks", _ticks_of(list(range(500))), TICK_SCHEMA)
+    out = ticks.set_parallelism(spark, scratch, n=3)
+    assert out.rdd.getNumPartitions() == 3
+    rows = out.collect()
+    assert sorted(r.seq for r in rows) == list(range(500))
+    assert {r.partition_id for r in rows} <= {0, 1, 2}
