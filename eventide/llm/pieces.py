@@ -16,14 +16,16 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Characters encoded at a time, so that memory doesn't follow a text's length.
-SLICE = 1_000_000
+SLICE = 500_000
+#: Rows of a batch that are converted at a time.
+ROWS = 200
 #: Words kept between batches, about 200 bytes each; a fuller cache starts anew.
-CACHE_WORDS = 700_000
+CACHE_WORDS = 300_000
 #: Words with more symbols are merged pair by pair where a round can do only one.
 LONG_WORD = 200
 
@@ -285,34 +287,49 @@ class Pieces:
         return text[1:] if text.startswith(" ") else text
 
 
+def _in_parts(column: pa.Array, convert) -> pa.Array:
+    """``convert`` a few hundred rows at a time, so that few are Python objects at once."""
+    parts = [convert(column.slice(top, ROWS)) for top in range(0, max(len(column), 1), ROWS)]
+    return pa.concat_arrays(parts)
+
+
 def codec(spark: SparkSession, model_path: str):
-    """(encode, decode): functions from a text column to its piece ids, an
-    array of int, and back.
+    """(encode, decode, round_trip): functions on columns.
 
-    The driver reads the model file and sends its tables, of fixed size, to
-    the executors.  A null or empty text has no ids, and null or no ids give
-    an empty text.  No begin or end ids are added.
+    ``encode`` turns texts into their piece ids, an array of int, ``decode``
+    turns ids into texts, and ``round_trip`` gives both for a text, as the
+    fields ``ids`` and ``decoded``.  The driver reads the model file and sends
+    its tables, of fixed size, to the executors.  A null or empty text has no
+    ids, and null or no ids give an empty text.  No begin or end ids are added.
     """
     shared = spark.sparkContext.broadcast(Pieces(model_path))
 
+    def to_ids(texts: pa.Array) -> pa.Array:
+        ids, counts = shared.value.encode_all(texts.to_pylist())
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()),
+                                        pa.array(ids, pa.int32()))
+
+    def to_texts(lists: pa.Array) -> pa.Array:
+        return pa.array([shared.value.decode(ids.values.to_numpy(zero_copy_only=False))
+                         if ids.is_valid else "" for ids in lists], pa.string())
+
+    def to_both(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        return pa.StructArray.from_arrays([ids, to_texts(ids)], names=["ids", "decoded"])
+
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ids, counts = shared.value.encode_all(texts.to_pylist())
-            yield pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()),
-                                           pa.array(ids, pa.int32()))
+            yield _in_parts(texts, to_ids)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([shared.value.decode(np.zeros(0, np.int32) if not ids.is_valid
-                                                else ids.values.to_numpy(zero_copy_only=False))
-                            for ids in lists], pa.string())
-
-    def encoded(text: Column) -> Column:
-        return encode(text)
+            yield _in_parts(lists, to_texts)
 
-    def decoded(ids: Column) -> Column:
-        return decode(ids)
+    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield _in_parts(texts, to_both)
 
-    return encoded, decoded
+    return encode, decode, round_trip

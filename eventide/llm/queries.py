@@ -105,9 +105,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """(doc_id, ids, decoded): each text as piece ids, and the text they give back."""
-    encode, decode = pieces.codec(docs.sparkSession, model_path)
-    return docs.select("doc_id", encode(F.col("text")).alias("ids")) \
-        .withColumn("decoded", decode(F.col("ids")))
+    _, _, round_trip = pieces.codec(docs.sparkSession, model_path)
+    return docs.select("doc_id", round_trip(F.col("text")).alias("pieces")) \
+        .select("doc_id", "pieces.*")
 
 
 def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

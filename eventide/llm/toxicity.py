@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,11 +132,11 @@ def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text: str =
     model's base rate; equal texts get equal scores."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, bias = shared.value
         for texts in batches:
-            yield pd.Series([_sigmoid(float(weights[ngrams(t)].sum(dtype=np.float64)) + bias)
-                             for t in texts], dtype=float)
+            yield pa.array([_sigmoid(float(weights[ngrams(t.as_py())].sum(dtype=np.float64)) + bias)
+                            for t in texts], pa.float64())
 
     return docs.withColumn(name, toxicity(F.col(text)))

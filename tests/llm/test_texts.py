@@ -182,9 +182,11 @@ def test_a_full_cache_starts_anew(model, monkeypatch):
 
 
 def test_piece_columns(spark):
-    encode, decode = pieces.codec(spark, model_path())
+    encode, decode, round_trip = pieces.codec(spark, model_path())
     texts = [None, "", "two words", "two words", "é\n" * 50]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string") \
-        .withColumn("ids", encode(F.col("text"))).withColumn("back", decode(F.col("ids"))).collect()
+        .withColumn("ids", encode(F.col("text"))).withColumn("back", decode(F.col("ids"))) \
+        .withColumn("both", round_trip(F.col("text"))).collect()
+    assert all(tuple(r.both) == (r.ids, r.back) for r in rows)
     assert [r.back for r in sorted(rows)] == [t or "" for t in texts]
     assert rows[0].ids == []
