@@ -68,7 +68,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 3, id_column: str = "d
     parts = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(drop))
     count = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"(?m)[^\n]*[^\s][^\n]*"))
-    return docs.join(broadcast_if_small(drops, 50_000),
+    # about a fifth of the documents have an entry: too many to send to every executor
+    return docs.join(drops,
                      docs[id_column].eqNullSafe(F.col(own_id))
                      & (F.xxhash64(docs[text]) == F.col(digest)), "left") \
         .withColumns({
