@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only.
-STRICT_INT_PATTERN = r"^[+-]?[0-9]+$"
+STRICT_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def strict_int(text: Column) -> Column:

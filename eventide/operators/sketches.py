@@ -19,8 +19,11 @@ QUANTILE_ACCURACY = 10000
 
 
 def distinct_estimate(value: Column, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated distinct non-null values; 0 when there are none."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)), F.lit(0)) \
+    """Estimated distinct non-null values; 0 when there are none.
+
+    Sketches leave out empty text, so every value gets a character in front."""
+    marked = F.concat(F.lit("="), value.cast("string"))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k)), F.lit(0)) \
         .cast("long")
 
 

@@ -7,14 +7,16 @@ An order can be stored only when every item has a quantity and a price.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.dedupe import drop_copies
 from eventide.functions.time import utc_hour_start
 from eventide.operators import checks, orders
-from eventide.session import path_exists, work_dir
-from eventide.sinks.files import write_once
+from eventide.session import work_dir
+from eventide.sinks.files import has_batches, write_once
 from eventide.sources.tables import read_table
 
 
@@ -124,7 +126,7 @@ def stage_orders(placed_orders: DataFrame) -> DataFrame:
 
 
 def place_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
-                 run_id: str = "0") -> DataFrame:
+                 run_id: str | None = None) -> DataFrame:
     """Store each placed order with its total, items and one outbox event,
     all or nothing per order.
 
@@ -136,6 +138,7 @@ def place_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
     whole or not at all.  The orders, order_items and outbox tables are
     projections of the stored rows, so they never disagree.  Order ids that
     an earlier run handled are skipped, so replaying stores nothing twice.
+    Each call is a run of its own unless ``run_id`` names one to repeat.
     Returns the orders table (order_id, total, item_count).  To save into a
     relational database instead, pass the storable rows of ``stage_orders``
     to ``eventide.sinks.database.save_orders``.
@@ -143,22 +146,32 @@ def place_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
     base = out_dir or work_dir(spark, "place_orders")
     runs = f"{base}/runs"
     staged = stage_orders(placed(spark, folder))
-    if path_exists(spark, runs):
-        staged = staged.join(spark.read.parquet(runs).select("order_id"),
+    if has_batches(spark, runs):
+        staged = staged.join(_runs(spark, base).select("order_id"),
                              on="order_id", how="left_anti")
     outcome = F.when(F.col("reason").isNull(), F.lit("stored")).otherwise(F.lit("failed"))
-    write_once(staged.withColumn("outcome", outcome), f"{runs}/run={run_id}",
+    write_once(staged.withColumn("outcome", outcome), f"{runs}/run={run_id or uuid.uuid4().hex}",
                partition_by=("outcome",))
     return stored_orders(spark, base)
 
 
+#: What a run writes, so that runs without rows can be read too.
+RUN_SCHEMA = ("order_id string, items array<struct<product: string, quantity: int, "
+              "price: decimal(18,2)>>, placed_at timestamp, total decimal(31,2), reason string, "
+              "run string, outcome string")
+
+
+def _runs(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.schema(RUN_SCHEMA).parquet(f"{base}/runs")
+
+
 def _stored(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(f"{base}/runs").where(F.col("outcome") == "stored")
+    return _runs(spark, base).where(F.col("outcome") == "stored")
 
 
 def failed_orders(spark: SparkSession, base: str) -> DataFrame:
     """Orders a run could not store, with the reason."""
-    return (spark.read.parquet(f"{base}/runs").where(F.col("outcome") == "failed")
+    return (_runs(spark, base).where(F.col("outcome") == "failed")
             .select("order_id", "placed_at", "reason"))
 
 

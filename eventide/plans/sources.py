@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from eventide.operators.dedupe import drop_copies
 from eventide.operators import scan
-from eventide.sinks.files import format_for_print
+from eventide.sinks.files import foreach_partition, format_for_print, print_lines
 from eventide.sources import literal
 from eventide.sources.tables import read_table
 
@@ -45,11 +45,14 @@ def generated_names(spark: SparkSession, folder: str, first: int = 1, last: int
 
 
 def sink_print(spark: SparkSession, folder: str, label: str | None = "login") -> DataFrame:
-    """The lines a print sink writes for the login events: ``label> {json}``.
-
-    ``eventide.sinks.files.print_records`` prints them; ``print_stream``
-    does the same for a stream."""
-    return format_for_print(read_table(spark, folder, "login_events"), label)
+    """Print every login event as ``label> {json}`` and return the lines.
+
+    Each executor prints its own rows on its standard output;
+    ``eventide.sinks.files.print_records`` prints them on the driver's, and
+    ``print_stream`` does the same for a stream."""
+    lines = format_for_print(read_table(spark, folder, "login_events"), label)
+    foreach_partition(lines, print_lines)
+    return lines
 
 
 def sink_collect(spark: SparkSession, folder: str) -> DataFrame:

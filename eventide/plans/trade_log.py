@@ -9,6 +9,7 @@ with absolute value below 100000000.  Rows sharing an ``id`` are copies.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from eventide.operators.dedupe import drop_copies
 from eventide.functions.time import wall_clock_day
 from eventide.operators import checks
-from eventide.session import path_exists, work_dir
-from eventide.sinks.files import write_once
+from eventide.session import work_dir
+from eventide.sinks.files import has_batches, write_once
 from eventide.sources.tables import read_table
 
 TABLE = "stock_trade"
@@ -109,14 +110,15 @@ def trade_rejections_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_trades(spark: SparkSession, folder: str, out_dir: str | None = None,
-                  run_id: str = "0") -> DataFrame:
+                  run_id: str | None = None) -> DataFrame:
     """Validate submissions, append accepted trades to the trade table and
     rejected ones to a quarantine, each id once even when replayed.
 
     A run is one job: it reads the submissions once and writes
     ``runs/run=<id>/outcome=accepted`` and ``outcome=rejected`` together, so
     the run's accepted and rejected rows commit as a whole.  Ids that an
-    earlier run already handled are skipped, so a replay appends nothing.
+    earlier run already handled are skipped, so a replay appends nothing.  Each
+    call is a run of its own unless ``run_id`` names one to repeat.
     Returns every distinct submission with accepted and reason.
     """
     base = out_dir or work_dir(spark, "record_trades")
@@ -125,23 +127,32 @@ def record_trades(spark: SparkSession, folder: str, out_dir: str | None = None,
                 "accepted", "reason")
     runs = f"{base}/runs"
     fresh = checked
-    if path_exists(spark, runs):
-        fresh = fresh.join(spark.read.parquet(runs).select("id"), on="id", how="left_anti")
+    if has_batches(spark, runs):
+        fresh = fresh.join(_runs(spark, base).select("id"), on="id", how="left_anti")
     outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
-    write_once(fresh.withColumn("outcome", outcome), f"{runs}/run={run_id}",
+    write_once(fresh.withColumn("outcome", outcome), f"{runs}/run={run_id or uuid.uuid4().hex}",
                partition_by=("outcome",))
     return checked
 
 
+#: What a run writes, so that runs without rows can be read too.
+RUN_SCHEMA = ("id long, stock_symbol string, trade_timestamp timestamp_ntz, trade_type string, "
+              "amount decimal(12,2), accepted boolean, reason string, run string, outcome string")
+
+
+def _runs(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.schema(RUN_SCHEMA).parquet(f"{base}/runs")
+
+
 def stored_trades(spark: SparkSession, base: str) -> DataFrame:
     """The trade table that ``record_trades`` runs appended to."""
-    return (spark.read.parquet(f"{base}/runs").where(F.col("outcome") == "accepted")
+    return (_runs(spark, base).where(F.col("outcome") == "accepted")
             .select("id", "stock_symbol", "trade_timestamp", "trade_type", "amount"))
 
 
 def rejected_trades(spark: SparkSession, base: str) -> DataFrame:
     """The submissions that ``record_trades`` runs set aside, with their reason."""
-    return (spark.read.parquet(f"{base}/runs").where(F.col("outcome") == "rejected")
+    return (_runs(spark, base).where(F.col("outcome") == "rejected")
             .select("id", "stock_symbol", "trade_timestamp", "trade_type", "amount", "reason"))
 
 

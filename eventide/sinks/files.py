@@ -1,13 +1,16 @@
 """Replay-safe writes of batches to a folder of Parquet files.
 
 A micro-batch or job run that is retried must not add its rows twice.  Each
-batch goes to its own sub-folder ``<base>/batch_id=<n>``; a sub-folder whose
-``_SUCCESS`` marker exists was committed before and is left alone.  Readers
-see the committed batches as one table partitioned by ``batch_id``.
+attempt writes to a new folder that readers don't see, and commits by moving it
+to the batch's own sub-folder ``<base>/batch_id=<n>``.  A sub-folder that exists
+was committed before and is left alone.  Readers see the committed batches as
+one table partitioned by ``batch_id``.  The move must be atomic, as it is on
+HDFS and local disks; on object stores use a committer or table format that is.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark import StorageLevel
@@ -17,23 +20,44 @@ from eventide.session import path_exists
 
 
 def committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
+    return path_exists(spark, path)
+
+
+def has_batches(spark: SparkSession, base: str) -> bool:
+    """True when ``base`` holds a committed batch or run."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/*=*")
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(store.globStatus(pattern))
+
+
+def move_into_place(spark: SparkSession, attempt: str, path: str) -> bool:
+    """Commit an attempt's folder as ``path``; False when another attempt was first."""
+    jvm = spark.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, path))
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(target):
+        return False
+    if not store.rename(source, target):
+        raise RuntimeError(f"{attempt} could not be moved to {path}")
+    return True
 
 
 def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` to ``path`` unless a committed write is already there.
 
-    Returns True when it wrote.  Parquet's job commit makes the files visible
-    together, so a failed attempt leaves no ``_SUCCESS`` (and no visible
-    files) and is redone; nothing already at ``path`` is deleted.
+    Returns True when it wrote.  An attempt that stops at any point leaves
+    only a folder that readers skip, and is redone; nothing is deleted.
     """
-    if committed(df.sparkSession, path):
+    spark = df.sparkSession
+    if committed(spark, path):
         return False
-    writer = df.write.mode("append")
+    parent, _, name = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return True
+    writer.parquet(attempt)
+    return move_into_place(spark, attempt, path)
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> bool:
@@ -83,6 +107,12 @@ def print_records(df: DataFrame, label: str | None = None, out=print) -> int:
     return count
 
 
+def print_lines(rows: Iterator[Row]) -> None:
+    """Print a partition's lines where they are."""
+    for row in rows:
+        print(row.line)
+
+
 def print_stream(df: DataFrame, label: str | None = None, checkpoint: str | None = None):
     """Start a streaming query that prints each micro-batch to the console."""
     writer = format_for_print(df, label).writeStream.format("console") \

@@ -13,13 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import path_exists
-from eventide.sinks.files import write_once
+from eventide.sinks.files import has_batches, write_once
 
 
 def last_run(spark: SparkSession, cursor_dir: str) -> tuple[int, int | None]:
     """(run number, cursor) of the last committed run; (-1, None) when none."""
-    if not path_exists(spark, cursor_dir):
+    if not has_batches(spark, cursor_dir):
         return -1, None
     row = (spark.read.parquet(cursor_dir).orderBy(F.col("run").desc())
            .select("run", "cursor").first())
@@ -31,9 +30,9 @@ def commit(spark: SparkSession, cursor_dir: str, run: int, cursor: int | None) -
     write_once(row.select("cursor"), f"{cursor_dir}/run={run}")
 
 
-def after(rows: DataFrame, id_col: str, cursor: int | None, overlap: int) -> DataFrame:
+def after(rows: DataFrame, id_col: str, cursor: int | None, overlap: int | None) -> DataFrame:
     """Rows with ``id_col`` above ``cursor - overlap`` (all rows without a
-    cursor); the predicate reaches the scan or the database."""
-    if cursor is None:
+    cursor or an overlap); the predicate reaches the scan or the database."""
+    if cursor is None or overlap is None:
         return rows
     return rows.where(F.col(id_col) > F.lit(cursor - overlap))

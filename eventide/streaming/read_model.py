@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.dedupe import drop_copies
 from eventide.operators import checks
-from eventide.session import path_exists, work_dir
-from eventide.sinks.files import write_once
+from eventide.session import work_dir
+from eventide.sinks.files import has_batches, write_once
 from eventide.sources.tables import read_table
 from eventide.streaming import cursor as cur
 
@@ -32,8 +32,9 @@ OVERLAP = 10_000
 
 
 def refresh_once(spark: SparkSession, trades: DataFrame, base: str,
-                 overlap: int = OVERLAP) -> int:
-    """Apply the trades after the cursor; returns the committed run number."""
+                 overlap: int | None = OVERLAP) -> int:
+    """Apply the trades after the cursor; returns the committed run number.
+    Without an ``overlap`` all given trades are applied, whatever their ids."""
     cursor_dir, ledger_dir = f"{base}/cursor", f"{base}/ledger"
     counts_dir, rejected_dir = f"{base}/counts", f"{base}/rejected"
     run, cursor = cur.last_run(spark, cursor_dir)
@@ -41,13 +42,13 @@ def refresh_once(spark: SparkSession, trades: DataFrame, base: str,
     batch = checks.validate_trades(drop_copies(cur.after(trades, "id", cursor, overlap),
                                                        ["id"]))
     fresh = batch.where("accepted")
-    if path_exists(spark, ledger_dir):
+    if has_batches(spark, ledger_dir):
         applied = spark.read.parquet(ledger_dir).where(F.col("run") <= previous)
         applied = cur.after(applied, "id", cursor, overlap).select("id")
         fresh = fresh.join(applied, on="id", how="left_anti")
     write_once(fresh.select("id", "stock_symbol", "trade_timestamp"), f"{ledger_dir}/run={run}")
     rejected = batch.where("NOT accepted").drop("accepted")
-    if path_exists(spark, rejected_dir):
+    if has_batches(spark, rejected_dir):
         set_aside = spark.read.parquet(rejected_dir).where(F.col("run") <= previous)
         rejected = rejected.join(cur.after(set_aside, "id", cursor, overlap).select("id"),
                                  on="id", how="left_anti")
@@ -87,23 +88,25 @@ def read_model(spark: SparkSession, base: str, snapshot: DataFrame,
 
 
 def trade_read_model(spark: SparkSession, folder: str, out_dir: str | None = None,
-                     overlap: int = OVERLAP) -> DataFrame:
-    """Refresh the read model from the trade log once and return it."""
+                     overlap: int = OVERLAP, as_of: dt.datetime | None = None) -> DataFrame:
+    """Refresh the read model from the trade log once and return it, stamped
+    with ``as_of`` or else the greatest valid trade time."""
     base = out_dir or work_dir(spark, "trade_read_model")
     refresh_once(spark, read_table(spark, folder, "stock_trade"), base, overlap)
-    return read_model(spark, base, read_table(spark, folder, "stock_count"))
+    return read_model(spark, base, read_table(spark, folder, "stock_count"), as_of)
 
 
-def refresh_stream(spark: SparkSession, folder: str, base: str, overlap: int = OVERLAP,
+def refresh_stream(spark: SparkSession, folder: str, base: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the read model current from the trade log as a stream: every
     micro-batch is applied like one refresh run (a replayed batch finds its
-    ids in the ledger and changes nothing).  Returns the read model."""
+    ids in the ledger and changes nothing).  Files may come in any order of
+    ids: the cursor doesn't limit a micro-batch.  Returns the read model."""
     from eventide.sources.tables import stream_table
     from eventide.streaming.common import run
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh_once(spark, batch, base, overlap)
+        refresh_once(spark, batch, base, overlap=None)
 
     trades = stream_table(spark, folder, "stock_trade", max_files_per_trigger)
     run(trades.writeStream.foreachBatch(apply), f"{base}/checkpoints/refresh")

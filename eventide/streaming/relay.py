@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.dedupe import drop_copies
-from eventide.session import path_exists, work_dir
-from eventide.sinks.files import write_once
+from eventide.session import work_dir
+from eventide.sinks.files import has_batches, write_once
 from eventide.sources.tables import read_table
 from eventide.streaming import cursor as cur
 
@@ -37,7 +37,7 @@ def relay_once(spark: SparkSession, events: DataFrame, base: str,
     run, cursor = cur.last_run(spark, cursor_dir)
     run += 1
     fresh = drop_copies(cur.after(events, "id", cursor, overlap), ["id"])
-    if path_exists(spark, published_dir):
+    if has_batches(spark, published_dir):
         seen = spark.read.parquet(published_dir).where(F.col("run") < run)
         seen = cur.after(seen, "outbox_id", cursor, overlap).select(F.col("outbox_id").alias("id"))
         fresh = fresh.join(seen, on="id", how="left_anti")
