@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import broadcast_if_small, stored
+from eventide.llm.tables import bind, broadcast_if_small, stored
 
 #: Texts that a pattern part may stand for before it is taken as unknown.
 MAX_TEXTS = 64
@@ -100,9 +100,9 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
 
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """(trigram, id, digest): which of ``trigrams`` each text holds, in any case."""
-    lower = F.lower("text")
-    return docs.select("id", "digest", F.explode(F.filter(
-        F.array(*map(F.lit, trigrams)), lambda t: F.contains(lower, t))).alias("trigram"))
+    held = bind(F.lower("text"), lambda lower: F.filter(
+        F.array(*map(F.lit, trigrams)), lambda t: F.contains(lower, t)))
+    return docs.select("id", "digest", F.explode(held).alias("trigram"))
 
 
 def candidates(index: DataFrame, rules: dict[str, list[list[frozenset[str]]]]) -> DataFrame:
