@@ -23,11 +23,17 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def has_batches(spark: SparkSession, base: str) -> bool:
-    """True when ``base`` holds a committed batch or run."""
+def batch_numbers(spark: SparkSession, base: str) -> list[int]:
+    """The numbers of all committed batches or runs of ``base``, in order."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/*=*")
     store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(store.globStatus(pattern))
+    return sorted(int(found.getPath().getName().split("=")[1])
+                  for found in store.globStatus(pattern) or [])
+
+
+def has_batches(spark: SparkSession, base: str) -> bool:
+    """True when ``base`` holds a committed batch or run."""
+    return bool(batch_numbers(spark, base))
 
 
 def move_into_place(spark: SparkSession, attempt: str, path: str) -> bool:

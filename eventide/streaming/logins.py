@@ -1,137 +1,53 @@
 """Suspicious-login detection over the login stream.
 
-Stage 1 (the gate) drops attempts whose time is below the greatest time of
-any earlier attempt; equal times are kept.  Surviving attempts therefore
-arrive in (ts_ms, seq) order, so each user's pattern state only needs the
-user's last two attempts.
-
-Stage 2 is a pandas state function (``applyInPandasWithState``) over hash
-buckets of users.  For each user in the micro-batch it prepends the user's
-two carried attempts, reports every FAIL, FAIL, SUCCESS run whose last
-attempt is less than ten minutes after its first, and carries the new last
-two.  A user's entry is dropped once the watermark passes its last attempt
-plus the limit: no later attempt can then complete a match with it (and
-dropping a prefix of a user's attempts never creates a false adjacency).
+Attempts whose time is below the greatest time of any earlier attempt are
+dropped; equal times are kept.  Each step matches its own attempts together
+with the last two of every user who tried within the time limit, so a match
+may span steps.  The matcher splits busy users by time.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.plans.logins import FAIL, LIMIT_MS, SUCCESS
+from eventide.plans.logins import LIMIT_MS, describe_matches, fail_fail_success, within
 from eventide.session import work_dir
-from eventide.sources.tables import stream_folder, stream_table
-from eventide.streaming.common import run, to_parquet
-from eventide.streaming.gate import ontime_schema, run_gate
-
-OUTPUT_SCHEMA = ("user_id string, first_seq long, second_seq long, success_seq long, "
-                 "suspicious boolean, message string")
-STATE_SCHEMA = "tails string"
-_COLS = ["user_id", "seq", "ts_ms", "ip", "status"]
-
-
-def _load(state: GroupState) -> dict[str, list[list]]:
-    """user -> its last (up to two) attempts [seq, ts_ms, ip, status], oldest first."""
-    return json.loads(state.get[0]) if state.exists else {}
-
-
-def find_matches(frame: pd.DataFrame, limit_ms: int) -> pd.DataFrame:
-    """Matches among attempts sorted by (user_id, ts_ms, seq); rows flagged
-    ``_prior`` are carried context and never end a match."""
-    user = frame["user_id"].to_numpy(object)
-    seq = frame["seq"].to_numpy(np.int64)
-    ts = frame["ts_ms"].to_numpy(np.int64)
-    ip = frame["ip"].to_numpy(object)
-    status = frame["status"].to_numpy(object)
-    prior = frame["_prior"].to_numpy(bool)
-    if len(frame) < 3:
-        return pd.DataFrame(columns=["user_id", "first_seq", "second_seq", "success_seq",
-                                     "suspicious", "message"])
-    same = (user[2:] == user[1:-1]) & (user[1:-1] == user[:-2])
-    hit = (same & ~prior[2:] & (status[2:] == SUCCESS) & (status[1:-1] == FAIL)
-           & (status[:-2] == FAIL) & (ts[2:] - ts[:-2] < limit_ms))
-    idx = np.nonzero(hit)[0] + 2
-    ip2, ip3 = ip[idx - 1], ip[idx]
-    changed = np.array([a is None or b is None or a != b for a, b in zip(ip2, ip3)], dtype=bool)
-    message = [f"Suspicious login detected for {u} from new IP {'null' if b is None else b}"
-               if c else "Regular login sequence." for u, b, c in zip(user[idx], ip3, changed)]
-    return pd.DataFrame({"user_id": user[idx], "first_seq": seq[idx - 2],
-                         "second_seq": seq[idx - 1], "success_seq": seq[idx],
-                         "suspicious": changed, "message": message})
-
-
-def detect(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState,
-           limit_ms: int = LIMIT_MS) -> Iterator[pd.DataFrame]:
-    """State function for one bucket of users; see the module notes."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    tails = _load(state)
-    frames = [c[_COLS] for c in chunks]
-    new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    new = new.drop_duplicates("seq")
-    carried = [[u, *row] for u in new["user_id"].unique() for row in tails.get(u, [])]
-    if carried:
-        prior = pd.DataFrame(carried, columns=_COLS)
-        last = prior.groupby("user_id")["seq"].max()
-        seen = new["user_id"].map(last)
-        new = new[seen.isna() | (new["seq"] > seen)]
-        frame = pd.concat([prior.assign(_prior=True), new.assign(_prior=False)],
-                          ignore_index=True)
-    else:
-        frame = new.assign(_prior=False)
-    frame = frame.sort_values(["user_id", "ts_ms", "seq"], kind="stable", ignore_index=True)
-    found = find_matches(frame, limit_ms)
-    for user, rows in frame.groupby("user_id", sort=False).tail(2).groupby("user_id", sort=False):
-        tails[user] = [[int(r.seq), int(r.ts_ms), r.ip, r.status]
-                       for r in rows.itertuples(index=False)]
-    watermark = state.getCurrentWatermarkMs()
-    tails = {u: t for u, t in tails.items() if t[-1][1] + limit_ms > watermark}
-    if tails:
-        state.update((json.dumps(tails),))
-        state.setTimeoutTimestamp(max(t[-1][1] for t in tails.values()) + limit_ms)
-    elif state.exists:
-        state.remove()
-    if len(found):
-        yield found
-
+from eventide.sinks.files import read_batches, write_batch
+from eventide.sources.tables import stream_table
+from eventide.streaming.ordered import PRIOR, handle_in_order, latest_time
 
-def matches(ontime: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Streaming matches over gated attempts.
 
-    Users are hashed into ``buckets`` state groups (default: four per
-    shuffle partition), so each task makes a few vectorised calls per
-    micro-batch instead of one per user, and each bucket's state stays small:
-    it holds the last two attempts of each of its users and drops users whose
-    last attempt is more than the limit behind the watermark.
-    """
-    spark = ontime.sparkSession
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    timed = (ontime.where(F.col("user_id").isNotNull()).select(*_COLS)
-             .withColumn("event_time", F.timestamp_millis("ts_ms"))
-             .withWatermark("event_time", "1 millisecond")
-             .withColumn("_bucket", F.pmod(F.xxhash64("user_id"), F.lit(n))))
-    return timed.groupBy("_bucket").applyInPandasWithState(
-        detect, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+def last_attempts(attempts: DataFrame, now_ms: int | None, limit_ms: int = LIMIT_MS) -> DataFrame:
+    """Each user's last two attempts that a match ending after ``now_ms`` may hold."""
+    newest = Window.partitionBy("user_id").orderBy(F.desc("ts_ms"), F.desc("seq"))
+    return attempts.where(F.col("ts_ms") + limit_ms > F.lit(now_ms)) \
+        .withColumn("_rank", F.row_number().over(newest)).where("_rank <= 2").drop("_rank")
 
 
 def suspicious_logins_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the gate and the detector over the login table as a stream."""
+    """Handle the attempts that are new since the last run with ``out_dir``
+    and return all matches so far."""
     base = out_dir or work_dir(spark, "suspicious_logins_stream")
-    source = stream_table(spark, folder, "login_events", max_files_per_trigger)
-    run_gate(source, base, "seq", "ts_ms", late=lambda t, prior: t < prior, dedupe_on=["seq"])
-    ontime = stream_folder(spark, f"{base}/ontime", ontime_schema(source, "ts_ms"),
-                           max_files_per_trigger)
-    run(to_parquet(matches(ontime), f"{base}/matches"), f"{base}/checkpoints/matches")
-    return spark.read.parquet(f"{base}/matches")
+    source = stream_table(spark, folder, "login_events", max_files_per_trigger) \
+        .select("seq", "user_id", "ts_ms", "ip", "status")
+
+    def match(attempts: DataFrame, step: int, previous: int | None) -> None:
+        on_time = attempts.where(F.col("user_id").isNotNull()
+                                 & ~F.coalesce(F.col("ts_ms") < F.col(PRIOR), F.lit(False))) \
+            .drop(PRIOR)
+        if previous is not None:
+            on_time = on_time.unionByName(
+                spark.read.parquet(f"{base}/last_attempts/batch_id={previous}"))
+        found = describe_matches(within(fail_fail_success(on_time)))
+        write_batch(found.select("user_id", "first_seq", "second_seq", "success_seq",
+                                 "suspicious", "message"), f"{base}/matches", step)
+        write_batch(last_attempts(on_time, latest_time(spark, base, step)),
+                    f"{base}/last_attempts", step)
+
+    handle_in_order(source, base, "seq", match, time="ts_ms")
+    return read_batches(spark, f"{base}/matches")
 
 
 # DuckDB statement stating what the stream returns (a check, not run by the

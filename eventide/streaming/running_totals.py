@@ -1,59 +1,42 @@
 """Per-symbol running totals over the tick stream, one output per tick.
 
-A streaming ``groupBy().sum()`` emits once per key per micro-batch, not once
-per row, so the total is kept in per-symbol state by a pandas state function
-(``applyInPandasWithState``): the state is (total so far, last seq), the rows
-of a micro-batch are sorted by seq and cumulated on top of it.  Ticks arrive
-in seq order, so a repeated delivery has a seq at or below the last one seen
-and is skipped.  No tick is ever dropped for lateness.
+Each step adds up its own ticks with a scan that splits busy symbols, on top
+of every symbol's total after the step before.  No tick is dropped for
+lateness.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventide.operators import scan
 from eventide.session import work_dir
+from eventide.sinks.files import read_batches, write_batch
 from eventide.sources.tables import stream_table
-from eventide.streaming.common import run, to_parquet
-
-OUTPUT_SCHEMA = "seq long, symbol string, total long"
-STATE_SCHEMA = "total long, last_seq long"
-
-
-def cumulate(key: tuple, chunks: Iterator[pd.DataFrame],
-             state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function: running total of one symbol across micro-batches."""
-    (symbol,) = key
-    total, last_seq = state.get if state.exists else (0, -(1 << 62))
-    frame = pd.concat(list(chunks), ignore_index=True)
-    frame = frame[frame["seq"] > last_seq].drop_duplicates("seq").sort_values("seq")
-    if frame.empty:
-        return
-    qty = frame["quantity"].fillna(0).astype(np.int64).to_numpy()
-    totals = np.cumsum(qty) + np.int64(total)
-    state.update((int(totals[-1]), int(frame["seq"].iloc[-1])))
-    yield pd.DataFrame({"seq": frame["seq"].to_numpy(np.int64), "symbol": symbol,
-                        "total": totals})
-
-
-def running_totals(ticks: DataFrame) -> DataFrame:
-    """Streaming running totals of ``ticks`` (seq, symbol, quantity)."""
-    return (ticks.where(F.col("symbol").isNotNull()).select("seq", "symbol", "quantity")
-            .groupBy("symbol")
-            .applyInPandasWithState(cumulate, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+from eventide.streaming.ordered import handle_in_order
 
 
 def symbol_running_totals(spark: SparkSession, folder: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the running-total stream over the tick table and return its output."""
+    """Handle the ticks that are new since the last run with ``out_dir`` and
+    return (seq, symbol, total) for all ticks so far."""
     base = out_dir or work_dir(spark, "symbol_running_totals")
-    source = stream_table(spark, folder, "trade_ticks", max_files_per_trigger)
-    run(to_parquet(running_totals(source), f"{base}/totals"), f"{base}/checkpoints/totals")
-    return spark.read.parquet(f"{base}/totals")
+    source = stream_table(spark, folder, "trade_ticks", max_files_per_trigger) \
+        .where(F.col("symbol").isNotNull()).select("seq", "symbol", "quantity")
+
+    def add_up(ticks: DataFrame, step: int, previous: int | None) -> None:
+        sums = ticks.groupBy("symbol").agg(
+            F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0)).alias("carried"))
+        totals = scan.running_sum(ticks, "seq", "quantity", "total", partition_by=["symbol"])
+        if previous is not None:
+            carried = spark.read.parquet(f"{base}/carried/batch_id={previous}")
+            totals = totals.join(carried, "symbol", "left").withColumn(
+                "total", F.col("total") + F.coalesce("carried", F.lit(0)))
+            sums = sums.unionByName(carried).groupBy("symbol").agg(
+                F.sum("carried").alias("carried"))
+        write_batch(totals.select("seq", "symbol", "total"), f"{base}/totals", step)
+        write_batch(sums, f"{base}/carried", step)
+
+    handle_in_order(source, base, "seq", add_up)
+    return read_batches(spark, f"{base}/totals")

@@ -1,19 +1,9 @@
 """Five-second tumbling quantity sums per symbol over the tick stream.
 
-Stage 1 (two chained gates) drops repeated deliveries (ticks arrive in seq
-order, so a seq at or below the greatest seq seen is a repeat) and then ticks
-whose window has closed: a tick is late when its window ends at or before
-the greatest event time of any earlier tick.
-Stage 2 is Spark's own streaming window aggregation in append mode, so each
-window is written once, when the watermark passes its end, and its state is
-then removed.  Its watermark trails by one window length, so no tick the
-gate kept can fall behind it.
-
-A bounded replay ends with an end-of-input marker: a row far in the future,
-written after the gate has passed the whole input, that moves the watermark
-past every window, so windows still open when the input stops are written
-too.  It is the newest file, so the stream reads it last.  The marker row is
-not part of the result.
+A tick is late when its window ends at or before the greatest event time of
+any earlier tick.  So a window is complete once a tick at or past its end was
+seen, and is then written once.  Windows still open after a step are carried
+into the next one.
 """
 
 from __future__ import annotations
@@ -21,65 +11,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import tumbling_start_ms
 from eventide.operators.windows import window_end_ms
 from eventide.session import work_dir
-from eventide.sinks.files import write_once
-from eventide.sources.tables import stream_folder, stream_table
-from eventide.streaming.common import run, to_parquet
-from eventide.streaming.gate import gate_batch, ontime_schema
-
-END_BATCH = 2_000_000_000
-END_OF_TIME_MS = 253_402_300_799_000  # 9999-12-31T23:59:59Z
-
-
-def append_end_marker(spark: SparkSession, ontime_dir: str, schema, time_col: str,
-                      time_value) -> None:
-    """Append one marker row whose only set fields are its time and batch."""
-    values = {f.name: None for f in schema.fields}
-    values[time_col] = time_value
-    values["batch_id"] = END_BATCH
-    row = spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema)
-    write_once(row.drop("batch_id"), f"{ontime_dir}/batch_id={END_BATCH}")
-
-
-def windowed_sums(ontime: DataFrame, size_ms: int) -> DataFrame:
-    """Streaming per-symbol window sums over gated ticks (marker kept)."""
-    is_marker = F.col("batch_id") == END_BATCH
-    ticks = ontime.where((F.col("symbol").isNotNull() & F.col("quantity").isNotNull())
-                         | is_marker)
-    timed = ticks.withColumn("event_time", F.timestamp_millis("ts_ms")) \
-        .withWatermark("event_time", f"{size_ms} milliseconds")
-    size = f"{size_ms} milliseconds"
-    return (timed.groupBy("symbol", F.window("event_time", size).alias("w"))
-            .agg(F.sum(F.col("quantity").cast("long")).alias("total"))
-            .select("symbol", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "total"))
+from eventide.sinks.files import read_batches, write_batch
+from eventide.sources.tables import stream_table
+from eventide.streaming.ordered import PRIOR, handle_in_order, last_step, latest_time
 
 
 def symbol_window_totals_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
                                 size_ms: int = 5000, end_of_input: bool = True,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run both stages over the tick table as a stream and return the windows."""
+    """Handle the ticks that are new since the last run with ``out_dir`` and
+    return the windows so far.  With ``end_of_input`` those still open are
+    returned too; a later run may add to them all the same."""
     base = out_dir or work_dir(spark, "symbol_window_totals_stream")
-    source = stream_table(spark, folder, "trade_ticks", max_files_per_trigger)
-
-    def window_gate(rows: DataFrame, batch_id: int) -> None:
-        gate_batch(rows, batch_id, base, "seq", "ts_ms",
-                   late=lambda t, prior: window_end_ms(t, size_ms) <= prior)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        gate_batch(batch, batch_id, f"{base}/seqs", "seq", "seq",
-                   late=lambda seq, seen: seq <= seen, dedupe_on=["seq"], emit=window_gate)
-
-    run(source.writeStream.foreachBatch(process), f"{base}/checkpoints/gate")
-    schema = ontime_schema(source, "ts_ms")
-
-    def aggregate() -> None:
-        ontime = stream_folder(spark, f"{base}/ontime", schema, max_files_per_trigger)
-        run(to_parquet(windowed_sums(ontime, size_ms), f"{base}/windows"),
-            f"{base}/checkpoints/windows")
+    source = stream_table(spark, folder, "trade_ticks", max_files_per_trigger) \
+        .select("seq", "symbol", "quantity", "ts_ms")
 
+    def add_up(ticks: DataFrame, step: int, previous: int | None) -> None:
+        late = F.coalesce(window_end_ms(F.col("ts_ms"), size_ms) <= F.col(PRIOR), F.lit(False))
+        sums = ticks.where(~late & F.col("symbol").isNotNull() & F.col("quantity").isNotNull()) \
+            .groupBy("symbol", tumbling_start_ms(F.col("ts_ms"), size_ms).alias("start")) \
+            .agg(F.sum(F.col("quantity").cast("long")).alias("total"))
+        if previous is not None:
+            still_open = spark.read.parquet(f"{base}/windows/batch_id={previous}") \
+                .where("not complete").drop("complete")
+            sums = sums.unionByName(still_open).groupBy("symbol", "start") \
+                .agg(F.sum("total").alias("total"))
+        complete = F.col("start") + size_ms <= F.lit(latest_time(spark, base, step))
+        write_batch(sums.withColumn("complete", F.coalesce(complete, F.lit(False))),
+                    f"{base}/windows", step)
+
+    handle_in_order(source, base, "seq", add_up, time="ts_ms")
+    windows = read_batches(spark, f"{base}/windows").where("complete")
     if end_of_input:
-        append_end_marker(spark, f"{base}/ontime", schema, "ts_ms", END_OF_TIME_MS)
-    aggregate()
-    return spark.read.parquet(f"{base}/windows").where(F.col("symbol").isNotNull())
+        windows = windows.unionByName(spark.read.parquet(
+            f"{base}/windows/batch_id={last_step(spark, base)}").where("not complete"))
+    return windows.select("symbol", F.timestamp_millis("start").alias("window_start"),
+                          F.timestamp_millis(F.col("start") + size_ms).alias("window_end"),
+                          "total")

@@ -61,6 +61,77 @@ def test_high_value_orders_in_batches(spark, split, scratch):
     assert_same(out, topic.HIGH_VALUE_ORDERS_SQL, folder)
 
 
+ORDERED_STREAMS = [
+    ("trade_ticks", ["seq"], running_totals.symbol_running_totals,
+     ticks.SYMBOL_RUNNING_TOTALS_SQL),
+    ("trade_ticks", ["seq"], window_totals.symbol_window_totals_stream,
+     ticks.SYMBOL_WINDOW_TOTALS_STREAM_SQL),
+    ("login_events", ["seq"], login_stream.suspicious_logins_stream,
+     login_stream.SUSPICIOUS_LOGINS_STREAM_SQL),
+    ("order_records", ["partition", "offset"], orders_topic.region_minute_high_value_stream,
+     orders_topic.REGION_MINUTE_HIGH_VALUE_SQL),
+    ("order_records", ["partition", "offset"], orders_topic.high_value_orders,
+     topic.HIGH_VALUE_ORDERS_SQL),
+]
+
+
+@pytest.mark.parametrize("table,order,job,sql", ORDERED_STREAMS,
+                         ids=[job.__name__ for _, _, job, _ in ORDERED_STREAMS])
+def test_files_in_any_order(spark, split, scratch, table, order, job, sql):
+    """Later rows may arrive first."""
+    folder = split(table, order)
+    for age, part in enumerate([2, 0, 3, 1]):
+        path = os.path.join(folder, f"{table}.parquet", f"part-{part:04d}.parquet")
+        os.utime(path, (1_700_000_000 + age * 10,) * 2)
+    out = job(spark, folder, out_dir=os.path.join(scratch, "out"), max_files_per_trigger=1)
+    assert_same(out, sql, folder)
+
+
+def test_stopped_step_is_taken_up(spark, split, scratch, monkeypatch):
+    """A run that stops between two writes of a step, followed by one with more
+    input, gives the result of an undisturbed run."""
+    folder, out_dir = split("trade_ticks", ["seq"]), os.path.join(scratch, "out")
+    table, aside = _restart(scratch, "trade_ticks")
+    write = running_totals.write_batch
+
+    def stop(df, path, step):
+        if path.endswith("carried"):
+            raise RuntimeError("stopped")
+        write(df, path, step)
+
+    monkeypatch.setattr(running_totals, "write_batch", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        running_totals.symbol_running_totals(spark, folder, out_dir)
+    monkeypatch.undo()
+    _deliver(table, aside)
+    out = running_totals.symbol_running_totals(spark, folder, out_dir)
+    assert_same(out, ticks.SYMBOL_RUNNING_TOTALS_SQL, folder)
+
+
+def test_new_row_before_handled_ones_is_an_error(spark, scratch):
+    """Rows made up for the test."""
+    table, out_dir = os.path.join(scratch, "trade_ticks.parquet"), os.path.join(scratch, "out")
+    schema = "seq long, symbol string, quantity int, ts_ms long"
+    spark.createDataFrame([(1, "A", 1, 10), (3, "A", 1, 30)], schema).write.parquet(table)
+    running_totals.symbol_running_totals(spark, scratch, out_dir)
+    spark.createDataFrame([(3, "A", 1, 30), (2, "A", 1, 20)], schema).write.mode("append") \
+        .parquet(table)
+    with pytest.raises(ValueError, match="seq 2 came after"):
+        running_totals.symbol_running_totals(spark, scratch, out_dir)
+
+
+def test_open_windows_take_later_input(spark, scratch):
+    """A default run returns open windows, and the next one still adds to them."""
+    table, out_dir = os.path.join(scratch, "trade_ticks.parquet"), os.path.join(scratch, "out")
+    schema = "seq long, symbol string, quantity int, ts_ms long"
+    totals = []
+    for tick in [(1, "A", 1, 1000), (2, "A", 2, 2000), (3, "A", 4, 6000), (4, "A", 8, 3000)]:
+        spark.createDataFrame([tick], schema).write.mode("append").parquet(table)
+        out = window_totals.symbol_window_totals_stream(spark, scratch, out_dir)
+        totals.append(sorted(r.total for r in out.collect()))
+    assert totals == [[1], [3], [3, 4], [3, 4]]
+
+
 def _restart(scratch: str, name: str) -> tuple[str, str]:
     """Move the last two part files aside; returns (folder, aside)."""
     table = os.path.join(scratch, f"{name}.parquet")
