@@ -40,6 +40,8 @@ def suspicious_logins_stream(spark: SparkSession, folder: str, out_dir: str | No
         if previous is not None:
             on_time = on_time.unionByName(
                 spark.read.parquet(f"{base}/last_attempts/batch_id={previous}"))
+        write_batch(on_time, f"{base}/on_time", step)
+        on_time = spark.read.parquet(f"{base}/on_time/batch_id={step}")
         found = describe_matches(within(fail_fail_success(on_time)))
         write_batch(found.select("user_id", "first_seq", "second_seq", "success_seq",
                                  "suspicious", "message"), f"{base}/matches", step)
