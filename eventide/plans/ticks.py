@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.dedupe import drop_copies
-from eventide.functions.time import from_epoch_ms
+from eventide.functions.time import from_epoch_ms, tumbling_start_ms
 from eventide.operators import scan, transforms, windows
 from eventide.session import work_dir
-from eventide.sinks.files import fan_out as fan_out_sinks
+from eventide.sinks.files import fan_out as fan_out_branches
 from eventide.sources.tables import read_table
 
 TABLE = "trade_ticks"
@@ -25,6 +25,14 @@ def ticks(spark: SparkSession, folder: str, columns: list[str] | None = None) ->
     return drop_copies(read_table(spark, folder, TABLE), ["seq"], columns)
 
 
+def ticks_with_watermark(spark: SparkSession, folder: str,
+                         columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per tick with ``prior``: the greatest time of all earlier ticks."""
+    raw = read_table(spark, folder, TABLE).select("seq", "ts_ms", *columns)
+    return scan.prior_max(scan.gathered(raw, "seq").distinct(), "seq", "ts_ms", "prior",
+                          source=raw)
+
+
 def map_increment(spark: SparkSession, folder: str) -> DataFrame:
     """quantity + 1 for every tick, as a 64-bit integer."""
     return ticks(spark, folder, ["quantity"]).select("seq", transforms.increment(F.col("quantity"))
@@ -51,28 +59,16 @@ def flat_map_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def fan_out(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Feed each tick's quantity to a parity branch and a four-way numeric
-    branch, each written to its own sink from one read of the input; returns
-    both sinks' contents as (branch, seq, pos, value)."""
+    branch, each written to its own folder by one job; returns the contents of
+    both as (branch, seq, pos, value)."""
     base = out_dir or work_dir(spark, "fan_out")
     src = ticks(spark, folder, ["quantity"]).where(F.col("quantity").isNotNull())
 
-    def parity_branch(df: DataFrame) -> DataFrame:
-        return df.select("seq", F.lit(0).alias("pos"),
-                         transforms.parity(F.col("quantity")).alias("value"))
-
-    def numeric_branch(df: DataFrame) -> DataFrame:
-        out = transforms.flat_map(df, transforms.numeric_fan(F.col("quantity")), ["seq"])
-        return out.withColumn("value", F.col("value").cast("string"))
-
-    def sink(name: str):
-        return lambda df: df.write.mode("errorifexists").parquet(f"{base}/{name}")
-
-    fan_out_sinks(src, {"parity": (parity_branch, sink("parity")),
-                        "numeric": (numeric_branch, sink("numeric"))})
-    return (spark.read.parquet(f"{base}/parity").withColumn("branch", F.lit("parity"))
-            .unionByName(spark.read.parquet(f"{base}/numeric")
-                         .withColumn("branch", F.lit("numeric")))
-            .select("branch", "seq", F.col("pos").cast("int").alias("pos"), "value"))
+    parity = F.array(transforms.parity(F.col("quantity")))
+    numeric = F.array(*transforms.numeric_fan(F.col("quantity"))).cast("array<string>")
+    fan_out_branches(src, {"parity": parity, "numeric": numeric}, ["seq"], base)
+    return spark.read.parquet(base).select(F.col("branch").cast("string").alias("branch"), "seq",
+                                           "pos", "value")
 
 
 def key_by(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
@@ -121,22 +117,41 @@ def symbol_running_totals(spark: SparkSession, folder: str) -> DataFrame:
 def watermark_event_time(spark: SparkSession, folder: str, delay_ms: int = 0) -> DataFrame:
     """Each tick's event time and whether it is late against the ascending
     watermark (greatest earlier time minus ``delay_ms``)."""
-    t = scan.prior_max(ticks(spark, folder, ["ts_ms"]), "seq", "ts_ms", "_prior")
-    late = F.coalesce(F.col("ts_ms") < F.col("_prior") - F.lit(delay_ms), F.lit(False))
+    t = ticks_with_watermark(spark, folder)
+    late = F.coalesce(F.col("ts_ms") < F.col("prior") - F.lit(delay_ms), F.lit(False))
     return t.select("seq", from_epoch_ms(F.col("ts_ms")).alias("event_time"), late.alias("late"))
 
 
 def symbol_quantity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol: ticks, null quantities, 64-bit total, extremes, corrections
     (negative quantities) and ticks that arrived behind the watermark."""
-    t = scan.prior_max(ticks(spark, folder), "seq", "ts_ms", "_prior")
+    t = ticks_with_watermark(spark, folder, ("symbol", "quantity"))
     return (t.groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("ticks"),
                  F.count_if(F.col("quantity").isNull()).alias("null_quantities"),
                  F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0)).alias("total"),
                  F.min("quantity").alias("min_quantity"), F.max("quantity").alias("max_quantity"),
                  F.count_if(F.col("quantity") < 0).alias("negatives"),
-                 F.count_if(F.col("ts_ms") < F.col("_prior")).alias("late")))
+                 F.count_if(F.col("ts_ms") < F.col("prior")).alias("late")))
+
+
+def late_window_corrections(spark: SparkSession, folder: str,
+                            size_ms: int = WINDOW_MS) -> DataFrame:
+    """Windows whose streamed total misses ticks that came after they closed.
+
+    A window closes once any earlier tick is at or past its end.  Per symbol
+    and window with such late ticks: their number, the total without them
+    (null when no other tick is in the window) and the total with them.
+    """
+    t = ticks_with_watermark(spark, folder, ("symbol", "quantity")) \
+        .where(F.col("symbol").isNotNull() & F.col("quantity").isNotNull()) \
+        .withColumn("start", tumbling_start_ms(F.col("ts_ms"), size_ms))
+    late = F.coalesce(F.col("start") + size_ms <= F.col("prior"), F.lit(False))
+    return (t.groupBy("symbol", from_epoch_ms(F.col("start")).alias("window_start"))
+            .agg(F.count_if(late).alias("late_ticks"),
+                 F.sum(F.when(~late, F.col("quantity"))).alias("streamed_total"),
+                 F.sum("quantity").alias("corrected_total"))
+            .where("late_ticks > 0"))
 
 
 def udf_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,6 +233,19 @@ FROM g WHERE symbol IS NOT NULL AND quantity IS NOT NULL AND (prior IS NULL OR s
 GROUP BY symbol, s
 """
 
+LATE_WINDOW_CORRECTIONS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trade_ticks),
+g AS (SELECT *, ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS s,
+        max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM t),
+w AS (SELECT *, coalesce(s + 5000 <= prior, false) AS late FROM g
+      WHERE symbol IS NOT NULL AND quantity IS NOT NULL)
+SELECT symbol, make_timestamp(s * 1000) AS window_start, count(*) FILTER (WHERE late) AS late_ticks,
+  (sum(quantity) FILTER (WHERE NOT late))::BIGINT AS streamed_total,
+  sum(quantity)::BIGINT AS corrected_total
+FROM w GROUP BY symbol, s HAVING count(*) FILTER (WHERE late) > 0
+"""
+
 WATERMARK_EVENT_TIME_SQL = """
 SELECT seq, make_timestamp(ts_ms * 1000) AS event_time, coalesce(ts_ms < prior, false) AS late
 FROM (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -112,11 +112,13 @@ def topic_partition_health(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = read_table(spark, folder, TABLE).select("partition", "offset", "key", "value",
                                                   "timestamp")
-    records = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_deliveries"))
+    near = scan.gathered(raw, "offset", ["partition"])
+    records = (near.groupBy(*near.columns).agg(F.count(F.lit(1)).alias("_deliveries"))
                .withColumn("_bad", wire_error(F.col("key"), F.col("value")).isNotNull())
                .withColumn("_ts", F.unix_micros("timestamp"))
-               .select("partition", "offset", "_deliveries", "_bad", "_ts"))
-    flagged = scan.prior_max(records, "offset", "_ts", "_prior", partition_by=["partition"])
+               .drop("key", "value", "timestamp"))
+    flagged = scan.prior_max(records, "offset", "_ts", "_prior", partition_by=["partition"],
+                             source=raw.withColumn("_ts", F.unix_micros("timestamp")))
     return (flagged.groupBy("partition")
             .agg(F.sum("_deliveries").alias("rows"), F.count(F.lit(1)).alias("records"),
                  F.count_if("_bad").alias("bad"),

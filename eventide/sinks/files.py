@@ -11,10 +11,10 @@ HDFS and local disks; on object stores use a committer or table format that is.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.session import path_exists
 
@@ -23,17 +23,20 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def batch_numbers(spark: SparkSession, base: str) -> list[int]:
-    """The numbers of all committed batches or runs of ``base``, in order."""
+def _batch_names(spark: SparkSession, base: str) -> list[str]:
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/*=*")
     store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(int(found.getPath().getName().split("=")[1])
-                  for found in store.globStatus(pattern) or [])
+    return [found.getPath().getName().split("=")[1] for found in store.globStatus(pattern) or []]
+
+
+def batch_numbers(spark: SparkSession, base: str) -> list[int]:
+    """The numbers of all committed batches or runs of ``base``, in order."""
+    return sorted(map(int, _batch_names(spark, base)))
 
 
 def has_batches(spark: SparkSession, base: str) -> bool:
-    """True when ``base`` holds a committed batch or run."""
-    return bool(batch_numbers(spark, base))
+    """True when ``base`` holds a committed batch or run, numbered or named."""
+    return bool(_batch_names(spark, base))
 
 
 def move_into_place(spark: SparkSession, attempt: str, path: str) -> bool:
@@ -96,7 +99,6 @@ def publish_topic(df: DataFrame, target: str, batch_id: int,
 
 def format_for_print(df: DataFrame, label: str | None = None) -> DataFrame:
     """One text line per record: ``label> {json}`` (or just the JSON)."""
-    from pyspark.sql import functions as F
     body = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
                      {"ignoreNullFields": "false"})
     line = F.concat(F.lit(f"{label}> "), body) if label else body
@@ -146,18 +148,16 @@ def foreach_partition(df: DataFrame, fn: Callable[[Iterator[Row]], None]) -> Non
     df.foreachPartition(fn)
 
 
-def fan_out(df: DataFrame, branches: dict[str, tuple[Callable[[DataFrame], DataFrame],
-                                                    Callable[[DataFrame], None]]]) -> None:
-    """Feed every row of ``df`` to several branches, each with its own sink,
-    reading the input once.
+def fan_out(df: DataFrame, branches: dict[str, Column], keep: Sequence[str], path: str) -> None:
+    """Feed every row of ``df`` to several branches, each with its own folder
+    ``<path>/branch=<name>``, in one job that reads the input once.
 
-    ``branches`` maps a name to (transform, sink).  The input is persisted
-    (memory, spilling to disk) for the branch jobs and released afterwards;
-    a lost block is recomputed from its lineage.
+    A branch is an array of the values it makes of a row, all branches with
+    one type.  Each value is written with its place in the array (``pos``) and
+    the columns ``keep``.
     """
-    shared = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for transform, sink in branches.values():
-            sink(transform(shared))
-    finally:
-        shared.unpersist()
+    rows = F.array(*[F.struct(F.lit(name).alias("branch"), values.alias("values"))
+                     for name, values in branches.items()])
+    df.select(*keep, F.inline(rows)).select(*keep, "branch", F.posexplode("values")
+                                            .alias("pos", "value")) \
+        .write.partitionBy("branch").parquet(path)

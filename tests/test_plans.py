@@ -18,7 +18,8 @@ JVM_JOBS = [
     topic.approx_amount_quantiles_by_region, topic.approx_top_regions,
     lines.flat_map_suffix, ticks.map_increment, ticks.map_parity, ticks.filter_even,
     ticks.flat_map_numeric, ticks.symbol_window_totals, ticks.symbol_running_totals,
-    ticks.watermark_event_time, ticks.symbol_quantity_summary, logins.match_sequence,
+    ticks.watermark_event_time, ticks.symbol_quantity_summary, ticks.late_window_corrections,
+    logins.login_spray_by_address, order_store.products_bought_together, logins.match_sequence,
     logins.suspicious_logins, logins.login_daily_outcomes, logins.approx_distinct_users_daily,
     sources.source_collection, trade_log.trade_counts, trade_log.read_model_drift,
     order_store.item_subtotal, order_store.flatten_orders, order_store.order_hourly_revenue,
@@ -52,6 +53,18 @@ def test_scans_are_pruned(spark, job, table_columns):
     assert read <= table_columns, read - table_columns
 
 
+@pytest.mark.parametrize("job", [ticks.watermark_event_time, ticks.symbol_quantity_summary,
+                                 topic.topic_partition_health], ids=lambda j: j.__name__)
+def test_one_shuffle_of_whole_rows(spark, job):
+    """Dropping copies and the ordered scan share a shuffle; besides it only
+    summaries move."""
+    plan = plan_of(job(spark, data_dir("sf0.01")))
+    assert plan.count("REPARTITION_BY_COL") == 1
+    wide = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line
+            and "REPARTITION_BY_COL" not in line and re.search(r"seq#|offset#", line)]
+    assert not wide, wide
+
+
 def test_filters_reach_the_scan(spark):
     plan = plan_of(order_store.check_foreign_key(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(order_id)]" in plan

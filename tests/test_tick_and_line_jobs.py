@@ -14,6 +14,7 @@ CASES = [
     (ticks.filter_even, ticks.FILTER_EVEN_SQL),
     (ticks.flat_map_numeric, ticks.FLAT_MAP_NUMERIC_SQL),
     (ticks.fan_out, ticks.FAN_OUT_SQL),
+    (ticks.late_window_corrections, ticks.LATE_WINDOW_CORRECTIONS_SQL),
     (ticks.source_sequence, ticks.SOURCE_SEQUENCE_SQL),
     (ticks.symbol_window_totals, ticks.SYMBOL_WINDOW_TOTALS_SQL),
     (ticks.udaf_window, ticks.SYMBOL_WINDOW_TOTALS_SQL),
