@@ -8,11 +8,11 @@ address than the second failure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.dedupe import drop_copies
-from eventide.functions.time import utc_day_of_ms
+from eventide.functions.time import from_epoch_ms, utc_day_of_ms
 from eventide.operators import patterns, sketches
 from eventide.sources.tables import read_table
 
@@ -96,6 +96,43 @@ def suspicious_login_daily_counts(spark: SparkSession, folder: str) -> DataFrame
                  F.count_distinct("user_id").alias("users")))
 
 
+def login_spray_by_address(spark: SparkSession, folder: str, span_ms: int = LIMIT_MS,
+                           bucket_ms: int = 3_600_000) -> DataFrame:
+    """Addresses by how many accounts they try: per address its failures, the
+    users they name, the most users within ``span_ms`` and when that began.
+
+    Time is cut into buckets, so that a busy address is spread over tasks; an
+    attempt also counts in an earlier bucket when a span that starts there
+    reaches it.  A user counts for every start from just after its last
+    attempt (at most ``span_ms`` back) to this one.  So a running sum over
+    those ranges gives the number of users at each start.
+    """
+    fails = drop_copies(read_table(spark, folder, TABLE), ["seq"],
+                        ["user_id", "ip", "status", "ts_ms"]) \
+        .where((F.col("status") == FAIL) & F.col("user_id").isNotNull() & F.col("ip").isNotNull())
+    totals = fails.groupBy("ip", "user_id").agg(F.count("*").alias("failures")) \
+        .groupBy("ip").agg(F.sum("failures").alias("failures"), F.count("*").alias("users"))
+    bucket = lambda ms: F.floor(ms / bucket_ms)
+    near = fails.select("ip", "user_id", "ts_ms", F.explode(F.sequence(
+        bucket(F.col("ts_ms") - (span_ms - 1)), bucket(F.col("ts_ms")))).alias("bucket")) \
+        .repartition("ip", "bucket")
+    last = F.lag("ts_ms").over(Window.partitionBy("ip", "bucket", "user_id").orderBy("ts_ms"))
+    first_start = F.greatest(last + 1, F.col("ts_ms") - (span_ms - 1), F.col("bucket") * bucket_ms)
+    edge = lambda at, change, attempt: F.struct(
+        at.alias("at"), F.lit(change).alias("change"), F.lit(attempt).alias("attempt"))
+    edges = near.withColumn("from", first_start).select("ip", "bucket", F.inline(F.array(
+        edge(F.col("from"), 1, False), edge(F.col("ts_ms"), 0, True),
+        edge(F.col("ts_ms") + 1, -1, False))))
+    # all changes at one time count together: the default frame ends with the row's last peer
+    users = F.sum("change").over(Window.partitionBy("ip", "bucket").orderBy("at"))
+    peaks = edges.withColumn("users", users) \
+        .where(F.col("attempt") & (bucket(F.col("at")) == F.col("bucket"))) \
+        .groupBy("ip").agg(F.max(F.struct("users", (-F.col("at")).alias("minus_at"))).alias("peak"))
+    return totals.join(peaks, "ip").select(
+        "ip", "failures", "users", F.col("peak.users").alias("peak_users"),
+        from_epoch_ms(-F.col("peak.minus_at")).alias("peak_start"))
+
+
 def login_daily_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and UTC day: failures, successes, other outcomes and
     distinct addresses."""
@@ -179,3 +216,17 @@ DISTINCT_IPS_PER_USER_SQL = """
 SELECT user_id, count(DISTINCT ip) AS ips_estimate
 FROM login_events WHERE user_id IS NOT NULL GROUP BY 1
 """
+
+LOGIN_SPRAY_BY_ADDRESS_SQL = """
+WITH f AS (SELECT DISTINCT seq, user_id, ip, ts_ms FROM login_events
+           WHERE status = 'FAIL' AND user_id IS NOT NULL AND ip IS NOT NULL),
+spans AS (SELECT a.ip, a.ts_ms, count(DISTINCT b.user_id) AS users
+          FROM (SELECT DISTINCT ip, ts_ms FROM f) a
+          JOIN f b ON a.ip = b.ip AND b.ts_ms >= a.ts_ms AND b.ts_ms < a.ts_ms + 600000
+          GROUP BY a.ip, a.ts_ms),
+peaks AS (SELECT ip, max(users) AS peak_users FROM spans GROUP BY ip)
+SELECT t.ip, t.failures, t.users, p.peak_users, make_timestamp(min(s.ts_ms) * 1000) AS peak_start
+FROM (SELECT ip, count(*) AS failures, count(DISTINCT user_id) AS users FROM f GROUP BY ip) t
+JOIN peaks p ON p.ip = t.ip JOIN spans s ON s.ip = t.ip AND s.users = p.peak_users
+GROUP BY ALL
+"""

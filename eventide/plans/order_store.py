@@ -8,6 +8,7 @@ An order can be stored only when every item has a quantity and a price.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,15 +145,77 @@ def place_orders(spark: SparkSession, folder: str, out_dir: str | None = None,
     to ``eventide.sinks.database.save_orders``.
     """
     base = out_dir or work_dir(spark, "place_orders")
-    runs = f"{base}/runs"
-    staged = stage_orders(placed(spark, folder))
+    store_run(placed(spark, folder), base, run_id)
+    return stored_orders(spark, base)
+
+
+def store_run(placed_orders: DataFrame, base: str, run_id: str | None = None) -> None:
+    """Store ``placed_orders`` (one row per order) in ``base`` as one run."""
+    spark, runs = placed_orders.sparkSession, f"{base}/runs"
+    staged = stage_orders(placed_orders)
     if has_batches(spark, runs):
         staged = staged.join(_runs(spark, base).select("order_id"),
                              on="order_id", how="left_anti")
     outcome = F.when(F.col("reason").isNull(), F.lit("stored")).otherwise(F.lit("failed"))
     write_once(staged.withColumn("outcome", outcome), f"{runs}/run={run_id or uuid.uuid4().hex}",
                partition_by=("outcome",))
-    return stored_orders(spark, base)
+
+
+def stored_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Per order id in any table of an order store: its rows in orders and in
+    outbox, the totals they hold, and its items in list order."""
+    item = F.struct("position", "product", "quantity", "price")
+    nothing = lambda kind: F.lit(None).cast(kind)
+    total, place = "decimal(31,2)", ("struct<position:int,product:string,quantity:int,"
+                                     "price:decimal(18,2)>")
+    rows = stored_orders(spark, base).select(
+        "order_id", F.col("total").alias("order_total"), nothing(total).alias("event_total"),
+        nothing(place).alias("item")) \
+        .unionByName(stored_outbox(spark, base).select(
+            "order_id", nothing(total).alias("order_total"), F.col("total").alias("event_total"),
+            nothing(place).alias("item"))) \
+        .unionByName(stored_items(spark, base).select(
+            "order_id", nothing(total).alias("order_total"), nothing(total).alias("event_total"),
+            item.cast(place).alias("item")))
+    items = F.transform(F.array_sort(F.collect_list("item")),
+                        lambda i: F.struct(i["product"].alias("product"),
+                                           i["quantity"].alias("quantity"),
+                                           i["price"].alias("price")))
+    return rows.groupBy("order_id").agg(
+        F.count("order_total").alias("order_rows"), F.count("event_total").alias("event_rows"),
+        F.sum("order_total").cast(total).alias("order_total"),
+        F.sum("event_total").cast(total).alias("event_total"), items.alias("items"))
+
+
+def order_store_replay(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Place all orders once, twice over, and split over two runs, each way
+    into a store of its own, and return what the three stores then hold."""
+    base = out_dir or work_dir(spark, "order_store_replay")
+    everything = placed(spark, folder)
+    half = F.pmod(F.xxhash64("id"), F.lit(2))
+    scenarios = {"once": [everything], "twice": [everything, everything],
+                 "split": [everything.where(half == 0), everything.where(half == 1)]}
+    for name, runs in scenarios.items():
+        for run in runs:
+            store_run(run, f"{base}/{name}")
+    return reduce(DataFrame.unionByName, [
+        stored_tables(spark, f"{base}/{name}").select(F.lit(name).alias("scenario"), "*")
+        for name in scenarios])
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two products, how many storable orders contain both.
+
+    An order counts once for two products however often it lists them; the
+    first of the two comes first by code points."""
+    names = F.array_sort(F.array_distinct(F.filter(
+        F.transform("items", lambda i: i["product"]), lambda p: p.isNotNull())))
+    firsts = storable_placed(spark, folder, ["items"]).select(names.alias("names")) \
+        .where(F.size("names") > 1) \
+        .select("names", F.posexplode("names").alias("at", "product_a"))
+    return firsts.select("product_a", F.explode(F.slice(
+        "names", F.col("at") + 2, F.size("names"))).alias("product_b")) \
+        .groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
 
 
 #: What a run writes, so that runs without rows can be read too.
@@ -292,3 +355,19 @@ SELECT id AS order_id,
   len(items)::INTEGER AS item_count
 FROM ({STORABLE_ORDERS_SQL}) o
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH p AS (SELECT DISTINCT id, it.product AS product
+           FROM (SELECT id, unnest(items) AS it FROM ({STORABLE_ORDERS_SQL}) o) e
+           WHERE it.product IS NOT NULL)
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders
+FROM p a JOIN p b ON a.id = b.id AND a.product < b.product GROUP BY 1, 2
+"""
+
+ORDER_STORE_REPLAY_SQL = f"""
+SELECT scenario, id AS order_id, 1::BIGINT AS order_rows, 1::BIGINT AS event_rows, total AS order_total,
+  total AS event_total, items
+FROM (SELECT id, items, coalesce(list_sum(list_transform(items, lambda x: x.price * x.quantity)), 0)
+        ::DECIMAL(31,2) AS total FROM ({STORABLE_ORDERS_SQL}) o) t,
+  (SELECT unnest(['once', 'twice', 'split']) AS scenario) s
+"""

@@ -13,6 +13,7 @@ CASES = [
     (logins.suspicious_logins, logins.SUSPICIOUS_LOGINS_SQL),
     (logins.login_matches_by_address, logins.LOGIN_MATCHES_BY_ADDRESS_SQL),
     (logins.suspicious_login_daily_counts, logins.SUSPICIOUS_LOGIN_DAILY_COUNTS_SQL),
+    (logins.login_spray_by_address, logins.LOGIN_SPRAY_BY_ADDRESS_SQL),
     (logins.login_daily_outcomes, logins.LOGIN_DAILY_OUTCOMES_SQL),
     (login_stream.suspicious_logins_stream, login_stream.SUSPICIOUS_LOGINS_STREAM_SQL),
     (sources.source_values, sources.SOURCE_VALUES_SQL),

@@ -29,6 +29,8 @@ CASES = [
     (order_store.check_primary_key, order_store.CHECK_PRIMARY_KEY_SQL),
     (order_store.order_reconciliation, order_store.ORDER_RECONCILIATION_SQL),
     (order_store.outbox_unmatched_events, order_store.OUTBOX_UNMATCHED_EVENTS_SQL),
+    (order_store.products_bought_together, order_store.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (order_store.order_store_replay, order_store.ORDER_STORE_REPLAY_SQL),
     (order_store.place_orders, order_store.PLACE_ORDERS_SQL),
 ]
 
