@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Lengths of the character n-grams.
-ORDERS = (4, 5, 6)
+ORDERS = (4, 6, 8)
 #: N-grams are told apart by a hash of this many bits.
 HASH_BITS = 20
 #: Characters taken from a text at a time, so that memory doesn't follow its length.
@@ -25,7 +25,7 @@ SLICE = 1_000_000
 #: Labelled rows that training reads at most; they are drawn by a hash of their id.
 TRAINING_ROWS = 8_000
 #: N-grams in fewer training texts, or nearly as common in both classes, have no weight.
-MIN_TEXTS, MIN_RATIO = 5, 1.0
+MIN_TEXTS, MIN_RATIO = 5, 2.0
 
 _slot = np.zeros(1 << HASH_BITS, dtype=np.int32)
 
