@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.dedupe import drop_copies
 from eventide.functions.time import wall_clock_day
-from eventide.operators import checks
+from eventide.operators import checks, scan
 from eventide.session import work_dir
 from eventide.sinks.files import has_batches, write_once
 from eventide.sources.tables import read_table
@@ -122,22 +122,57 @@ def record_trades(spark: SparkSession, folder: str, out_dir: str | None = None,
     Returns every distinct submission with accepted and reason.
     """
     base = out_dir or work_dir(spark, "record_trades")
-    checked = checks.validate_trades(drop_copies(trades(spark, folder), ["id"])) \
+    checked = _submissions(spark, folder)
+    _write_run(_unhandled(checked, base), base, run_id)
+    return checked
+
+
+def _submissions(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.validate_trades(drop_copies(trades(spark, folder), ["id"])) \
         .select("id", "stock_symbol", "trade_timestamp", "trade_type", "amount",
                 "accepted", "reason")
-    runs = f"{base}/runs"
-    fresh = checked
-    if has_batches(spark, runs):
-        fresh = fresh.join(_runs(spark, base).select("id"), on="id", how="left_anti")
+
+
+def _unhandled(checked: DataFrame, base: str) -> DataFrame:
+    """Submissions that no earlier run of ``base`` handled."""
+    spark = checked.sparkSession
+    if not has_batches(spark, f"{base}/runs"):
+        return checked
+    return checked.join(_runs(spark, base).select("id"), on="id", how="left_anti")
+
+
+def _write_run(fresh: DataFrame, base: str, run_id: str | None) -> None:
     outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
-    write_once(fresh.withColumn("outcome", outcome), f"{runs}/run={run_id or uuid.uuid4().hex}",
-               partition_by=("outcome",))
-    return checked
+    write_once(fresh.withColumn("outcome", outcome),
+               f"{base}/runs/run={run_id or uuid.uuid4().hex}", partition_by=("outcome",))
+
+
+def append_trades(spark: SparkSession, folder: str, out_dir: str | None = None,
+                  run_id: str | None = None) -> DataFrame:
+    """Append accepted submissions to a trade table that gives each an id.
+
+    Works like ``record_trades``, but the table's ids are its own: a run
+    continues after the greatest id so far, in the order of the submissions,
+    and leaves gaps for rejected ones.  A submission keeps the id it was
+    given.  Returns the table with each trade's submission.  For a relational
+    database use ``eventide.sinks.database.save_trades``.
+    """
+    base = out_dir or work_dir(spark, "append_trades")
+    fresh, last = _unhandled(_submissions(spark, folder), base), 0
+    if has_batches(spark, f"{base}/runs"):
+        last = _runs(spark, base).agg(F.max("trade_id")).first()[0] or 0
+    numbered = scan.position(fresh, "id", "place")
+    _write_run(numbered.select("*", F.when(F.col("accepted"), F.col("place") + (last + 1))
+                               .alias("trade_id")).drop("place"), base, run_id)
+    return _runs(spark, base).where("outcome = 'accepted'").select(
+        F.col("id").alias("submission_id"), "trade_id", "stock_symbol", "trade_timestamp",
+        "trade_type", F.col("amount").cast("decimal(10,2)").alias("amount"))
 
 
 #: What a run writes, so that runs without rows can be read too.
 RUN_SCHEMA = ("id long, stock_symbol string, trade_timestamp timestamp_ntz, trade_type string, "
-              "amount decimal(12,2), accepted boolean, reason string, run string, outcome string")
+              "amount decimal(12,2), accepted boolean, reason string, trade_id long, run string, "
+              "outcome string")
 
 
 def _runs(spark: SparkSession, base: str) -> DataFrame:
@@ -215,3 +250,8 @@ UNION ALL
 SELECT stock_symbol, trade_count, last_updated FROM stock_count
 WHERE stock_symbol NOT IN (SELECT stock_symbol FROM counts)
 """
+
+ACCEPTED_TRADES_SQL = f"""
+SELECT id AS submission_id, stock_symbol, trade_timestamp, trade_type, amount::DECIMAL(10,2) AS amount
+FROM ({RECORD_TRADES_SQL}) r WHERE accepted
+"""

@@ -73,12 +73,27 @@ def upsert_counts(counts: DataFrame, connect: Callable[[], object],
                  f"VALUES ({p}, {p}, {p}) ON CONFLICT (stock_symbol) DO UPDATE SET "
                  f"trade_count = excluded.trade_count, last_updated = excluded.last_updated")
 
+    _execute_for_each(counts, ["stock_symbol", "trade_count", "last_updated"], statement, connect)
+
+
+def save_trades(trades: DataFrame, connect: Callable[[], object], placeholder: str = "?") -> None:
+    """Append trades to ``stock_trade``, whose ids the database assigns (one
+    transaction per partition).  The trade's own id goes to the unique column
+    ``submission_id``, by which a repeated trade is left out."""
+    columns = ["stock_symbol", "trade_timestamp", "trade_type", "amount"]
+    values = ", ".join([placeholder] * 5)
+    statement = (f"INSERT INTO stock_trade (submission_id, {', '.join(columns)}) VALUES ({values}) "
+                 "ON CONFLICT (submission_id) DO NOTHING")
+    _execute_for_each(trades, ["id", *columns], statement, connect)
+
+
+def _execute_for_each(df: DataFrame, columns: list[str], statement: str,
+                      connect: Callable[[], object]) -> None:
     def write(rows: Iterator[Row]) -> None:
         conn = connect()
         try:
             try:
-                conn.cursor().executemany(statement, [
-                    (r.stock_symbol, r.trade_count, r.last_updated) for r in rows])
+                conn.cursor().executemany(statement, map(tuple, rows))
                 conn.commit()
             except BaseException:
                 conn.rollback()
@@ -86,4 +101,4 @@ def upsert_counts(counts: DataFrame, connect: Callable[[], object],
         finally:
             conn.close()
 
-    counts.select("stock_symbol", "trade_count", "last_updated").foreachPartition(write)
+    df.select(*columns).foreachPartition(write)

@@ -82,6 +82,11 @@ def read_batches(spark: SparkSession, base: str, schema=None) -> DataFrame:
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
+def to_kafka(df: DataFrame, options: dict[str, str]) -> None:
+    """Send keyed records to the topics that their column ``topic`` names."""
+    df.select("topic", "key", "value").write.format("kafka").options(**options).save()
+
+
 def publish_topic(df: DataFrame, target: str, batch_id: int,
                   kafka_options: dict[str, str] | None = None) -> None:
     """Publish keyed records (topic, key, value, ...) for one batch.
@@ -91,8 +96,7 @@ def publish_topic(df: DataFrame, target: str, batch_id: int,
     Otherwise they go to a replay-safe Parquet folder with Kafka's columns.
     """
     if kafka_options:
-        df.select("topic", "key", "value").write.format("kafka") \
-            .options(**kafka_options).save()
+        to_kafka(df, kafka_options)
     else:
         write_batch(df, target, batch_id)
 

@@ -17,6 +17,7 @@ have no valid trade.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 from eventide.operators.dedupe import drop_copies
 from eventide.operators import checks
 from eventide.session import work_dir
+from eventide.sinks.database import upsert_counts
 from eventide.sinks.files import has_batches, write_once
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import cursor as cur
+from eventide.streaming.common import run
 
 OVERLAP = 10_000
 
@@ -37,23 +40,25 @@ def refresh_once(spark: SparkSession, trades: DataFrame, base: str,
     Without an ``overlap`` all given trades are applied, whatever their ids."""
     cursor_dir, ledger_dir = f"{base}/cursor", f"{base}/ledger"
     counts_dir, rejected_dir = f"{base}/counts", f"{base}/rejected"
-    run, cursor = cur.last_run(spark, cursor_dir)
-    previous, run = run, run + 1
+    previous, cursor = cur.last_run(spark, cursor_dir)
+    number = previous + 1
     batch = checks.validate_trades(drop_copies(cur.after(trades, "id", cursor, overlap),
                                                        ["id"]))
     fresh = batch.where("accepted")
-    if has_batches(spark, ledger_dir):
-        applied = spark.read.parquet(ledger_dir).where(F.col("run") <= previous)
-        applied = cur.after(applied, "id", cursor, overlap).select("id")
+    earlier = None
+    if previous >= 0:  # only ids in the range of this run's can have been handled before
+        low, high = cur.after(trades, "id", cursor, overlap).agg(F.min("id"), F.max("id")).first()
+        earlier = (F.col("run") <= previous) & F.col("id").between(low, high)
+    if earlier is not None and has_batches(spark, ledger_dir):
+        applied = spark.read.parquet(ledger_dir).where(earlier).select("id")
         fresh = fresh.join(applied, on="id", how="left_anti")
-    write_once(fresh.select("id", "stock_symbol", "trade_timestamp"), f"{ledger_dir}/run={run}")
+    write_once(fresh.select("id", "stock_symbol", "trade_timestamp"), f"{ledger_dir}/run={number}")
     rejected = batch.where("NOT accepted").drop("accepted")
-    if has_batches(spark, rejected_dir):
-        set_aside = spark.read.parquet(rejected_dir).where(F.col("run") <= previous)
-        rejected = rejected.join(cur.after(set_aside, "id", cursor, overlap).select("id"),
-                                 on="id", how="left_anti")
-    write_once(rejected, f"{rejected_dir}/run={run}")
-    added = spark.read.parquet(f"{ledger_dir}/run={run}")
+    if earlier is not None and has_batches(spark, rejected_dir):
+        set_aside = spark.read.parquet(rejected_dir).where(earlier).select("id")
+        rejected = rejected.join(set_aside, on="id", how="left_anti")
+    write_once(rejected, f"{rejected_dir}/run={number}")
+    added = spark.read.parquet(f"{ledger_dir}/run={number}")
     delta = added.groupBy("stock_symbol").agg(F.count(F.lit(1)).alias("_added"),
                                               F.max("trade_timestamp").alias("_latest"))
     if previous >= 0:
@@ -66,18 +71,18 @@ def refresh_once(spark: SparkSession, trades: DataFrame, base: str,
     else:
         merged = delta.select("stock_symbol", F.col("_added").alias("trade_count"),
                               F.col("_latest").alias("latest_trade"))
-    write_once(merged, f"{counts_dir}/run={run}")
-    high = spark.read.parquet(f"{base}/ledger/run={run}").agg(F.max("id")).first()[0]
+    write_once(merged, f"{counts_dir}/run={number}")
+    high = spark.read.parquet(f"{base}/ledger/run={number}").agg(F.max("id")).first()[0]
     known = [v for v in (cursor, high) if v is not None]
-    cur.commit(spark, cursor_dir, run, max(known) if known else None)
-    return run
+    cur.commit(spark, cursor_dir, number, max(known) if known else None)
+    return number
 
 
 def read_model(spark: SparkSession, base: str, snapshot: DataFrame,
                as_of: dt.datetime | None = None) -> DataFrame:
     """The read model as of the last committed run."""
-    run, _ = cur.last_run(spark, f"{base}/cursor")
-    counts = spark.read.parquet(f"{base}/counts/run={run}")
+    number, _ = cur.last_run(spark, f"{base}/cursor")
+    counts = spark.read.parquet(f"{base}/counts/run={number}")
     if as_of is None:
         as_of = counts.agg(F.max("latest_trade")).first()[0]
     stamp = F.lit(as_of.isoformat(sep=" ") if as_of is not None else None).cast("timestamp_ntz")
@@ -96,18 +101,23 @@ def trade_read_model(spark: SparkSession, folder: str, out_dir: str | None = Non
     return read_model(spark, base, read_table(spark, folder, "stock_count"), as_of)
 
 
-def refresh_stream(spark: SparkSession, folder: str, base: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+def refresh_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
+                   max_files_per_trigger: int | None = None,
+                   connect: Callable[[], object] | None = None) -> DataFrame:
     """Keep the read model current from the trade log as a stream: every
     micro-batch is applied like one refresh run (a replayed batch finds its
     ids in the ledger and changes nothing).  Files may come in any order of
-    ids: the cursor doesn't limit a micro-batch.  Returns the read model."""
-    from eventide.sources.tables import stream_table
-    from eventide.streaming.common import run
+    ids: the cursor doesn't limit a micro-batch.  With ``connect``, which opens
+    a database connection, each micro-batch also upserts the counts into the
+    table ``stock_count`` there.  Returns the read model."""
+    base = out_dir or work_dir(spark, "refresh_stream")
+    snapshot = read_table(spark, folder, "stock_count")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         refresh_once(spark, batch, base, overlap=None)
+        if connect is not None:
+            upsert_counts(read_model(spark, base, snapshot), connect)
 
     trades = stream_table(spark, folder, "stock_trade", max_files_per_trigger)
     run(trades.writeStream.foreachBatch(apply), f"{base}/checkpoints/refresh")
-    return read_model(spark, base, read_table(spark, folder, "stock_count"))
+    return read_model(spark, base, snapshot)

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from eventide.operators.dedupe import drop_copies
 from eventide.session import work_dir
-from eventide.sinks.files import has_batches, write_once
-from eventide.sources.tables import read_table
+from eventide.plans import order_store
+from eventide.sinks.files import has_batches, publish_topic, read_batches, to_kafka, write_once
+from eventide.sources.tables import read_table, stream_folder, stream_table
 from eventide.streaming import cursor as cur
+from eventide.streaming.common import run
 
 OVERLAP = 10_000
 TOPIC = "outbox"
@@ -30,39 +32,45 @@ def messages(events: DataFrame, topic: str = TOPIC) -> DataFrame:
                          F.col("order_id").alias("key"), value.alias("value"))
 
 
-def relay_once(spark: SparkSession, events: DataFrame, base: str,
-               overlap: int = OVERLAP, topic: str = TOPIC) -> int:
-    """One relay run over ``events`` (the outbox table); returns the run number."""
+def relay_once(spark: SparkSession, events: DataFrame, base: str, overlap: int = OVERLAP,
+               topic: str = TOPIC, kafka_options: dict[str, str] | None = None) -> int:
+    """One relay run over ``events`` (the outbox table); returns the run number.
+
+    With ``kafka_options`` the run's messages also go to the Kafka topic before
+    the cursor commits the run.  A run that stops between the two sends them
+    again, so consumers there should key on the order id."""
     published_dir, cursor_dir = f"{base}/published", f"{base}/cursor"
-    run, cursor = cur.last_run(spark, cursor_dir)
-    run += 1
+    last, cursor = cur.last_run(spark, cursor_dir)
+    number = last + 1
     fresh = drop_copies(cur.after(events, "id", cursor, overlap), ["id"])
     if has_batches(spark, published_dir):
-        seen = spark.read.parquet(published_dir).where(F.col("run") < run)
+        seen = spark.read.parquet(published_dir).where(F.col("run") < number)
         seen = cur.after(seen, "outbox_id", cursor, overlap).select(F.col("outbox_id").alias("id"))
         fresh = fresh.join(seen, on="id", how="left_anti")
-    out = f"{published_dir}/run={run}"
+    out = f"{published_dir}/run={number}"
     write_once(messages(fresh, topic), out)
     published = spark.read.parquet(out)
+    if kafka_options:
+        to_kafka(published, kafka_options)
     high = published.agg(F.max("outbox_id")).first()[0]
     known = [v for v in (cursor, high) if v is not None]
-    new_cursor = max(known) if known else None
-    cur.commit(spark, cursor_dir, run, new_cursor)
-    return run
+    cur.commit(spark, cursor_dir, number, max(known) if known else None)
+    return number
 
 
 def published_messages(spark: SparkSession, base: str) -> DataFrame:
     """Everything published by committed runs."""
-    run, _ = cur.last_run(spark, f"{base}/cursor")
-    return (spark.read.parquet(f"{base}/published").where(F.col("run") <= run)
+    last, _ = cur.last_run(spark, f"{base}/cursor")
+    return (spark.read.parquet(f"{base}/published").where(F.col("run") <= last)
             .select("outbox_id", "key", "value"))
 
 
 def outbox_relay(spark: SparkSession, folder: str, out_dir: str | None = None,
-                 overlap: int = OVERLAP) -> DataFrame:
+                 overlap: int = OVERLAP, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Relay the outbox table once and return the published messages."""
     base = out_dir or work_dir(spark, "outbox_relay")
-    relay_once(spark, read_table(spark, folder, "outbox_log"), base, overlap)
+    relay_once(spark, read_table(spark, folder, "outbox_log"), base, overlap,
+               kafka_options=kafka_options)
     return published_messages(spark, base)
 
 
@@ -81,15 +89,11 @@ def relay_store_stream(spark: SparkSession, store_base: str, out_dir: str,
     """Publish the outbox events of an order store (``plans.order_store``)
     as a stream: every order stored by a run becomes one keyed JSON message,
     published once per micro-batch id; the checkpoint remembers which run
-    files were published.  Returns the published messages."""
-    from eventide.sinks.files import publish_topic, read_batches
-    from eventide.streaming.common import run
-
-    schema = spark.read.parquet(f"{store_base}/runs").schema
-    stored = (spark.readStream.schema(schema).option("basePath", f"{store_base}/runs")
-              .parquet(f"{store_base}/runs/*/outcome=stored"))
-    value = F.to_json(F.struct(F.col("order_id"), F.col("total").cast("decimal(31,2)")
-                               .alias("total")), {"ignoreNullFields": "false"})
+    files were published.  Returns the messages published to files; with
+    ``kafka_options`` they are in the topic instead."""
+    stored = stream_folder(spark, f"{store_base}/runs", order_store.RUN_SCHEMA) \
+        .where("outcome = 'stored'")
+    value = F.to_json(F.struct("order_id", "total"), {"ignoreNullFields": "false"})
     events = stored.select(F.lit(topic).alias("topic"), F.col("order_id").alias("key"),
                            value.alias("value"))
 
@@ -100,4 +104,32 @@ def relay_store_stream(spark: SparkSession, store_base: str, out_dir: str,
                 available_now=processing_time is None, processing_time=processing_time)
     if processing_time is not None:
         query.processAllAvailable()
+    if not has_batches(spark, f"{out_dir}/published"):
+        return spark.createDataFrame([], "topic string, key string, value string")
     return read_batches(spark, f"{out_dir}/published")
+
+
+def outbox_relay_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
+                        max_files_per_trigger: int | None = None,
+                        kafka_options: dict[str, str] | None = None) -> DataFrame:
+    """Store placed orders as they arrive and publish their outbox events.
+
+    Each micro-batch of orders is one run of the order store, named by its
+    number, so a batch that is repeated after a stop stores nothing twice.
+    Returns one row per published message, with the total it carries."""
+    base = out_dir or work_dir(spark, "outbox_relay_stream")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        order_store.store_run(drop_copies(batch, ["id"]), f"{base}/store", f"batch-{batch_id}")
+
+    placed = stream_table(spark, folder, "order_placed", max_files_per_trigger)
+    run(placed.writeStream.foreachBatch(store), f"{base}/checkpoints/store")
+    sent = relay_store_stream(spark, f"{base}/store", base, kafka_options=kafka_options)
+    return sent.select("key", F.from_json("value", "total decimal(31,2)")["total"].alias("total"),
+                       "value")
+
+
+# What the stream publishes, but for the spelling of ``value``.
+OUTBOX_STREAM_TOTALS_SQL = f"""
+SELECT order_id AS key, total FROM ({order_store.PLACE_ORDERS_SQL}) o
+"""

@@ -13,7 +13,9 @@ from decimal import Decimal
 import pytest
 
 from eventide.plans import order_store
-from eventide.sinks.database import save_orders, upsert_counts
+from eventide.sinks.database import save_orders, save_trades, upsert_counts
+from eventide.streaming import read_model
+from tests.conftest import data_dir, rows_of
 
 SCHEMA = """
 CREATE TABLE orders (id TEXT PRIMARY KEY, total TEXT);
@@ -22,6 +24,8 @@ CREATE TABLE order_items (id INTEGER PRIMARY KEY AUTOINCREMENT, order_id TEXT NO
 CREATE TABLE outbox (id INTEGER PRIMARY KEY AUTOINCREMENT, order_id TEXT, total TEXT);
 CREATE TABLE stock_count (stock_symbol TEXT PRIMARY KEY, trade_count INTEGER,
   last_updated TEXT);
+CREATE TABLE stock_trade (id INTEGER PRIMARY KEY AUTOINCREMENT, submission_id INTEGER UNIQUE,
+  stock_symbol TEXT, trade_timestamp TEXT, trade_type TEXT, amount TEXT);
 """
 
 
@@ -93,3 +97,24 @@ def test_counts_upserted_absolutely(spark, database):
     with sqlite3.connect(database) as conn:
         assert conn.execute("SELECT stock_symbol, trade_count FROM stock_count ORDER BY 1"
                             ).fetchall() == [("ADBE", 2), ("ZM", 1)]
+
+
+def test_the_database_numbers_appended_trades(spark, database):
+    t = dt.datetime(2026, 3, 1)
+    trades = spark.createDataFrame(
+        [(70, "ADBE", t, "buy", Decimal("1.50")), (80, "ZM", t, "sell", Decimal(2))],
+        "id long, stock_symbol string, trade_timestamp timestamp_ntz, trade_type string, "
+        "amount decimal(10,2)").coalesce(1)
+    for _ in range(2):
+        save_trades(trades, _connector(database))
+    with sqlite3.connect(database) as conn:
+        assert conn.execute("SELECT id, submission_id, stock_symbol FROM stock_trade ORDER BY 1"
+                            ).fetchall() == [(1, 70, "ADBE"), (2, 80, "ZM")]
+
+
+def test_a_stream_keeps_the_database_counts(spark, database, scratch):
+    model = read_model.refresh_stream(spark, data_dir("odd"), f"{scratch}/model",
+                                      connect=_connector(database))
+    with sqlite3.connect(database) as conn:
+        stored = conn.execute("SELECT stock_symbol, trade_count FROM stock_count").fetchall()
+    assert sorted(stored) == rows_of(model.select("stock_symbol", "trade_count"))
