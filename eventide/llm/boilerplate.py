@@ -44,19 +44,35 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
                 F.col("first.place").alias("first_place"))
 
 
+def _first_places(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """``shared`` with the first places as they are in ``lines``."""
+    return lines.join(broadcast_if_small(shared.select("line")), "line", "left_semi") \
+        .groupBy("line").agg(F.min(F.struct("id", "place")).alias("first")) \
+        .select("line", F.col("first.id").alias("first_id"),
+                F.col("first.place").alias("first_place"))
+
+
 def without_boilerplate(docs: DataFrame, min_sites: int = 3, id_column: str = "doc_id",
-                        text: str = "text", site: str = "source") -> DataFrame:
+                        text: str = "text", site: str = "source",
+                        seen: DataFrame | None = None) -> DataFrame:
     """``docs`` with widespread lines removed from ``text`` and the columns
     ``n_lines`` (with more than white space), ``n_shared`` (of these, on
     ``min_sites`` sites or more) and ``n_removed`` added.
 
     A widespread line stays once: at its first place in the document with the
-    smallest id.  Lines match when all their characters do.  Rows without a
+    smallest id.  ``seen`` may be a larger table that ``docs`` was chosen from:
+    sites are then counted there, while the line that stays is one of ``docs``.
+    Lines match when all their characters do.  Rows without a
     site count as one site of their own; null and empty texts stay as they
     are; repeated rows are all returned and treated alike.
     """
     lines = stored(_lines(docs, id_column, text, site), "lines")
-    shared = stored(widespread_lines(lines, min_sites), "shared")
+    if seen is None:
+        shared = stored(widespread_lines(lines, min_sites), "shared")
+    else:
+        everywhere = stored(_lines(seen, id_column, text, site), "lines")
+        shared = stored(widespread_lines(everywhere, min_sites), "shared")
+        shared = stored(_first_places(lines, shared), "shared")
     own_id, digest, spread, drop = spare_names(docs, "id", "digest", "spread", "drop")
     drops = stored(
         lines.join(broadcast_if_small(shared), "line")
