@@ -127,6 +127,25 @@ def _compare(radius: int):
     return links
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int, id_column: str, text: str,
+             tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The columns of ``near_duplicates``, and ``lead``: one fingerprint of each group."""
+    rows = stored(with_fingerprint(
+        docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")), shingle)
+        .select("id", "fingerprint"), "fingerprints")
+    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    tiles = stored(_tiles(prints.select("fingerprint"), tile_rows), "tiles")
+    groups = connected_components(
+        _close_tiles(tiles, radius).mapInArrow(_compare(radius), "a long, b long"))
+    classes = prints.join(groups, prints.fingerprint == groups.node, "left") \
+        .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("lead"))
+    least = classes.groupBy("lead").agg(F.min("least").alias("component_id"))
+    classes = stored(classes.join(least, "lead").select("fingerprint", "component_id", "lead"),
+                     "classes")
+    return rows.join(classes, "fingerprint") \
+        .select(F.col("id").alias(id_column), "fingerprint", "component_id", "lead")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3,
                     id_column: str = "doc_id", text: str = "text",
                     tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -139,34 +158,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3,
     and a group of them alone has a null component.  Other columns of
     ``docs`` are not read.
     """
-    rows = stored(with_fingerprint(
-        docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")), shingle)
-        .select("id", "fingerprint"), "fingerprints")
-    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    tiles = stored(_tiles(prints.select("fingerprint"), tile_rows), "tiles")
-    groups = connected_components(
-        _close_tiles(tiles, radius).mapInArrow(_compare(radius), "a long, b long"))
-    classes = prints.join(groups, prints.fingerprint == groups.node, "left") \
-        .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("class"))
-    least = classes.groupBy("class").agg(F.min("least").alias("component_id"))
-    classes = stored(classes.join(least, "class").select("fingerprint", "component_id"),
-                     "classes")
-    return rows.join(classes, "fingerprint") \
-        .select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    return _grouped(docs, shingle, radius, id_column, text, tile_rows).drop("lead")
 
 
 def representatives(docs: DataFrame, shingle: int = 3, radius: int = 3,
                     id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: that with the
-    smallest id.  Where rows share that id, one of each text stays.  Rows
-    without an id are all kept, since nothing tells them apart."""
-    head, rows = spare_names(docs, "head", "rows")
-    heads = stored(near_duplicates(docs, shingle, radius, id_column, text)
-                   .where(F.col(id_column) == F.col("component_id"))
+    smallest id.  Where rows share that id, one of each text stays.  Of a
+    group without any id, one row stays."""
+    head, rows, own = spare_names(docs, "head", "rows", "own")
+    groups = _grouped(docs, shingle, radius, id_column, text)
+    heads = stored(groups.where(F.col(id_column) == F.col("component_id"))
                    .groupBy(F.col(id_column).alias(head)).agg(F.count("*").alias(rows)),
                    "heads")
     kept = docs.join(broadcast_if_small(heads.select(head)),
                      docs[id_column] == F.col(head), "left_semi")
     if heads.where(F.col(rows) > 1).limit(1).count():
         kept = kept.dropDuplicates([id_column, text])
-    return kept.union(docs.where(F.col(id_column).isNull()))
+    # a group's lead is the fingerprint of at least one of its rows
+    leads = stored(groups.where("component_id is null").select(F.col("lead").alias(head))
+                   .distinct(), "leads")
+    nameless = with_fingerprint(docs.where(F.col(id_column).isNull()), shingle, text, own) \
+        .dropDuplicates([own])
+    return kept.union(nameless.join(broadcast_if_small(leads), F.col(own) == F.col(head),
+                                    "left_semi").drop(own))

@@ -93,6 +93,15 @@ def test_one_text_of_each_group_stays(spark):
     assert simhash.representatives(docs.limit(0)).count() == 0
 
 
+def test_one_text_of_each_group_without_ids_stays(spark):
+    words = [f"w{i}" for i in range(300)]
+    near = [" ".join(words[:i] + ["other"] + words[i + 1:]) for i in range(0, 300, 30)]
+    rows = [(None, t, "s", "x", i) for i, t in enumerate(near + near[:3] + ["alone here"] * 4)]
+    rows += [(7, "with an id", "s", "x", 1), (None, "with an id", "s", "x", 2)]
+    kept = simhash.representatives(spark.createDataFrame(rows, DOC), radius=12).collect()
+    assert sorted((r.doc_id or 0, r.text in near) for r in kept) == [(0, False), (0, True), (7, False)]
+
+
 @pytest.mark.parametrize("tile_rows", [2048, 5])
 def test_vector_groups(spark, tile_rows):
     rng = np.random.default_rng(1)
