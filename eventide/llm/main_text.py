@@ -47,20 +47,23 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "beside", "chars", "tags", "link_chars", "link_tags", "total",
-                 "last")
+    __slots__ = ("tag", "parent", "beside", "named", "chars", "tags", "link_chars", "link_tags",
+                 "total", "last")
 
-    def __init__(self, tag: str, parent: int, beside: bool):
-        self.tag, self.parent, self.beside = tag, parent, beside
+    def __init__(self, tag: str, parent: int, beside: bool, named: bool = False):
+        self.tag, self.parent, self.beside, self.named = tag, parent, beside, named
         self.chars = self.link_chars = self.link_tags = 0
         self.tags, self.total, self.last = 1, 0.0, 0
 
 
 def _is_beside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ("html", "body", "main", "article"):
+    return tag not in ("main", "article") and bool(
+        tag in BESIDE or tag == "header" and not in_article or _HIDDEN.search(attributes))
+
+
+def _is_named_beside(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in ("main", "article"):
         return False
-    if tag in BESIDE or tag == "header" and not in_article or _HIDDEN.search(attributes):
-        return True
     words = {w.lower() for found in _NAMES.findall(attributes) for w in _NAME_WORDS.findall("".join(found))}
     return not BESIDE_WORDS.isdisjoint(words - {"header"} if in_article else words)
 
@@ -124,7 +127,8 @@ def _parse(html: str) -> tuple[list[_Node], list[tuple[int, str]]]:
         if tag in ("html", "body"):
             continue
         above = open_[-1]
-        nodes.append(_Node(tag, above, nodes[above].beside or _is_beside(tag, attributes, articles > 0)))
+        nodes.append(_Node(tag, above, nodes[above].beside or _is_beside(tag, attributes, articles > 0),
+                           _is_named_beside(tag, attributes, articles > 0)))
         if tag in VOID:
             nodes[-1].last = len(nodes) - 1
         else:
@@ -135,6 +139,41 @@ def _parse(html: str) -> tuple[list[_Node], list[tuple[int, str]]]:
     return nodes, texts
 
 
+def _leave_out_named(nodes: list[_Node]) -> None:
+    """Mark blocks as side matter by their names, but not those around the article.
+
+    A name may speak of what else is on the page, as "with-sidebar" does.  So
+    it doesn't count on a block around the main element, around an article
+    longer than all that stays without named blocks, or with most of the
+    page's plain text when next to nothing stays without it.
+    """
+    if not any(n.named for n in nodes):
+        return
+    text = [n.chars - n.link_chars for n in nodes]  # outside links, of whole blocks
+    stays = text.copy()  # the same without named blocks
+    for i in range(len(nodes) - 1, 0, -1):
+        if not nodes[i].beside:
+            text[nodes[i].parent] += text[i]
+            stays[nodes[i].parent] += 0 if nodes[i].named else stays[i]
+    kept = stays[0]
+    around = [i for i, n in enumerate(nodes) if n.tag == "main" and not n.beside]
+    articles = [i for i, n in enumerate(nodes) if n.tag == "article" and not n.beside]
+    longest = max(articles, key=lambda i: text[i], default=0)
+    if not around and text[longest] > kept:
+        around = [longest]
+    for at in around:
+        while at > 0:
+            kept += stays[at] if nodes[at].named else 0
+            nodes[at].named = False
+            at = nodes[at].parent
+    for i, node in enumerate(nodes[1:], 1):
+        if node.named and not nodes[node.parent].beside \
+                and 2 * text[i] > text[0] and text[i] > 10 * kept:
+            kept += stays[i]
+            node.named = False
+        node.beside = node.beside or node.named or nodes[node.parent].beside
+
+
 def _density(node: _Node, page: _Node) -> float:
     """Characters per tag, lowered by the share of links in characters and tags."""
     if not node.chars:
@@ -159,6 +198,7 @@ def main_text(html: str | None) -> str:
     pages without text and null ones.
     """
     nodes, texts = _parse(html or "")
+    _leave_out_named(nodes)
     for node in reversed(nodes[1:]):
         if not node.beside:
             above = nodes[node.parent]

@@ -91,6 +91,27 @@ def test_page_text(spark):
     assert [r[0] for r in got] == [want, "", "", "plain words", "cut of", "", ""]
 
 
+@pytest.mark.parametrize("name", ["content with-sidebar", "has-comments", "page no-header"])
+def test_names_around_the_article_do_not_remove_it(name):
+    want = main_text.main_text(PAGE)
+    around = PAGE.replace("<body class=blog>", f'<body><div class="{name}">') \
+        .replace("</body>", "</div></body>")
+    for tag in ("article", "main"):
+        page = around.replace("<div id=main-content>", f"<{tag}>") \
+            .replace("</script></div>", f"</script></{tag}>")
+        assert main_text.main_text(page) == want
+    long = "Many words of the article stand here, one after the other. " * 9
+    page = f'<nav>x</nav><div class="{name}"><p>{long}</p><p>{long}</p>' \
+           f'<div class=comments><p>{long}</p></div></div><div class=footer>nobody</div>'
+    assert main_text.main_text(page) == "\n".join([long.strip()] * 2)
+
+
+def test_comments_longer_than_the_article_stay_out():
+    reply = "<article><p>A reader writes far more than the author did.</p></article>"
+    page = f"<div><p>A short article.</p><p>It has an end.</p></div><div id=comments>{reply * 3}</div>"
+    assert main_text.main_text(page.replace("article>", "div>")) == "A short article.\nIt has an end."
+
+
 def test_toxicity_of_texts_held_out(spark):
     rng = random.Random(6)
     plain = ["".join(rng.choices("aeiostnr", k=rng.randint(2, 8))) for _ in range(400)]
