@@ -48,6 +48,17 @@ def _places(words: str, part: str) -> Iterator[int]:
         at = words.find(part, at + 1)
 
 
+def _matches(pattern: regex.Pattern, words: str, start: int, end: int,
+             least: int) -> Iterator[regex.Match]:
+    """All matches between two places.  The pattern finds the best match first
+    and goes on behind it, so what stands before it is searched again."""
+    for found in pattern.finditer(words, start, end):
+        if found.start() - start >= least:
+            yield from _matches(pattern, words, start, found.start(), least)
+        yield found
+        start = found.end()
+
+
 class NoticeSearch:
     """Finds ``phrases`` word by word and ``notices`` within their edits."""
 
@@ -72,7 +83,7 @@ class NoticeSearch:
                 else:
                     reach.append([start, end])
             for start, end in reach:
-                for found in pattern.finditer(words, start, end):
+                for found in _matches(pattern, words, start, end, len(notice) - edits):
                     yield label, found.start(), found.end(), sum(found.fuzzy_counts), len(notice)
 
     def spans(self, text: str | None) -> tuple[int, list[dict]]:

@@ -27,6 +27,14 @@ def test_notices_with_errors():
     assert search.spans(None) == search.spans(" . ") == (0, [])
 
 
+def test_misspelled_notices_beside_better_ones():
+    good, bad, worse = "general public license", "general public licence", "genral public licence"
+    for order in [(bad, good), (worse, bad, good), (good, bad, good), (bad, worse, bad), (bad,) * 9]:
+        spans = licenses.NoticeSearch().spans(" or ".join(order))[1]
+        assert [(s["word"], s["edits"]) for s in spans] == [
+            (4 * i, [good, bad, worse].index(text)) for i, text in enumerate(order)]
+
+
 def test_every_notice_within_its_edits_is_found():
     rng = random.Random(4)
     for notice, label, edits in licenses.NOTICES:
