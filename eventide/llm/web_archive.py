@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,6 +31,8 @@ READ_BYTES = 1 << 18
 #: Record ids are URIs of this form.
 RECORD_URI = "urn:record:"
 
+#: Characters that stand in a header as they are; others are percent-encoded.
+_PLAIN = "".join(map(chr, range(0x21, 0x7F)))
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {}\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNKS = ("file string, record long, record_type string, record_id string, uri string, "
@@ -70,7 +73,7 @@ def _header(row: dict) -> bytes:
              "Content-Type: application/http; msgtype=response",
              f"Content-Length: {len(http) + (0 if revisit else row['bytes'])}"]
     if row["uri"]:
-        lines.append(f"WARC-Target-URI: {re.sub(r'[^!-~]', '', row['uri'])}")
+        lines.append(f"WARC-Target-URI: {quote(row['uri'], safe=_PLAIN)}")
     if revisit:
         lines += [f"WARC-Refers-To: <{RECORD_URI}{row['refers_to']}>", f"WARC-Profile: {_PROFILE}"]
     return ("\r\n".join(lines) + "\r\n\r\n" + http).encode()
@@ -103,6 +106,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, payload: str = "
 
     ``folder`` may be on any store that all executors reach; by default it is
     new, below the cluster's shared folder.  Null payloads count as empty.
+    White space and non-ASCII characters of an address are percent-encoded.
     Each attempt at a task writes a file of its own, and only the files
     returned count, so a task that is lost and run again repeats nothing.
     """

@@ -181,6 +181,15 @@ def test_archives_round_trip(spark, monkeypatch, chunk_bytes):
     assert large.where("record_type = 'revisit'").count() == 0
 
 
+def test_addresses_in_archives_keep_all_characters(spark):
+    urls = ["http://x.example/a%20b?q=1#c", "http://x.example/straße/日本 1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string") \
+        .withColumn("html", F.col("url"))
+    found = web_archive.records(web_archive.read_archives(web_archive.write_archives(pages)))
+    assert {r.record_id: r.uri for r in found.collect()} == {
+        "0": urls[0], "1": "http://x.example/stra%C3%9Fe/%E6%97%A5%E6%9C%AC%201"}
+
+
 def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
