@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (boilerplate, credentials, embeddings, licenses, main_text, overlap,
-                          pieces, simhash, toxicity, web_archive)
+from eventide.llm import (boilerplate, credentials, embeddings, licenses, main_text, mixture,
+                          overlap, phrases, pieces, simhash, toxicity, web_archive)
+from eventide.llm.tables import word_count
 from eventide.sources.tables import read_table
 
 #: Texts with a higher toxicity score count as toxic.
@@ -131,3 +132,20 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, radius=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
                         .alias("fingerprint"), "component_id")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix half as large again as the corpus.
+
+    Sources weigh 5, 2 and 1 in turn, and no document is taken more than twice."""
+    weight = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.col("place") - 1) % 3 + 1)
+    plan = mixture.copies(read_table(spark, folder, "documents"), word_count(F.col("text")),
+                          weight, share=1.5, limit=2.0)
+    return plan.select("doc_id", "size", "source_size", "target",
+                       (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that are tied most firmly, per language."""
+    return phrases.collocations(read_table(spark, folder, "documents"), longest=3, least=10,
+                                top=2000)

@@ -48,3 +48,8 @@ def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z, and no other letter, in lower case; null becomes empty."""
     return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
                        "abcdefghijklmnopqrstuvwxyz")
+
+
+def word_count(text: Column) -> Column:
+    """How many runs of characters other than spaces, tabs and line ends; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
