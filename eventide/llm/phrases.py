@@ -64,6 +64,8 @@ def _count_block(langs: pa.Array, texts: list[bytes], longest: int,
     if longest > 1:
         suffixes = suffixes.filter(pc.greater_equal(suffixes["w1"], 0))
     counts = suffixes.group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
+    if longest > 1:  # like next to like: half the bytes to send
+        counts = counts.sort_by([("w0", "ascending"), ("w1", "ascending")])
     place = [pc.if_else(pc.less(counts[f"w{k}"], 0), None, counts[f"w{k}"])
              for k in range(longest)]
     spelled = [spelling.take(p.combine_chunks()) for p in place]
@@ -141,8 +143,9 @@ def equal_parts(keys: np.ndarray, weights: np.ndarray, least: int, whole_from: i
 
 def _merge(table: pa.Table) -> pa.Table:
     """Add up rows of the same phrase; groups stay in order."""
-    return table.group_by(["route", "lang", "phrase", "common"], use_threads=False) \
-        .aggregate([("n", "sum")]).rename_columns(["route", "lang", "phrase", "common", "n"])
+    same = ["route", "lang", "phrase", "common"]
+    merged = table.group_by(same, use_threads=False).aggregate([("n", "sum")])
+    return merged.rename_columns([*same, "n"]).select(table.column_names).cast(table.schema)
 
 
 def _frequent(suffixes: DataFrame, longest: int, least: int) -> DataFrame:
@@ -170,8 +173,9 @@ def _frequent(suffixes: DataFrame, longest: int, least: int) -> DataFrame:
 
     lead = F.when(F.col("common"), F.col("phrase")) \
         .otherwise(F.substring_index("phrase", " ", 2))
-    return suffixes.withColumn("route", F.xxhash64("lang", lead)) \
-        .repartition("route").sortWithinPartitions("route") \
+    # the number that orders the leads is cheaper to work out again than to send
+    return suffixes.repartition("lang", lead) \
+        .withColumn("route", F.xxhash64("lang", lead)).sortWithinPartitions("route") \
         .mapInArrow(sort, "lang string, phrase string, n long") \
         .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
