@@ -8,9 +8,14 @@ the file footer (streams never infer schemas from data).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from eventide.session import is_directory
 
+#: The file source skips files that are so much older than the newest it has
+#: seen.  Copied and restored files keep old times, so nothing is too old here.
+MAX_FILE_AGE = "36500d"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -21,6 +26,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The table as a stream from its earliest data.
@@ -31,10 +43,7 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     many files.
     """
     path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _reader(spark, spark.read.parquet(path).schema, max_files_per_trigger)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
@@ -43,7 +52,4 @@ def stream_table(spark: SparkSession, folder: str, name: str,
 def stream_folder(spark: SparkSession, path: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet files (for example one that a job appends to) as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return _reader(spark, schema, max_files_per_trigger).parquet(path)

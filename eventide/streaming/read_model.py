@@ -1,13 +1,14 @@
 """Incremental refresh of the per-symbol trade count read model.
 
-Each run reads trades with an id above the stored cursor minus an overlap
-(ids commit slightly out of order), validates them and sets invalid ones
-aside with their reason.  Valid ids not applied before (checked against the
-ledger of applied ids, only within the overlap range) are counted per
-symbol and added to the stored counts, so every count stays absolute: the
-number of distinct valid ids of the symbol in the whole log.  The run then
-writes the ledger entries, the new counts and finally the cursor, which
-commits the run.  Replaying any part of the log applies no id twice.
+Each run reads the trades that no earlier run counted, however late their ids
+committed (``sources.incremental``), validates them and sets invalid ones aside
+with their reason.  It adds the rest to the stored counts, so every count stays
+absolute: the number of distinct valid ids of the symbol in the whole log.
+Replaying any part of the log counts no id twice.
+
+The counts are split by a hash of the symbol.  A run writes only the parts whose
+symbols it saw, beside a list of each part's latest version, and then commits
+the read.
 
 The published read model is the counts with ``as_of`` (the greatest valid
 trade time seen) plus the rows of the previous snapshot for symbols that
@@ -22,67 +23,63 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.dedupe import drop_copies
 from eventide.operators import checks
 from eventide.session import work_dir
 from eventide.sinks.database import upsert_counts
-from eventide.sinks.files import has_batches, write_once
+from eventide.sinks.files import write_once
+from eventide.sources.incremental import begin_read, commit_read, last_read
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming import cursor as cur
 from eventide.streaming.common import run
 
-OVERLAP = 10_000
-
-
-def refresh_once(spark: SparkSession, trades: DataFrame, base: str,
-                 overlap: int | None = OVERLAP) -> int:
-    """Apply the trades after the cursor; returns the committed run number.
-    Without an ``overlap`` all given trades are applied, whatever their ids."""
-    cursor_dir, ledger_dir = f"{base}/cursor", f"{base}/ledger"
-    counts_dir, rejected_dir = f"{base}/counts", f"{base}/rejected"
-    previous, cursor = cur.last_run(spark, cursor_dir)
-    number = previous + 1
-    batch = checks.validate_trades(drop_copies(cur.after(trades, "id", cursor, overlap),
-                                                       ["id"]))
-    fresh = batch.where("accepted")
-    earlier = None
-    if previous >= 0:  # only ids in the range of this run's can have been handled before
-        low, high = cur.after(trades, "id", cursor, overlap).agg(F.min("id"), F.max("id")).first()
-        earlier = (F.col("run") <= previous) & F.col("id").between(low, high)
-    if earlier is not None and has_batches(spark, ledger_dir):
-        applied = spark.read.parquet(ledger_dir).where(earlier).select("id")
-        fresh = fresh.join(applied, on="id", how="left_anti")
-    write_once(fresh.select("id", "stock_symbol", "trade_timestamp"), f"{ledger_dir}/run={number}")
-    rejected = batch.where("NOT accepted").drop("accepted")
-    if earlier is not None and has_batches(spark, rejected_dir):
-        set_aside = spark.read.parquet(rejected_dir).where(earlier).select("id")
-        rejected = rejected.join(set_aside, on="id", how="left_anti")
-    write_once(rejected, f"{rejected_dir}/run={number}")
-    added = spark.read.parquet(f"{ledger_dir}/run={number}")
-    delta = added.groupBy("stock_symbol").agg(F.count(F.lit(1)).alias("_added"),
-                                              F.max("trade_timestamp").alias("_latest"))
-    if previous >= 0:
-        old = spark.read.parquet(f"{counts_dir}/run={previous}")
-        merged = old.join(delta, on="stock_symbol", how="full_outer").select(
-            "stock_symbol",
-            (F.coalesce("trade_count", F.lit(0)) + F.coalesce("_added", F.lit(0)))
-            .alias("trade_count"),
-            F.greatest("latest_trade", "_latest").alias("latest_trade"))
-    else:
-        merged = delta.select("stock_symbol", F.col("_added").alias("trade_count"),
-                              F.col("_latest").alias("latest_trade"))
-    write_once(merged, f"{counts_dir}/run={number}")
-    high = spark.read.parquet(f"{base}/ledger/run={number}").agg(F.max("id")).first()[0]
-    known = [v for v in (cursor, high) if v is not None]
-    cur.commit(spark, cursor_dir, number, max(known) if known else None)
+#: The counts are stored in so many parts.
+PARTS = 64
+_COUNTS = "stock_symbol string, trade_count long, latest_trade timestamp_ntz"
+
+
+def _versions(spark: SparkSession, base: str, number: int) -> dict[int, int]:
+    """The run that last wrote each part, as of run ``number``."""
+    if number < 0:
+        return {}
+    return {r["part"]: r["version"]
+            for r in spark.read.parquet(f"{base}/versions/run={number}").collect()}
+
+
+def _counts(spark: SparkSession, base: str, versions: dict[int, int]) -> DataFrame:
+    """(stock_symbol, trade_count, latest_trade) of the given parts."""
+    paths = [f"{base}/counts/run={run}/part={part}" for part, run in versions.items()]
+    if not paths:
+        return spark.createDataFrame([], _COUNTS)
+    return spark.read.schema(_COUNTS).parquet(*paths)
+
+
+def refresh_once(spark: SparkSession, trades: DataFrame, base: str) -> int:
+    """Count the trades that are new; returns the committed run number."""
+    number, fresh = begin_read(trades, "id", base)
+    checked = checks.validate_trades(fresh)
+    write_once(checked.where("NOT accepted").drop("accepted"), f"{base}/rejected/run={number}")
+    part = F.pmod(F.xxhash64("stock_symbol"), F.lit(PARTS)).cast("int")
+    write_once(checked.where("accepted").groupBy("stock_symbol", part.alias("part")).agg(
+        F.count("*").alias("trade_count"), F.max("trade_timestamp").alias("latest_trade")),
+        f"{base}/added/run={number}")
+    added = spark.read.parquet(f"{base}/added/run={number}")
+    changed = {r["part"] for r in added.select("part").distinct().collect()}
+    versions = _versions(spark, base, number - 1)
+    before = _counts(spark, base, {p: run for p, run in versions.items() if p in changed})
+    write_once(before.withColumn("part", part).unionByName(added).groupBy("part", "stock_symbol")
+               .agg(F.sum("trade_count").alias("trade_count"),
+                    F.max("latest_trade").alias("latest_trade")).repartition("part"),
+               f"{base}/counts/run={number}", partition_by=("part",))
+    versions |= dict.fromkeys(changed, number)
+    write_once(spark.createDataFrame(list(versions.items()), "part int, version int"),
+               f"{base}/versions/run={number}")
+    commit_read(spark, base, number)
     return number
 
 
 def read_model(spark: SparkSession, base: str, snapshot: DataFrame,
                as_of: dt.datetime | None = None) -> DataFrame:
     """The read model as of the last committed run."""
-    number, _ = cur.last_run(spark, f"{base}/cursor")
-    counts = spark.read.parquet(f"{base}/counts/run={number}")
+    counts = _counts(spark, base, _versions(spark, base, last_read(spark, base)))
     if as_of is None:
         as_of = counts.agg(F.max("latest_trade")).first()[0]
     stamp = F.lit(as_of.isoformat(sep=" ") if as_of is not None else None).cast("timestamp_ntz")
@@ -93,11 +90,11 @@ def read_model(spark: SparkSession, base: str, snapshot: DataFrame,
 
 
 def trade_read_model(spark: SparkSession, folder: str, out_dir: str | None = None,
-                     overlap: int = OVERLAP, as_of: dt.datetime | None = None) -> DataFrame:
+                     as_of: dt.datetime | None = None) -> DataFrame:
     """Refresh the read model from the trade log once and return it, stamped
     with ``as_of`` or else the greatest valid trade time."""
     base = out_dir or work_dir(spark, "trade_read_model")
-    refresh_once(spark, read_table(spark, folder, "stock_trade"), base, overlap)
+    refresh_once(spark, read_table(spark, folder, "stock_trade"), base)
     return read_model(spark, base, read_table(spark, folder, "stock_count"), as_of)
 
 
@@ -106,15 +103,15 @@ def refresh_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
                    connect: Callable[[], object] | None = None) -> DataFrame:
     """Keep the read model current from the trade log as a stream: every
     micro-batch is applied like one refresh run (a replayed batch finds its
-    ids in the ledger and changes nothing).  Files may come in any order of
-    ids: the cursor doesn't limit a micro-batch.  With ``connect``, which opens
-    a database connection, each micro-batch also upserts the counts into the
-    table ``stock_count`` there.  Returns the read model."""
+    ids handled and changes nothing), whatever the order of files.  With
+    ``connect``, which opens a database connection, each micro-batch also
+    upserts the counts into the table ``stock_count`` there.  Returns the read
+    model."""
     base = out_dir or work_dir(spark, "refresh_stream")
     snapshot = read_table(spark, folder, "stock_count")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh_once(spark, batch, base, overlap=None)
+        refresh_once(spark, batch, base)
         if connect is not None:
             upsert_counts(read_model(spark, base, snapshot), connect)
 

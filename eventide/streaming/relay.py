@@ -1,11 +1,11 @@
 """Outbox relay: publish every committed outbox event once as a keyed JSON
 message.
 
-Each run reads events with an id above the stored cursor minus an overlap,
-drops ids already published, publishes the rest (key = order id, value =
-``{"order_id": ..., "total": ...}`` with nulls written out) and only then
-stores the new cursor.  A run that stops midway left no cursor, so the next
-run redoes it and skips what was already published.
+Each run reads the events that no earlier run published, however late their ids
+committed (``sources.incremental``), publishes them (key = order id, value =
+``{"order_id": ..., "total": ...}`` with nulls written out) and only then counts
+them as handled.  A run that stops midway is taken up with the same events and
+skips what was already published.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ from eventide.operators.dedupe import drop_copies
 from eventide.session import work_dir
 from eventide.plans import order_store
 from eventide.sinks.files import has_batches, publish_topic, read_batches, to_kafka, write_once
+from eventide.sources.incremental import begin_read, commit_read, last_read
 from eventide.sources.tables import read_table, stream_folder, stream_table
-from eventide.streaming import cursor as cur
 from eventide.streaming.common import run
 
-OVERLAP = 10_000
 TOPIC = "outbox"
 
 
@@ -32,45 +31,33 @@ def messages(events: DataFrame, topic: str = TOPIC) -> DataFrame:
                          F.col("order_id").alias("key"), value.alias("value"))
 
 
-def relay_once(spark: SparkSession, events: DataFrame, base: str, overlap: int = OVERLAP,
-               topic: str = TOPIC, kafka_options: dict[str, str] | None = None) -> int:
+def relay_once(spark: SparkSession, events: DataFrame, base: str, topic: str = TOPIC,
+               kafka_options: dict[str, str] | None = None) -> int:
     """One relay run over ``events`` (the outbox table); returns the run number.
 
     With ``kafka_options`` the run's messages also go to the Kafka topic before
-    the cursor commits the run.  A run that stops between the two sends them
-    again, so consumers there should key on the order id."""
-    published_dir, cursor_dir = f"{base}/published", f"{base}/cursor"
-    last, cursor = cur.last_run(spark, cursor_dir)
-    number = last + 1
-    fresh = drop_copies(cur.after(events, "id", cursor, overlap), ["id"])
-    if has_batches(spark, published_dir):
-        seen = spark.read.parquet(published_dir).where(F.col("run") < number)
-        seen = cur.after(seen, "outbox_id", cursor, overlap).select(F.col("outbox_id").alias("id"))
-        fresh = fresh.join(seen, on="id", how="left_anti")
-    out = f"{published_dir}/run={number}"
+    the run is committed.  A run that stops between the two sends them again, so
+    consumers there should key on the order id."""
+    number, fresh = begin_read(events, "id", base)
+    out = f"{base}/published/run={number}"
     write_once(messages(fresh, topic), out)
-    published = spark.read.parquet(out)
     if kafka_options:
-        to_kafka(published, kafka_options)
-    high = published.agg(F.max("outbox_id")).first()[0]
-    known = [v for v in (cursor, high) if v is not None]
-    cur.commit(spark, cursor_dir, number, max(known) if known else None)
+        to_kafka(spark.read.parquet(out), kafka_options)
+    commit_read(spark, base, number)
     return number
 
 
 def published_messages(spark: SparkSession, base: str) -> DataFrame:
     """Everything published by committed runs."""
-    last, _ = cur.last_run(spark, f"{base}/cursor")
-    return (spark.read.parquet(f"{base}/published").where(F.col("run") <= last)
+    return (spark.read.parquet(f"{base}/published").where(F.col("run") <= last_read(spark, base))
             .select("outbox_id", "key", "value"))
 
 
 def outbox_relay(spark: SparkSession, folder: str, out_dir: str | None = None,
-                 overlap: int = OVERLAP, kafka_options: dict[str, str] | None = None) -> DataFrame:
+                 kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Relay the outbox table once and return the published messages."""
     base = out_dir or work_dir(spark, "outbox_relay")
-    relay_once(spark, read_table(spark, folder, "outbox_log"), base, overlap,
-               kafka_options=kafka_options)
+    relay_once(spark, read_table(spark, folder, "outbox_log"), base, kafka_options=kafka_options)
     return published_messages(spark, base)
 
 

@@ -70,10 +70,9 @@ def test_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
 
 
-def test_cursor_reaches_the_scan(spark):
-    from eventide.sources.incremental import parquet_after
+def test_handled_ranges_reach_the_scan(spark):
+    from eventide.sources.incremental import outside
 
-    df = parquet_after(spark, f"{data_dir('sf0.01')}/stock_trade.parquet", "id", 3000, 100)
-    plan = plan_of(df)
-    assert "GreaterThan(id,2900)" in plan.replace(" ", "")
-    assert df.agg({"id": "min"}).first()[0] > 2900
+    trades = spark.read.parquet(f"{data_dir('sf0.01')}/stock_trade.parquet")
+    plan = plan_of(outside(trades, "id", [(0, 2999)])).replace(" ", "")
+    assert "Or(LessThan(id,0),GreaterThan(id,2999))" in plan
