@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import bind, broadcast_if_small, spare_names, stored
+from eventide.llm.tables import bind, broadcast_if_small, set_apart, spare_names, stored
 
 #: Sketches have 2 ** SKETCH_BITS registers: a standard error of 6.5 %.
 SKETCH_BITS = 8
@@ -84,10 +84,15 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 3, id_column: str = "d
     parts = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(drop))
     count = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"(?m)[^\n]*[^\s][^\n]*"))
-    # about a fifth of the documents have an entry: too many to send to every executor
-    return docs.join(drops,
-                     docs[id_column].eqNullSafe(F.col(own_id))
-                     & (F.xxhash64(docs[text]) == F.col(digest)), "left") \
+    near_id, near_digest = spare_names(docs, "near_id", "near_digest")
+    keyed = docs.withColumns({near_id: F.col(id_column), near_digest: F.xxhash64(text)})
+    # only texts with a shared line are shuffled
+    near, others = set_apart(keyed, [near_id, near_digest], drops.select(own_id, digest))
+    near = near.join(drops, F.col(near_id).eqNullSafe(F.col(own_id))
+                     & (F.col(near_digest) == F.col(digest)), "left")
+    others = others.select("*", *[F.lit(None).cast(drops.schema[c].dataType).alias(c)
+                                  for c in drops.columns])
+    return near.unionByName(others) \
         .withColumns({
             "n_lines": count.cast("long"),
             "n_shared": F.coalesce(F.size(spread), F.lit(0)).cast("long"),
@@ -95,4 +100,4 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 3, id_column: str = "d
             text: F.when(F.size(drop) > 0, F.array_join(
                 bind(parts, lambda p: F.transform(kept, lambda i: F.get(p, i))), "\n"))
             .otherwise(F.col(text))}) \
-        .drop(own_id, digest, spread, drop)
+        .drop(own_id, digest, spread, drop, near_id, near_digest)

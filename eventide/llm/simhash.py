@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components, merge_links
-from eventide.llm.tables import broadcast_if_small, spare_names, stored
+from eventide.llm.tables import broadcast_if_small, set_apart, spare_names, stored
 
 #: Words taken from a text at a time, so that memory doesn't follow its length.
 WORDS_AT_ONCE = 200_000
@@ -166,14 +166,17 @@ def representatives(docs: DataFrame, shingle: int = 3, radius: int = 3,
     """``docs`` with one row of each group of near-duplicates: that with the
     smallest id.  Where rows share that id, one of each text stays.  Of a
     group without any id, one row stays."""
-    head, rows, own = spare_names(docs, "head", "rows", "own")
+    head, own = spare_names(docs, "head", "own")
     groups = _grouped(docs, shingle, radius, id_column, text)
-    heads = stored(groups.where(F.col(id_column) == F.col("component_id"))
-                   .groupBy(F.col(id_column).alias(head)).agg(F.count("*").alias(rows)),
-                   "heads")
-    kept = docs.join(broadcast_if_small(heads.select(head)),
-                     docs[id_column] == F.col(head), "left_semi")
-    if heads.where(F.col(rows) > 1).limit(1).count():
+    ids = stored(groups.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias(head))
+                 .agg(F.sum((F.col(id_column) == F.col("component_id")).cast("int")).alias("leads")),
+                 "ids")
+    # most texts stay: look for the ones that go, and leave the others where they are
+    gone = ids.where("leads = 0").select(head)
+    near, others = set_apart(docs.where(F.col(id_column).isNotNull()), [id_column], gone)
+    kept = others.union(near.join(broadcast_if_small(gone), near[id_column] == F.col(head),
+                                  "left_anti"))
+    if ids.where("leads > 1").limit(1).count():
         kept = kept.dropDuplicates([id_column, text])
     # a group's lead is the fingerprint of at least one of its rows
     leads = stored(groups.where("component_id is null").select(F.col("lead").alias(head))

@@ -9,6 +9,8 @@ from eventide.session import work_dir
 
 #: Rows of two or three numbers that a broadcast may hold (some tens of MB).
 BROADCAST_ROWS = 500_000
+#: Bits that stand for the keys of a table, in blocks of one row each.
+_BITS, _BLOCK = 1 << 26, 1 << 15
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -29,6 +31,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def set_apart(docs: DataFrame, keys: list[str], few: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(near, others): the rows of ``docs`` whose ``keys`` may be in ``few``, and
+    those whose keys are not.
+
+    ``few`` has the keys as its only columns.  All tasks get one bit for each
+    hash of a key, 8 MB at most, so that whole texts need not be shuffled to
+    find out that nothing is joined to them.  Join ``near`` by its keys: now and
+    then another key has the same bit.
+    """
+    block, bits, bit = spare_names(docs, "block", "bits", "bit")
+    place = lambda cols: F.pmod(F.xxhash64(*cols), F.lit(_BITS))
+    found = stored(few.select(place(few.columns).alias("bit")).groupBy(
+        F.floor(F.col("bit") / _BLOCK).alias(block)).agg(
+        F.bitmap_construct_agg(F.col("bit") % _BLOCK).alias(bits)), "bits")
+    marked = docs.withColumn(bit, place(keys)) \
+        .join(F.broadcast(found), F.floor(F.col(bit) / _BLOCK) == F.col(block), "left")
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(F.col(bit) % _BLOCK / 8) + 1).cast("int"),
+                                    F.lit(1))), 16, 10).cast("int")
+    hit = F.coalesce(F.getbit(byte, (F.col(bit) % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(hit).select(docs.columns), marked.where(~hit).select(docs.columns)
+
+
 def spare_names(df: DataFrame, *names: str) -> tuple[str, ...]:
     """``names``, each with underscores in front until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}
