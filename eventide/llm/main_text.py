@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -27,6 +28,12 @@ BESIDE_WORDS = frozenset("""
     cookie cookies consent notice notices popup modal overlay newsletter subscribe
     comment comments disqus replies login signup search complementary contentinfo
     """.split())
+#: Words that go with them in names of blocks inside an article, as in "share-buttons".
+BLOCK_WORDS = frozenset("area bar block box buttons container content form group inner item items "
+                        "links list post posts section slot unit widget wrap wrapper".split())
+#: Elements whose text is taken whatever their names, if the article is around them.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td", "dd", "dt"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that never hold others.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
@@ -41,6 +48,7 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
                      r"""|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.I | re.S)
+_END = {tag: re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I) for tag in SILENT}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -64,8 +72,14 @@ def _is_beside(tag: str, attributes: str, in_article: bool) -> bool:
 def _is_named_beside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ("main", "article"):
         return False
-    words = {w.lower() for found in _NAMES.findall(attributes) for w in _NAME_WORDS.findall("".join(found))}
-    return not BESIDE_WORDS.isdisjoint(words - {"header"} if in_article else words)
+    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).split()
+    words = [{w.lower() for w in _NAME_WORDS.findall(name)} for name in names]
+    if not in_article:
+        return any(not BESIDE_WORDS.isdisjoint(w) for w in words)
+    # there a name must speak of nothing else: "ad-slot" does, "ad-hoc" doesn't
+    return tag not in PROSE and any(
+        w <= BESIDE_WORDS | BLOCK_WORDS and not (BESIDE_WORDS - {"header"}).isdisjoint(w)
+        for w in words)
 
 
 def _parse(html: str) -> tuple[list[_Node], list[tuple[int, str]]]:
@@ -73,6 +87,8 @@ def _parse(html: str) -> tuple[list[_Node], list[tuple[int, str]]]:
     nodes, open_, texts = [_Node("html", -1, False)], [0], []
     line: list[str] = []
     links = at = articles = 0
+    inside = Counter()  # open elements by tag
+    unclosed = set()    # silent elements without a further end
 
     def flush() -> None:
         if line and (text := " ".join(unescape("".join(line)).split())):
@@ -84,6 +100,7 @@ def _parse(html: str) -> tuple[list[_Node], list[tuple[int, str]]]:
         flush()
         while len(open_) > depth:
             articles -= nodes[open_[-1]].tag in ("article", "main")
+            inside[nodes[open_[-1]].tag] -= 1
             nodes[open_.pop()].last = len(nodes) - 1
 
     def add(text: str) -> None:
@@ -101,9 +118,14 @@ def _parse(html: str) -> tuple[list[_Node], list[tuple[int, str]]]:
             continue
         tag = tag.lower()
         if tag in SILENT:
-            if not end and tag != "head":
-                stop = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(html, at)
-                at = stop.end() if stop else len(html)
+            if not end and tag != "head" and not (tag == "svg" and attributes.endswith("/")):
+                stop = None if tag in unclosed else _END[tag].search(html, at)
+                if stop:
+                    at = stop.end()
+                    continue
+                unclosed.add(tag)
+                if tag in ("script", "style"):
+                    at = len(html)
             continue
         if tag in INLINE:
             if tag == "a":
@@ -113,13 +135,13 @@ def _parse(html: str) -> tuple[list[_Node], list[tuple[int, str]]]:
                 line.append(" ")
             continue
         if end:
-            depth = next((d for d in range(len(open_) - 1, 0, -1) if nodes[open_[d]].tag == tag), 0)
+            depth = inside[tag] and next((d for d in range(len(open_) - 1, 0, -1) if nodes[open_[d]].tag == tag), 0)
             close(depth) if depth else flush()
             continue
         links = 0
         flush()
         ends, keeps = ENDS.get(tag, ({"p"}, set()))
-        for depth in range(len(open_) - 1, 0, -1):
+        for depth in range(len(open_) - 1, 0, -1) if any(inside[t] for t in ends) else ():
             if nodes[open_[depth]].tag in ends:
                 close(depth)
             if nodes[open_[depth - 1]].tag in keeps or tag not in ENDS:
@@ -133,6 +155,7 @@ def _parse(html: str) -> tuple[list[_Node], list[tuple[int, str]]]:
             nodes[-1].last = len(nodes) - 1
         else:
             open_.append(len(nodes) - 1)
+            inside[tag] += 1
             articles += tag in ("article", "main")
     add(html[at:])
     close(0)
@@ -194,8 +217,9 @@ def main_text(html: str | None) -> str:
     Menus, headers, footers, side matter, adverts, forms and comments go
     first.  Of the blocks at least as dense as the thinnest one between the
     densest block and the page's body, the one with the highest sum over its
-    children is the article, or the article element around it.  Empty for
-    pages without text and null ones.
+    children is the article, or the article element around it.  Without such an
+    element, equally dense blocks beside it belong to it too.  Empty for pages
+    without text and null ones.
     """
     nodes, texts = _parse(html or "")
     _leave_out_named(nodes)
@@ -221,8 +245,34 @@ def main_text(html: str | None) -> str:
         if nodes[around].tag in ("article", "main"):
             best = around
         around = nodes[around].parent
-    return "\n".join(text for i, text in texts
-                     if best <= i <= nodes[best].last and not nodes[i].beside)
+    first, last = best, nodes[best].last
+    if nodes[best].tag not in ("article", "main"):
+        first, last = _with_neighbours(nodes, densities, best, threshold)
+    return "\n".join(text for i, text in texts if first <= i <= last and not nodes[i].beside)
+
+
+def _with_neighbours(nodes: list[_Node], densities: list[float], best: int,
+                     threshold: float) -> tuple[int, int]:
+    """First and last block of the article: ``best`` and what goes on beside it.
+
+    An article may be cut into sections.  Blocks beside ``best``, or beside one
+    around it, belong to it if they are as dense as ``threshold`` and mostly
+    not links; so do the headings right before and all that stands between.
+    """
+    inside, at = set(), best
+    while at > 0:
+        at = nodes[at].parent
+        inside.add(at)
+    first, last = best, nodes[best].last
+    beside_best = [i for i, n in enumerate(nodes) if i and n.parent in inside and i not in inside
+                   and not n.beside and n.chars]
+    for i in beside_best:
+        if densities[i] >= threshold and 2 * nodes[i].link_chars < nodes[i].chars:
+            first, last = min(first, i), max(last, nodes[i].last)
+    for i in reversed(beside_best):
+        if i < first and nodes[i].last == first - 1 and nodes[i].tag in HEADINGS:
+            first = i
+    return first, last
 
 
 def page_text(html: Column) -> Column:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -120,6 +121,39 @@ def test_comments_longer_than_the_article_stay_out():
     assert main_text.main_text(page.replace("article>", "div>")) == "A short article.\nIt has an end."
 
 
+def test_an_article_in_sections_is_whole():
+    parts = [[f"Part {i} has paragraph {k} with quite a few words in it." for k in range(4)]
+             for i in range(4)]
+    sections = "".join(f"<section><h2>Part {i}</h2>{''.join(f'<p>{p}</p>' for p in part)}</section>"
+                       for i, part in enumerate(parts))
+    page = f"<nav><a href=x>Home</a></nav><div><h1>Title</h1>{sections}</div><footer>nobody</footer>"
+    want = ["Title"] + [line for i, part in enumerate(parts) for line in (f"Part {i}", *part)]
+    assert main_text.main_text(page) == "\n".join(want)
+
+
+def test_icons_and_names_inside_the_article_remove_nothing():
+    for icon in ("<svg/>", "<svg class=x />", "<svg><path/></svg>", "<object data=x>"):
+        assert main_text.main_text(f"{icon}<p>Text after it.</p>") == "Text after it."
+    words = "Words of the article stand here."
+    for name in ("social-science", "ad-hoc", "related"):
+        assert main_text.main_text(f"<article><p>{words}</p><p class={name}>More.</p></article>") \
+            == f"{words}\nMore."
+        assert name == "related" or main_text.main_text(
+            f"<article><p>{words}</p><div class={name}>More.</div></article>") == f"{words}\nMore."
+    for name in ("ad", "share-buttons", "ad-slot", "related-posts"):
+        assert main_text.main_text(f"<article><p>{words}</p><div class={name}>Not this.</div></article>") \
+            == words
+
+
+def test_end_tags_without_a_start_take_linear_time():
+    seconds = []
+    for size in (4000, 16000):
+        start = time.perf_counter()
+        main_text.main_text("<div>" * size + "</b></section>" * size + "text")
+        seconds.append(time.perf_counter() - start)
+    assert seconds[1] < 10 * seconds[0]
+
+
 def test_toxicity_of_texts_held_out(spark):
     rng = random.Random(6)
     plain = ["".join(rng.choices("aeiostnr", k=rng.randint(2, 8))) for _ in range(400)]
