@@ -16,9 +16,9 @@ state store between micro-batches (rows of a key within a micro-batch are
 sorted first; rows at or below the last order value seen are skipped as
 repeated deliveries).
 
-Per-key state is sequential by nature: one key's rows are processed by one
-task.  Where the state is a sum, prefer ``operators.scan``, which splits hot
-keys.
+In both, one task works through all rows of a key.  Where states can be merged,
+``keyed_process_merged`` cuts each key into buckets of the order column, which
+run in parallel, so that a busy key takes as many tasks as it has buckets.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructField, StructType
 
 Process = Callable[[object, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple]]
 
@@ -59,6 +60,92 @@ def keyed_process_batch(df: DataFrame, key: str, order: str, process: Process,
             .sortWithinPartitions(key, order).mapInPandas(run, output_schema))
 
 
+Merge = Callable[[tuple, tuple], tuple]
+_BUCKET, _BEFORE = "_bucket", "_before_"
+
+
+def _runs(pdf: pd.DataFrame, columns: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """The rows of each run of equal values in ``columns``, with these values."""
+    values = [pdf[c].to_numpy(object) for c in columns]
+    changes = np.zeros(max(len(pdf) - 1, 0), bool)
+    for v in values:
+        changes |= v[1:] != v[:-1]
+    starts = [0, *(np.flatnonzero(changes) + 1).tolist(), len(pdf)]
+    for a, b in zip(starts, starts[1:]):
+        if b > a:
+            yield tuple(v[a] for v in values), pdf.iloc[a:b].reset_index(drop=True)
+
+
+def keyed_process_merged(df: DataFrame, key: str, order: str, process: Process, merge: Merge,
+                         output_schema: str, state_schema: str,
+                         bucket_width: int = 1 << 16) -> DataFrame:
+    """Batch form for states that can be merged; gives the same rows.
+
+    ``merge(earlier, later)`` must give the state that ``process`` leaves after
+    both parts of a key's rows, from the states that it leaves after each part on
+    its own.  Buckets span ``bucket_width`` values of ``order``:
+
+    1. every bucket is processed from an empty state, which gives its own state;
+    2. the states of a key, one per bucket, are merged in order;
+    3. every bucket is processed again, from the state of all before it.
+
+    So ``process`` runs twice on each row, and its output counts the second time.
+    ``key`` must not be null.
+    """
+    state = StructType.fromDDL(state_schema).fields
+    names, columns = [f.name for f in state], df.columns
+    keyed = df.where(F.col(key).isNotNull()) \
+        .withColumn(_BUCKET, F.floor(F.col(order) / bucket_width).cast("long"))
+    bucket = [key, _BUCKET]
+    schema = StructType([keyed.schema[key], keyed.schema[_BUCKET],
+                         *[StructField(f.name, f.dataType) for f in state]])
+
+    def own_states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, left = None, None
+        for pdf in batches:
+            done = []
+            for at, rows in _runs(pdf, bucket):
+                if at != current:
+                    if current is not None:
+                        done.append((*current, *left))
+                    current, left = at, None
+                _, left = process(at[0], rows, left)
+            yield pd.DataFrame(done, columns=[*bucket, *names])
+        if current is not None:
+            yield pd.DataFrame([(*current, *left)], columns=[*bucket, *names])
+
+    def states_before(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, so_far = None, None
+        for pdf in batches:
+            before = []
+            for at in pdf[[*bucket, *names]].itertuples(index=False, name=None):
+                if at[0] != current:
+                    current, so_far = at[0], None
+                if so_far is not None:
+                    before.append((*at[:2], *so_far))
+                so_far = at[2:] if so_far is None else merge(so_far, at[2:])
+            yield pd.DataFrame(before, columns=[*bucket, *names])
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, left = None, None
+        for pdf in batches:
+            for at, rows in _runs(pdf, bucket):
+                if at != current:
+                    first = rows.iloc[0]
+                    current = at
+                    left = tuple(first[_BEFORE + n] for n in names) if first["_follows"] else None
+                out, left = process(at[0], rows[columns], left)
+                if out is not None and len(out):
+                    yield out
+
+    in_order = keyed.repartition(*bucket).sortWithinPartitions(*bucket, order)
+    before = in_order.mapInPandas(own_states, schema) \
+        .repartition(key).sortWithinPartitions(*bucket).mapInPandas(states_before, schema) \
+        .withColumnsRenamed({n: _BEFORE + n for n in names}).withColumn("_follows", F.lit(True))
+    return keyed.join(before, bucket, "left").fillna(False, ["_follows"]) \
+        .repartition(*bucket).sortWithinPartitions(*bucket, order).mapInPandas(finish, output_schema)
+
+
 def keyed_process_stream(df: DataFrame, key: str, order: str, process: Process,
                          output_schema: str, state_schema: str) -> DataFrame:
     """Stream form (see the module notes).  The state schema gets one more
@@ -91,3 +178,8 @@ def running_total(key, rows: pd.DataFrame, state: tuple | None):
     totals = rows["quantity"].fillna(0).astype("int64").cumsum() + base
     out = pd.DataFrame({"seq": rows["seq"].astype("int64"), "symbol": key, "total": totals})
     return out, (int(totals.iloc[-1]),)
+
+
+def add_totals(earlier: tuple, later: tuple) -> tuple:
+    """The ``merge`` function of ``running_total``."""
+    return (earlier[0] + later[0],)

@@ -278,12 +278,13 @@ def udaf_window(spark: SparkSession, folder: str, size_ms: int = WINDOW_MS) -> D
 
 def keyed_process(spark: SparkSession, folder: str) -> DataFrame:
     """The running total per symbol through the generic keyed process
-    function (per-key state over rows in seq order), batch form."""
+    function (per-key state over rows in seq order), batch form.  A busy
+    symbol's ticks are processed by several tasks."""
     from eventide.operators import keyed
 
     t = ticks(spark, folder, ["symbol", "quantity"])
-    return keyed.keyed_process_batch(t, "symbol", "seq", keyed.running_total,
-                                     "seq long, symbol string, total long")
+    return keyed.keyed_process_merged(t, "symbol", "seq", keyed.running_total, keyed.add_totals,
+                                      "seq long, symbol string, total long", "total long")
 
 UDF_MAP_SQL = """
 SELECT seq, symbol, upper(trim(symbol)) AS clean_symbol
