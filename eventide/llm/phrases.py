@@ -21,7 +21,7 @@ from eventide.llm.blocks import whole_groups
 from eventide.llm.tables import stored
 
 #: Bytes of text that a task counts at a time.
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 8 << 20
 #: Suffixes that a task sorts at a time.
 SUFFIXES = 1 << 20
 #: Words that make up more than this share of all are common.  Suffixes that
@@ -45,7 +45,7 @@ def _words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarr
     offsets = np.concatenate([[0], np.cumsum(ends - starts)])
     words = pa.Array.from_buffers(pa.large_string(), len(starts), [
         None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside])])
-    piece = np.cumsum(cut, dtype=np.int64)[starts]
+    piece = np.searchsorted(np.flatnonzero(cut), starts)
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     return words.dictionary_encode(), piece, np.searchsorted(text_ends, starts, "right")
 
