@@ -21,7 +21,9 @@ from eventide.llm.blocks import whole_groups
 from eventide.llm.tables import stored
 
 #: Bytes of text that a task counts at a time.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
+#: Rows that a task hands on at a time.
+ROWS = 50_000
 #: Suffixes that a task sorts at a time.
 SUFFIXES = 1 << 20
 #: Words that make up more than this share of all are common.  Suffixes that
@@ -51,7 +53,7 @@ def _words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarr
 
 
 def _count_block(langs: pa.Array, texts: list[bytes], longest: int,
-                 common: pa.Array) -> pa.RecordBatch:
+                 common: pa.Array) -> Iterator[pa.RecordBatch]:
     words, piece, text = _words(texts)
     code, spelling = words.indices.to_numpy(), words.dictionary
     langs = langs.dictionary_encode()
@@ -75,9 +77,10 @@ def _count_block(langs: pa.Array, texts: list[bytes], longest: int,
     both = np.ones(len(counts), bool)
     for k in range(min(longest, 2)):
         both &= frequent[counts[f"w{k}"].to_numpy()]
-    return pa.RecordBatch.from_arrays(
+    block = pa.RecordBatch.from_arrays(
         [langs.dictionary.take(counts["lang"].combine_chunks()), phrase.cast(pa.string()),
          pa.array(both), counts["count_all"].combine_chunks()], ["lang", "phrase", "common", "n"])
+    return (block.slice(at, ROWS) for at in range(0, len(block), ROWS))
 
 
 def _suffix_counts(docs: DataFrame, longest: int, common: list[str]) -> DataFrame:
@@ -93,10 +96,10 @@ def _suffix_counts(docs: DataFrame, longest: int, common: list[str]) -> DataFram
                 texts.append(text)
                 size += len(text)
                 if size >= TEXT_BYTES:
-                    yield _count_block(pa.array(langs, pa.string()), texts, longest, listed)
+                    yield from _count_block(pa.array(langs, pa.string()), texts, longest, listed)
                     langs, texts, size = [], [], 0
         if texts:
-            yield _count_block(pa.array(langs, pa.string()), texts, longest, listed)
+            yield from _count_block(pa.array(langs, pa.string()), texts, longest, listed)
 
     return docs.mapInArrow(count, _COUNTS)
 
