@@ -92,6 +92,23 @@ def assemble(headers: DataFrame, item_rows: DataFrame) -> DataFrame:
             .select("order_id", F.coalesce(items, F.array().cast(ITEM_TYPE)).alias("items")))
 
 
+def store_by_order(headers: DataFrame, item_rows: DataFrame, path: str, name: str,
+                   buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Store orders and their items in matching buckets and return both tables.
+
+    Rows of one order are then in buckets of the same number, so every later
+    grouping by order and join of the two reads them where they are, without a
+    shuffle.  The tables ``<name>_orders`` and ``<name>_items`` have their files
+    below ``path``.  Choose ``buckets`` so that one fits a task's memory.
+    """
+    spark, tables = headers.sparkSession, []
+    for df, key, kind in ((headers, "id", "orders"), (item_rows, "order_id", "items")):
+        df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key) \
+            .option("path", f"{path}/{kind}").saveAsTable(f"{name}_{kind}")
+        tables.append(spark.table(f"{name}_{kind}"))
+    return tables[0], tables[1]
+
+
 def event_aggregates(events: DataFrame) -> DataFrame:
     """Per order_id over distinct outbox events: count, null totals, extremes."""
     return (events.where(F.col("order_id").isNotNull())

@@ -6,11 +6,11 @@ slow path and is run as an Arrow-batched pandas UDF, never row by row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 
 def increment(value: Column) -> Column:
@@ -116,3 +116,22 @@ def flat_map_rows(df: DataFrame, fn: Callable, keep: Sequence[str],
         arr = F.pandas_udf(fn, f"array<{element_type}>" if isinstance(element_type, str)
                            else element_type)(*[F.col(c) for c in inputs])
     return df.select(*keep, F.posexplode(arr).alias(pos_col, out_col))
+
+
+def table_function(fn: Callable[..., Iterable[tuple]], return_type: StructType | str):
+    """A user function that gives any number of rows for one call, as a table function.
+
+    Register it with ``spark.udtf.register(name, function)`` and call it in SQL
+    as ``FROM t, LATERAL name(t.column)``, or use it in ``lateral_rows``."""
+    class Rows:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    return F.udtf(Rows, returnType=return_type)
+
+
+def lateral_rows(df: DataFrame, function, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Every row of ``df`` joined to the rows that a table function gives for it;
+    rows it gives nothing for are dropped."""
+    joined = df.lateralJoin(function(*[F.col(c).outer() for c in inputs]))
+    return joined.select(*keep, *joined.columns[len(df.columns):])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +84,19 @@ def udtf_flat_map(spark: SparkSession, folder: str) -> DataFrame:
                                     inputs=["line"], out_col="field")
 
 
+def numbered_fields(line: str | None) -> Iterator[tuple[int, str]]:
+    """The comma-separated fields of a line with their positions; null has none."""
+    return enumerate([] if line is None else line.split(","))
+
+
+def line_fields_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of each line by a Python table function called in SQL."""
+    spark.udtf.register("numbered_fields", transforms.table_function(
+        numbered_fields, "pos int, field string"))
+    return spark.sql("SELECT seq, pos, field FROM {lines}, LATERAL numbered_fields(line)",
+                     lines=lines(spark, folder))
+
+
 # DuckDB statements stating what the jobs above return (independent checks).
 
 CLASSIFY_ORDER_LINES_SQL = """

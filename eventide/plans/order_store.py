@@ -81,6 +81,15 @@ def assemble_orders(spark: SparkSession, folder: str) -> DataFrame:
                            read_table(spark, folder, "order_item_rows"))
 
 
+def assemble_stored_orders(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
+    """Orders and items stored by order, then rebuilt as nested rows from there."""
+    path = work_dir(spark, "stored_orders")
+    name = f"stored_{uuid.uuid4().hex}"
+    return orders.assemble(*orders.store_by_order(
+        read_table(spark, folder, "order_header"),
+        read_table(spark, folder, "order_item_rows"), path, name, buckets))
+
+
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Item rows naming an order that is not stored."""
     return checks.foreign_key_orphans(
