@@ -21,7 +21,9 @@ from eventide.llm.tables import bind, broadcast_if_small, lower_ascii, spare_nam
 GRAM = 6
 #: What separates words: all of ASCII but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Low bits of a fingerprint hold its place in the text; equal hashes within a
+#: Words of a text that are looked at together.
+STRETCH = 256
+#: Low bits of a fingerprint hold its place in the stretch; equal hashes within a
 #: window keep their order by it.
 _PLACE = (1 << 20) - 1
 
@@ -73,35 +75,49 @@ def benchmark_windows(benchmark: DataFrame, window: int, item: str = "item_id",
                 .alias("passage"), "item").distinct()
 
 
-def _kept_runs(passages: DataFrame, length: int) -> DataFrame:
-    """Distinct hashes of the runs kept in whole windows of one length."""
-    return passages.select(F.explode(_fingerprints(F.split("passage", " "), length)).alias("mark")) \
-        .select((F.col("mark").bitwiseAND(~_PLACE)).alias("run")).distinct()
-
-
-def _places(docs: DataFrame, passages: DataFrame, length: int) -> DataFrame:
-    """Where windows of ``length`` words stand in ``docs``: (id, digest, start,
-    length, passage)."""
-    gram = min(GRAM, length)
-    before = length - gram
-    runs = broadcast_if_small(stored(_kept_runs(passages, length), "runs"))
-    marks = docs.select("id", "digest", "words", F.explode(_fingerprints(F.col("words"), length))
-                        .alias("mark"))
-    # The place in full: the low bits repeat in texts of over a million words,
-    # so the words around each possible place are looked at.
-    at = F.explode(F.sequence(F.col("mark").bitwiseAND(_PLACE), F.size("words") - gram,
-                              F.lit(_PLACE + 1)))
-    around = marks.select("id", "digest", "words", "mark",
-                          F.col("mark").bitwiseAND(~_PLACE).alias("run")) \
-        .join(runs, "run", "left_semi") \
-        .select("id", "digest", "words", at.alias("at")) \
-        .select("id", "digest", "words", F.explode(F.sequence(
-            F.greatest(F.col("at") - before, F.lit(0)),
-            F.least(F.col("at"), F.size("words") - length))).alias("start")) \
-        .select("id", "digest", F.col("start").cast("int").alias("start"), F.array_join(
-            F.slice("words", (F.col("start") + 1).cast("int"), length), " ").alias("passage"))
-    return around.join(broadcast_if_small(passages, 50_000), "passage", "left_semi") \
-        .distinct().withColumn("length", F.lit(length))
+def _marks(words: Column, lengths: list[int]) -> Column:
+    """(length, mark) of the runs kept for windows of each of ``lengths``."""
+    return F.concat(*[F.transform(_fingerprints(words, n), lambda mark: F.struct(
+        F.lit(n).alias("length"), mark.alias("mark"))) for n in lengths])
+
+
+def _run(mark: str) -> Column:
+    return F.col(mark).bitwiseAND(~_PLACE).alias("run")
+
+
+def _kept_runs(passages: DataFrame, lengths: list[int]) -> DataFrame:
+    """Distinct hashes of the runs kept in whole windows: (length, run)."""
+    kept = [passages.where(F.col("length") == n)
+            .select("length", F.explode(_fingerprints(F.split("passage", " "), n)).alias("mark"))
+            for n in lengths]
+    return reduce(DataFrame.union, kept).select("length", _run("mark")).distinct()
+
+
+def _stretches(docs: DataFrame, window: int) -> DataFrame:
+    """``docs`` in stretches of ``STRETCH`` words, each followed by as many words
+    as let every window start in one stretch and end in it: (id, digest, first, words)."""
+    return docs.select("id", "digest", F.explode(bind(F.col("words"), lambda words: _every(
+        F.ceil(F.size(words) / STRETCH), lambda i: F.struct(
+            (i * STRETCH).alias("first"),
+            F.slice(words, i * STRETCH + 1, STRETCH + window - 1).alias("words"))))).alias("part")) \
+        .select("id", "digest", "part.first", "part.words")
+
+
+def _places(docs: DataFrame, passages: DataFrame, lengths: list[int]) -> DataFrame:
+    """Where windows stand in ``docs``: (id, digest, start, length, passage)."""
+    runs = broadcast_if_small(stored(_kept_runs(passages, lengths), "runs"))
+    length, at = F.col("length"), F.col("mark").bitwiseAND(_PLACE)
+    before = length - F.least(length, F.lit(GRAM))
+    return _stretches(docs, max(lengths)) \
+        .select("id", "digest", "first", "words", F.inline(_marks(F.col("words"), lengths))) \
+        .withColumn("run", _run("mark")).join(runs, ["length", "run"], "left_semi") \
+        .select("id", "digest", "first", "words", "length", F.explode(F.sequence(
+            F.greatest(at - before, F.lit(0)), F.least(at, F.size("words") - length))).alias("at")) \
+        .select("id", "digest", (F.col("first") + F.col("at")).cast("int").alias("start"), "length",
+                F.array_join(F.slice("words", (F.col("at") + 1).cast("int"), length), " ")
+                .alias("passage")) \
+        .join(broadcast_if_small(passages.select("passage"), 50_000), "passage", "left_semi") \
+        .distinct()
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
@@ -115,6 +131,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     Null and empty texts have no words and no hits.  Repeated rows each get
     their own result.  Benchmark texts without words match nothing, those
     without an id count as hits but name no item.  Other columns are not read.
+    Time and memory grow in step with the length of a text.
     """
     wanted = stored(benchmark_windows(benchmark, window, item_id, item_text), "windows")
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("digest"),
@@ -126,10 +143,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
                            F.lit(0).cast("long").alias("n_hit"),
                            F.array().cast("array<string>").alias("items"),
                            F.lit(False).alias("contaminated"))
-    passages = {n: stored(wanted.where(F.col("length") == n).select("passage").distinct(),
-                          "passages") for n in lengths}
-    places = stored(reduce(DataFrame.union, [_places(rows, passages[n], n) for n in lengths]),
-                    "places")
+    passages = stored(wanted.select("length", "passage").distinct(), "passages")
+    places = stored(_places(rows, passages, lengths), "places")
     covered = places.groupBy("id", "digest").agg(F.size(F.array_distinct(F.flatten(F.collect_list(
         F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)))))
         .cast("long").alias("n_hit"))

@@ -200,10 +200,11 @@ def test_benchmark_passages(spark, window):
     assert overlap.contamination(table, bench.limit(0), window).where("n_hit > 0").count() == 0
 
 
-def test_places_beyond_the_low_bits_are_found(spark, monkeypatch):
-    monkeypatch.setattr(overlap, "_PLACE", 63)
-    docs = [(1, " ".join(f"a{i}" for i in range(500)))]
-    items = [(i, " ".join(f"a{j}" for j in range(i, i + 15))) for i in range(0, 480, 37)]
+@pytest.mark.parametrize("stretch", [256, 20, 1])
+def test_passages_across_stretches_are_found(spark, monkeypatch, stretch):
+    monkeypatch.setattr(overlap, "STRETCH", stretch)
+    docs = [(1, " ".join(f"a{i}" for i in range(1000)))]
+    items = [(i, " ".join(f"a{j}" for j in range(i, i + 15))) for i in range(0, 980, 37)]
     found = overlap.contamination(spark.createDataFrame(docs, "doc_id int, text string"),
                                   spark.createDataFrame(items, "item_id int, text string")).first()
     assert (found.n_hit, len(found["items"])) == (15 * len(items), len(items))
