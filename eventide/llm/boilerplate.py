@@ -7,6 +7,8 @@ threshold are replaced by exact counts, so the sketch's error decides nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ NEAR = 2
 
 def _lines(docs: DataFrame, id_column: str, text: str, site: str) -> DataFrame:
     """One row per line with more than white space, with its place in the text."""
+    # the text itself must not be carried along with each of its lines
     return docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"),
-                       F.xxhash64(site).alias("site"),
-                       F.posexplode(F.split(text, "\n")).alias("place", "line")) \
+                       F.xxhash64(site).alias("site"), F.split(text, "\n").alias("lines")) \
+        .select("id", "digest", "site", F.posexplode("lines").alias("place", "line")) \
         .where("line rlike '[^\\\\s]'") \
         .select("id", "digest", "site", "place", F.xxhash64("line").alias("line"))
 
@@ -54,10 +57,12 @@ def _first_places(lines: DataFrame, shared: DataFrame) -> DataFrame:
 
 def without_boilerplate(docs: DataFrame, min_sites: int = 3, id_column: str = "doc_id",
                         text: str = "text", site: str = "source",
-                        seen: DataFrame | None = None) -> DataFrame:
-    """``docs`` with widespread lines removed from ``text`` and the columns
-    ``n_lines`` (with more than white space), ``n_shared`` (of these, on
-    ``min_sites`` sites or more) and ``n_removed`` added.
+                        seen: DataFrame | None = None,
+                        counts: Sequence[str] = ("n_lines", "n_shared", "n_removed")) -> DataFrame:
+    """``docs`` with widespread lines removed from ``text`` and three columns
+    added: ``n_lines`` (with more than white space), ``n_shared`` (of these, on
+    ``min_sites`` sites or more) and ``n_removed``.  ``counts`` gives them other
+    names; columns that ``docs`` has under these names are replaced.
 
     A widespread line stays once: at its first place in the document with the
     smallest id.  ``seen`` may be a larger table that ``docs`` was chosen from:
@@ -94,9 +99,9 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 3, id_column: str = "d
                                   for c in drops.columns])
     return near.unionByName(others) \
         .withColumns({
-            "n_lines": count.cast("long"),
-            "n_shared": F.coalesce(F.size(spread), F.lit(0)).cast("long"),
-            "n_removed": F.coalesce(F.size(drop), F.lit(0)).cast("long"),
+            counts[0]: count.cast("long"),
+            counts[1]: F.coalesce(F.size(spread), F.lit(0)).cast("long"),
+            counts[2]: F.coalesce(F.size(drop), F.lit(0)).cast("long"),
             text: F.when(F.size(drop) > 0, F.array_join(
                 bind(parts, lambda p: F.transform(kept, lambda i: F.get(p, i))), "\n"))
             .otherwise(F.col(text))}) \
