@@ -22,6 +22,8 @@ from eventide.llm.tables import bind, broadcast_if_small, stored
 
 #: Texts that a pattern part may stand for before it is taken as unknown.
 MAX_TEXTS = 64
+#: Trigrams looked up for each alternative of a rule.
+TESTED = 3
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,13 @@ RULES = (ASSIGNED, ACCESS_KEY, HEX_RUN,
          Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
          Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
          Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-         Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"))
+         Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
+         Rule("cloud_secret", r"""(?i)secret_access_key["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/]{40}"""),
+         Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
+         Rule("payment", r"[rs]k_live_[A-Za-z0-9]{16,}"),
+         Rule("mail", r"SG\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}"),
+         Rule("database", r"(?i)(postgres|postgresql|mysql|mongodb|mongodb\+srv|redis|amqp)://"
+                          r"[^\x00-\x20:/@]*:[^\x00-\x20:/@]+@"))
 
 
 def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
@@ -98,6 +106,13 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
     return query
 
 
+def shortened(query: list[list[frozenset[str]]]) -> list[list[frozenset[str]]]:
+    """``query`` with at most ``TESTED`` trigrams of each alternative.  It lets
+    through every text that ``query`` does, and needs a smaller index."""
+    return [[frozenset(sorted(grams)[::-(-len(grams) // TESTED)]) for grams in entry]
+            for entry in query]
+
+
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """(trigram, id, digest): which of ``trigrams`` each text holds, in any case."""
     held = bind(F.lower("text"), lambda lower: F.filter(
@@ -143,7 +158,7 @@ def secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "
     """
     rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"),
                        F.coalesce(text, F.lit("")).alias("text"))
-    queries = {r.kind: trigram_query(r.pattern) for r in rules}
+    queries = {r.kind: shortened(trigram_query(r.pattern)) for r in rules}
     indexed = {k: q for k, q in queries.items() if q}
     met = F.array().cast("array<string>")
     if indexed:

@@ -48,6 +48,25 @@ def test_every_notice_within_its_edits_is_found():
             assert label in {s["label"] for s in licenses.NoticeSearch().spans(text)[1]}, text
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("GNU Lesser General Public License", {"gpl", "lgpl"}),
+    ("gnu afero general public licence", {"agpl"}),
+    ("Creative Commons Attribution-NonCommercial 4.0", {"cc-by-nc"}),
+    ("SPDX-License-Identifier: CC-BY-SA-4.0", {"cc-by", "cc-by-sa"}),
+    ("// SPDX-License-Identifier: Apache-2.0", {"apache"}),
+    ("Permission to use, copy, modify, and/or distribute this software", {"isc"}),
+    ("the general public has no license", set())])
+def test_kinds_of_one_licence_have_their_own_labels(text, labels):
+    assert {s["label"] for s in licenses.NoticeSearch().spans(text)[1]} == labels
+
+
+def test_many_misspelled_notices_take_linear_time():
+    text = "general public licence or " * 20_000
+    start = time.monotonic()
+    assert len(licenses.NoticeSearch().spans(text)[1]) == 20_000
+    assert time.monotonic() - start < 30
+
+
 def slow_secrets(text):
     found = []
     for order, rule in enumerate(credentials.RULES, 1):
@@ -61,7 +80,9 @@ def test_secrets(spark):
     rng = random.Random(5)
     parts = ["password=", "Secret : ", "api_key", "APIKEY=\"", "token=token=", "AKIA", "AKIA" + "Z9" * 7,
              "0af" * 12, "abc", "é😀", " ", "\n", "x" * 9, "-----BEGIN RSA PRIVATE KEY-----", "ghp_" + "a1" * 18,
-             "xoxb-" + "12ab" * 4, "'", "=", ":", "secret=token: abcdefgh", "eyJ" + "a" * 12 + ".eyJ" + "b" * 12 + ".cc"]
+             "xoxb-" + "12ab" * 4, "'", "=", ":", "secret=token: abcdefgh", "eyJ" + "a" * 12 + ".eyJ" + "b" * 12 + ".cc",
+             "aws_secret_access_key = \"" + "aB3/" * 10, "AIza" + "x_9-Q" * 7, "sk_live_" + "4e" * 12,
+             "SG." + "k" * 22 + "." + "v" * 43, "postgresql://me:pw1@host/db", "Redis://:pw@", "mysql://me@host"]
     docs = [(i, "".join(rng.choices(parts, k=rng.randint(1, 25))), i) for i in range(300)]
     docs += [(900, None, 1), (901, "", 1), docs[0], docs[0], (None, docs[1][1], 1)]
     found = credentials.secrets(spark.createDataFrame(docs, "doc_id long, text string, digest int"))
