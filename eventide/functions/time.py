@@ -32,6 +32,13 @@ def wall_clock_day(ts_ntz: Column) -> Column:
     return F.to_date(ts_ntz)
 
 
+def wall_clock_micros(ts_ntz: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ wall-clock value."""
+    seconds = F.unix_date(F.to_date(ts_ntz)).cast("long") * 86_400 \
+        + F.hour(ts_ntz) * 3600 + F.minute(ts_ntz) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts_ntz) * 1_000_000).cast("long")
+
+
 def utc_hour_start(ts: Column) -> Column:
     """The instant truncated to the start of its UTC hour."""
     ms = F.unix_millis(ts)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.dedupe import drop_copies
 from eventide.functions.time import from_epoch_ms, utc_day_of_ms
-from eventide.operators import patterns, sketches
+from eventide.operators import groups, patterns, sketches
 from eventide.sources.tables import read_table
 
 TABLE = "login_events"
@@ -27,6 +27,16 @@ def logins(spark: SparkSession, folder: str) -> DataFrame:
     return drop_copies(read_table(spark, folder, TABLE), ["seq"])
 
 
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The users who are connected, directly or through others, by successful
+    logins from the same address, and the size of each such group."""
+    used = read_table(spark, folder, TABLE).where(F.col("status") == SUCCESS).select("user_id", "ip")
+    found = groups.connected_groups(used, "user_id", "ip")
+    sizes = found.groupBy("group").agg(F.count("*").alias("group_users"))
+    return found.join(sizes, "group") \
+        .select("user_id", F.col("group").alias("group_id"), "group_users")
+
+
 def login_steps() -> list[Column]:
     status = F.col("status")
     return [status == FAIL, status == FAIL, status == SUCCESS]
@@ -230,3 +240,13 @@ FROM (SELECT ip, count(*) AS failures, count(DISTINCT user_id) AS users FROM f G
 JOIN peaks p ON p.ip = t.ip JOIN spans s ON s.ip = t.ip AND s.users = p.peak_users
 GROUP BY ALL
 """
+
+#: Walks from every user to all they reach.
+LINKED_ACCOUNTS_SQL = """
+WITH RECURSIVE used AS (SELECT DISTINCT user_id, ip FROM login_events
+  WHERE status = 'SUCCESS' AND user_id IS NOT NULL AND ip IS NOT NULL),
+link AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM used a JOIN used b USING (ip)),
+reached AS (SELECT a, b FROM link UNION
+  SELECT r.a, l.b FROM reached r JOIN link l ON r.b = l.a)
+SELECT a AS user_id, min(b) AS group_id, count(*) AS group_users FROM reached GROUP BY a
+"""

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from eventide.plans import lines, logins, order_store, sources, ticks, topic, trade_log
+from eventide.plans import lines, logins, market, order_store, sources, ticks, topic, trade_log
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -20,6 +20,7 @@ JVM_JOBS = [
     ticks.flat_map_numeric, ticks.symbol_window_totals, ticks.symbol_running_totals,
     ticks.watermark_event_time, ticks.symbol_quantity_summary, ticks.late_window_corrections,
     logins.login_spray_by_address, order_store.products_bought_together, logins.match_sequence,
+    market.trades_with_latest_tick, market.symbol_volume_correlation,
     logins.suspicious_logins, logins.login_daily_outcomes, logins.approx_distinct_users_daily,
     sources.source_collection, trade_log.trade_counts, trade_log.read_model_drift,
     order_store.item_subtotal, order_store.flatten_orders, order_store.order_hourly_revenue,
