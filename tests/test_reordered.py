@@ -1,7 +1,9 @@
 """Streams that keep running while rows arrive in any order.  All rows are made up."""
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from eventide.plans import ticks
@@ -59,6 +61,26 @@ def test_a_gap_is_given_up_and_late_ticks_are_set_aside(spark, scratch):
     assert [r.seq for r in spark.read.parquet(f"{out}/late").collect()] == [1]
 
 
+def test_waiting_ticks_are_stored_once(spark, scratch):
+    out = f"{scratch}/out"
+    for new in (6, 5, 4, 3, 2, 1, 0):
+        deliver(spark, scratch, new)
+        running_totals.follow_running_totals(stream_table(spark, scratch, "trade_ticks"), out)
+    assert {r.seq: r.total for r in running_totals.totals_so_far(spark, out).collect()} \
+        == expected(*range(7))
+    files = glob.glob(f"{out}/*/batch_id=*/*.parquet")
+    stored = sum(pq.ParquetFile(f).metadata.num_rows for f in files
+                 if "seq" in pq.ParquetFile(f).schema.names)
+    assert stored <= 3 * 7  # as they come, when they are handled, and their totals
+
+
+def test_the_first_missing_number_is_found_far_ahead(spark):
+    rows = spark.range(5, 3_000_000).union(spark.range(3_000_001, 3_000_009))
+    assert reordered._first_missing(rows, "id", 5) == 3_000_000
+    assert reordered._first_missing(rows, "id", 3_000_001) == 3_000_009
+    assert reordered._first_missing(rows, "id", 4) == 4
+
+
 def test_a_stopped_batch_is_taken_up(spark, scratch, monkeypatch):
     out = f"{scratch}/out"
     deliver(spark, scratch, 0, 1, 3)
