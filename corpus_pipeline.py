@@ -17,6 +17,9 @@ from eventide.llm import boilerplate, overlap, queries, simhash, toxicity
 from eventide.llm.tables import spare_names, stored
 from eventide.sources.tables import read_table
 
+#: Between two stages: whether the whole text was a near-duplicate of another.
+COPY = "_is_near_copy"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity classifier rejects."""
@@ -27,23 +30,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that many sources share; ``n_chars`` follows the text.
-    Documents of which no line is left go.
+    """Take out lines that many sources share, from every document; ``n_chars``
+    follows the text.  Documents of which no line is left go.
 
-    Of near-duplicates only one is kept before that: without their shared
-    lines, copies with different edits would have nothing in common any more.
+    Without their shared lines, copies with different edits have nothing in
+    common any more.  So a column ``COPY`` says which documents were copies as a
+    whole.  A shared line stays in the first document that is no copy.
     """
-    whole = simhash.representatives(docs, shingle=3, radius=3)
-    lines, _, removed = counts = spare_names(docs, "n_lines", "n_shared", "n_removed")
-    cleaned = boilerplate.without_boilerplate(whole, seen=docs, counts=counts)
+    marked = simhash.with_copies(docs, shingle=3, radius=3, name=COPY)
+    key, lines, _, removed = names = spare_names(marked, "key", "n_lines", "n_shared", "n_removed")
+    cleaned = boilerplate.without_boilerplate(
+        marked.withColumn(key, F.struct(COPY, "doc_id")), id_column=key, counts=names[1:])
     return cleaned.where((F.col(removed) == 0) | (F.col(removed) < F.col(lines))) \
         .withColumn("n_chars", F.when(F.col(removed) > 0, F.char_length("text"))
                     .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)) \
-        .select(docs.columns)
+        .select(marked.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that is near-duplicate without shared lines."""
+    """Keep one document of each group that is near-duplicate, as a whole or
+    without shared lines."""
+    if COPY in docs.columns:
+        docs = docs.where(~F.col(COPY)).drop(COPY)
     return simhash.representatives(docs, shingle=3, radius=3)
 
 

@@ -161,11 +161,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3,
     return _grouped(docs, shingle, radius, id_column, text, tile_rows).drop("lead")
 
 
-def representatives(docs: DataFrame, shingle: int = 3, radius: int = 3,
-                    id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates: that with the
-    smallest id.  Where rows share that id, one of each text stays.  Of a
-    group without any id, one row stays."""
+def _marked(docs: DataFrame, shingle: int, radius: int, id_column: str, text: str,
+            name: str) -> tuple[DataFrame, DataFrame, bool]:
+    """(named, nameless, repeated): the rows with an id and those without, with a
+    column ``name`` that is true where another row stands for theirs, and
+    whether rows that stand for others share an id.  Nameless rows also keep
+    their fingerprint, as the last column."""
     head, own = spare_names(docs, "head", "own")
     groups = _grouped(docs, shingle, radius, id_column, text)
     ids = stored(groups.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias(head))
@@ -174,14 +175,35 @@ def representatives(docs: DataFrame, shingle: int = 3, radius: int = 3,
     # most texts stay: look for the ones that go, and leave the others where they are
     gone = ids.where("leads = 0").select(head)
     near, others = set_apart(docs.where(F.col(id_column).isNotNull()), [id_column], gone)
-    kept = others.union(near.join(broadcast_if_small(gone), near[id_column] == F.col(head),
-                                  "left_anti"))
-    if ids.where("leads > 1").limit(1).count():
-        kept = kept.dropDuplicates([id_column, text])
+    near = near.join(broadcast_if_small(gone), near[id_column] == F.col(head), "left")
+    named = others.withColumn(name, F.lit(False)).union(
+        near.select(*docs.columns, F.col(head).isNotNull().alias(name)))
     # a group's lead is the fingerprint of at least one of its rows
     leads = stored(groups.where("component_id is null").select(F.col("lead").alias(head))
                    .distinct(), "leads")
     nameless = with_fingerprint(docs.where(F.col(id_column).isNull()), shingle, text, own) \
-        .dropDuplicates([own])
-    return kept.union(nameless.join(broadcast_if_small(leads), F.col(own) == F.col(head),
-                                    "left_semi").drop(own))
+        .join(broadcast_if_small(leads), F.col(own) == F.col(head), "left") \
+        .select(*docs.columns, F.col(head).isNull().alias(name), own)
+    return named, nameless, ids.where("leads > 1").limit(1).count() > 0
+
+
+def with_copies(docs: DataFrame, shingle: int = 3, radius: int = 3, id_column: str = "doc_id",
+                text: str = "text", name: str = "is_copy") -> DataFrame:
+    """``docs`` with a column ``name`` that is true where a near-duplicate with a
+    smaller id stands for the row.  Equal rows are marked alike."""
+    named, nameless, _ = _marked(docs, shingle, radius, id_column, text, name)
+    return named.union(nameless.drop(nameless.columns[-1]))
+
+
+def representatives(docs: DataFrame, shingle: int = 3, radius: int = 3,
+                    id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: that with the
+    smallest id.  Where rows share that id, one of each text stays.  Of a
+    group without any id, one row stays."""
+    copy, = spare_names(docs, "copy")
+    named, nameless, repeated = _marked(docs, shingle, radius, id_column, text, copy)
+    kept = named.where(~F.col(copy)).drop(copy)
+    if repeated:
+        kept = kept.dropDuplicates([id_column, text])
+    return kept.union(nameless.where(~F.col(copy)).dropDuplicates(nameless.columns[-1:])
+                      .select(docs.columns))
