@@ -287,10 +287,12 @@ class Pieces:
         return text[1:] if text.startswith(" ") else text
 
 
-def _in_parts(column: pa.Array, convert) -> pa.Array:
-    """``convert`` a few hundred rows at a time, so that few are Python objects at once."""
-    parts = [convert(column.slice(top, ROWS)) for top in range(0, max(len(column), 1), ROWS)]
-    return pa.concat_arrays(parts)
+def _in_parts(batches: Iterator[pa.Array], convert) -> Iterator[pa.Array]:
+    """``convert`` a few hundred rows at a time and hand them on at once, so that
+    neither side holds the results of a whole batch."""
+    for column in batches:
+        for top in range(0, max(len(column), 1), ROWS):
+            yield convert(column.slice(top, ROWS))
 
 
 def codec(spark: SparkSession, model_path: str):
@@ -319,17 +321,14 @@ def codec(spark: SparkSession, model_path: str):
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield _in_parts(texts, to_ids)
+        return _in_parts(batches, to_ids)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield _in_parts(lists, to_texts)
+        return _in_parts(batches, to_texts)
 
     @F.arrow_udf("struct<ids array<int>, decoded string>")
     def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield _in_parts(texts, to_both)
+        return _in_parts(batches, to_both)
 
     return encode, decode, round_trip

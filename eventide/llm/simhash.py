@@ -14,7 +14,6 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -67,11 +66,12 @@ def with_fingerprint(docs: DataFrame, shingle: int = 3, text: str = "text",
                      name: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint as a signed 64-bit column ``name``."""
 
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        found = np.fromiter((fingerprint(t, shingle) for t in texts), dtype=np.uint64,
+    @F.arrow_udf("long")
+    def simhash(texts: pa.Array) -> pa.Array:
+        # one text at a time is a Python object
+        found = np.fromiter((fingerprint(t.as_py(), shingle) for t in texts), dtype=np.uint64,
                             count=len(texts))
-        return pd.Series(found.view(np.int64))
+        return pa.array(found.view(np.int64))
 
     return docs.withColumn(name, simhash(F.col(text)))
 

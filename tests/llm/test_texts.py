@@ -10,6 +10,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -283,3 +284,16 @@ def test_piece_columns(spark):
     assert all(tuple(r.both) == (r.ids, r.back) for r in rows)
     assert [r.back for r in sorted(rows)] == [t or "" for t in texts]
     assert rows[0].ids == []
+
+
+def test_pieces_are_handed_on_before_the_batch_is_done():
+    read = []
+
+    def convert(part):
+        read.append(len(part))
+        return part
+
+    rows = 2 * pieces.ROWS + 1
+    parts = pieces._in_parts(iter([pa.array(range(rows)), pa.array([], pa.int64())]), convert)
+    assert len(next(parts)) == pieces.ROWS and read == [pieces.ROWS]
+    assert sum(map(len, parts)) == rows - pieces.ROWS
