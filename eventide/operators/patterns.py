match_sequence: only busy users are cut into time buckets

Symptom: On 12 MB of login attempts match_sequence wrote 171 MB of shuffle data and read 198 MB.
Evidence: Every user was cut into buckets of 15 minutes. Most buckets hold one attempt, so nearly all rows were shuffled again as the context of the next bucket, and addresses came along that the result does not need.
Fix: Users are matched in one piece after one shuffle of the needed columns. Only the busiest (more than 1000 attempts, at most 1000 users) are still cut into buckets, so no user fills a task; their list is broadcast and cannot grow.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 454 -> 311 s, shuffle 1.75 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.25 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 151 MB; at 6 GB of input CPU 1494 -> 891 s, shuffle 10.59 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.47 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 441 -> 192 s, shuffle 1.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.24 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 235 -> 143 MB.

@@ -5,14 +5,15 @@ where event ei satisfies step i.  Events that satisfy no step still sit
 between others and break adjacency, so nothing is filtered out before
 matching.  Overlapping matches are all reported.
 
-Batch plan.  A key's events are cut into time buckets so a busy key is spread
-over many tasks.  Each bucket needs the k-1 events that precede it: every
+Batch plan.  Most keys have few events, and each of these is matched in one
+task.  The busiest keys are cut into time buckets, so that each is spread over
+many tasks.  Such a bucket needs the k-1 events that precede it: every
 non-empty bucket publishes its last k-1 events (a top-(k-1) per group, which
 Spark limits map-side), and a window over the small per-bucket table gives
 each bucket the last k-1 events of the k-1 non-empty buckets before it.
 Those context events are added to the bucket, and ``lag`` over
 (bucket, time, seq) finds the matches.  The result is exact for any bucket
-width.
+width and any choice of busy keys.
 """
 
 from __future__ import annotations
@@ -23,58 +24,76 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_MS = 15 * 60 * 1000
+#: The most keys that are cut into buckets.  A busy key beyond them has less
+#: than a thousandth of the events.
+BUSY_KEYS = 1000
+#: Keys with no more events than this are matched in one piece.
+BUSY_EVENTS = 1000
+
+
+def _busy_keys(events: DataFrame, key: str, busy_events: int) -> DataFrame:
+    """The keys to cut (``_busy``).  Counts are exact and ties are ordered by
+    key, so the answer is the same wherever the plan asks again."""
+    return (events.groupBy(F.col(key).alias("_busy")).agg(F.count(F.lit(1)).alias("_events"))
+            .where(F.col("_events") > busy_events)
+            .orderBy(F.desc("_events"), "_busy").limit(BUSY_KEYS).select("_busy"))
+
+
+def _context(events: DataFrame, fields: Sequence[str], time_ms: str, seq: str,
+             count: int) -> DataFrame:
+    """For every bucket (``_key``, ``_b``) the ``count`` events before it."""
+    last_first = Window.partitionBy("_key", "_b").orderBy(F.desc(time_ms), F.desc(seq))
+    tails = (events.withColumn("_rn", F.row_number().over(last_first))
+             .where(F.col("_rn") <= count)
+             .groupBy("_key", "_b")
+             .agg(F.array_sort(F.collect_list(F.struct(
+                 F.col(time_ms).alias("t"), F.col(seq).alias("s"),
+                 F.struct(*fields).alias("ev")))).alias("_tail")))
+    by_bucket = Window.partitionBy("_key").orderBy("_b")
+    earlier = [F.coalesce(F.lag("_tail", i).over(by_bucket), F.array().cast(
+        tails.schema["_tail"].dataType)) for i in range(count, 0, -1)]
+    joined = F.concat(*earlier)
+    return (tails.select("_key", "_b", F.slice(
+        joined, F.greatest(F.size(joined) - (count - 1), F.lit(1)), count).alias("_ctx"))
+        .select("_key", "_b", F.explode("_ctx").alias("_c"))
+        .select("_key", "_b", "_c.ev.*"))
 
 
 def consecutive_matches(events: DataFrame, key: str, time_ms: str, seq: str,
                         steps: Sequence[Column], carry: Sequence[str],
                         bucket_ms: int = DEFAULT_BUCKET_MS,
-                        names: Sequence[str] | None = None) -> DataFrame:
+                        names: Sequence[str] | None = None,
+                        busy_events: int = BUSY_EVENTS) -> DataFrame:
     """One row per match: ``key`` and one struct column per step (named by
     ``names``, default e1..ek) holding ``time_ms``, ``seq`` and ``carry``.
 
     ``events`` must hold one row per event (deduplicate copies first) and no
-    null ``key``.
+    null ``key``.  Only keys with more than ``busy_events`` events are cut
+    into buckets of ``bucket_ms``.
     """
     k = len(steps)
     names = list(names) if names else [f"e{i + 1}" for i in range(k)]
-    flags = [F.coalesce(s, F.lit(False)).alias(f"_s{i}") for i, s in enumerate(steps)]
-    ev = events.select(
-        F.col(key).alias("_key"),
-        F.floor(F.col(time_ms) / F.lit(bucket_ms)).alias("_b"),
-        F.struct(F.col(time_ms).alias(time_ms), F.col(seq).alias(seq),
-                 *[F.col(c).alias(c) for c in carry if c not in (time_ms, seq)],
-                 *flags).alias("_ev"),
-    )
+    keep = [time_ms, seq, *[c for c in carry if c not in (time_ms, seq)]]
+    flags = [f"_s{i}" for i in range(k)]
+    columns = [F.col(key).alias("_key"), *keep, *[s.alias(f) for s, f in zip(steps, flags)]]
+    bucket = F.floor(F.col(time_ms) / F.lit(bucket_ms))
     if k > 1:
-        last_first = Window.partitionBy("_key", "_b").orderBy(
-            F.col(f"_ev.{time_ms}").desc(), F.col(f"_ev.{seq}").desc())
-        tails = (ev.withColumn("_rn", F.row_number().over(last_first))
-                 .where(F.col("_rn") <= k - 1)
-                 .groupBy("_key", "_b")
-                 .agg(F.array_sort(F.collect_list(F.struct(
-                     F.col(f"_ev.{time_ms}").alias("t"), F.col(f"_ev.{seq}").alias("s"),
-                     F.col("_ev").alias("ev")))).alias("_tail")))
-        by_bucket = Window.partitionBy("_key").orderBy("_b")
-        earlier = [F.coalesce(F.lag("_tail", i).over(by_bucket), F.array().cast(
-            tails.schema["_tail"].dataType)) for i in range(k - 1, 0, -1)]
-        joined = F.concat(*earlier)
-        context = (tails.select("_key", "_b", F.slice(
-            joined, F.greatest(F.size(joined) - (k - 2), F.lit(1)), k - 1).alias("_ctx"))
-            .select("_key", "_b", F.explode("_ctx").alias("_c"))
-            .select("_key", "_b", F.col("_c.ev").alias("_ev"), F.lit(True).alias("_is_ctx")))
-        rows = ev.withColumn("_is_ctx", F.lit(False)).unionByName(context)
+        busy = F.broadcast(_busy_keys(events, key, busy_events))
+        is_busy = F.col(key) == F.col("_busy")
+        cut = events.join(busy, is_busy, "left_semi").select(*columns, bucket.alias("_b"))
+        context = _context(cut, [*keep, *flags], time_ms, seq, k - 1)
+        rows = events.join(busy, is_busy, "left").select(
+            *columns, F.when(F.col("_busy").isNotNull(), bucket).alias("_b"),
+            F.lit(False).alias("_is_ctx")
+        ).unionByName(context.withColumn("_is_ctx", F.lit(True)))
     else:
-        rows = ev.withColumn("_is_ctx", F.lit(False))
-    order = Window.partitionBy("_key", "_b").orderBy(
-        F.col(f"_ev.{time_ms}"), F.col(f"_ev.{seq}"))
-    cols = {names[k - 1]: F.col("_ev")}
-    for i in range(1, k):
-        cols[names[k - 1 - i]] = F.lag("_ev", i).over(order)
-    lagged = rows.select("_key", "_is_ctx", *[c.alias(n) for n, c in cols.items()])
-    cond = ~F.col("_is_ctx")
-    for i, n in enumerate(names):
-        cond = cond & F.coalesce(F.col(f"{n}._s{i}"), F.lit(False))
-    keep = [time_ms, seq, *[c for c in carry if c not in (time_ms, seq)]]
-    return lagged.where(cond).select(
-        F.col("_key").alias(key),
-        *[F.struct(*[F.col(f"{n}.{c}").alias(c) for c in keep]).alias(n) for n in names])
+        rows = events.select(*columns, F.lit(False).alias("_is_ctx"))
+    order = Window.partitionBy("_key", "_b").orderBy(time_ms, seq)
+    earlier = {f"_{i}_{c}": F.lag(c, k - 1 - i).over(order)
+               for i in range(k - 1) for c in [*keep, flags[i]]}
+    found = rows.withColumns(earlier).where(~F.col("_is_ctx") & F.col(flags[-1]))
+    for i in range(k - 1):
+        found = found.where(f"_{i}_{flags[i]}")
+    event = lambda i: F.struct(*[
+        (F.col(c) if i == k - 1 else F.col(f"_{i}_{c}")).alias(c) for c in keep])
+    return found.select(F.col("_key").alias(key), *[event(i).alias(n) for i, n in enumerate(names)])

@@ -66,6 +66,16 @@ def test_one_shuffle_of_whole_rows(spark, job):
     assert not wide, wide
 
 
+def test_attempts_are_matched_after_one_shuffle(spark):
+    """Without busy users, attempts move once to be matched, and only with the
+    columns that the result needs."""
+    job = logins.match_sequence(spark, data_dir("sf0.01"))
+    job.collect()
+    plan = plan_of(job).split("== Initial Plan ==")[0]
+    (by_user,) = re.findall(r"Exchange hashpartitioning\(_key.*\n.*", plan)
+    assert "ip#" not in by_user
+
+
 def test_filters_reach_the_scan(spark):
     plan = plan_of(order_store.check_foreign_key(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(order_id)]" in plan

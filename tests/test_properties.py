@@ -63,13 +63,14 @@ events = st.lists(st.tuples(st.sampled_from(["u", "v"]), st.sampled_from(["F", "
 
 
 @SETTINGS
-@given(rows=events, bucket=st.sampled_from([1, 2, 5, 1000]))
-def test_consecutive_matches_brute_force(spark, rows, bucket):
+@given(rows=events, bucket=st.sampled_from([1, 2, 5, 1000]), busy=st.sampled_from([0, 15, 1000]))
+def test_consecutive_matches_brute_force(spark, rows, bucket, busy):
     data = [(i, u, s, t) for i, (u, s, t) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq long, user string, status string, t long")
     steps = [F.col("status") == "F", F.col("status") == "F", F.col("status") == "S"]
     got = sorted((r.e1.seq, r.e2.seq, r.e3.seq) for r in patterns.consecutive_matches(
-        df, "user", "t", "seq", steps, carry=["status"], bucket_ms=bucket).collect())
+        df, "user", "t", "seq", steps, carry=["status"], bucket_ms=bucket,
+        busy_events=busy).collect())
     want = []
     for user, group in itertools.groupby(sorted(data, key=lambda r: (r[1], r[3], r[0])),
                                          key=lambda r: r[1]):
