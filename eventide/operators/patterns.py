login_matches_by_address: the ten-minute limit decides what is matched together

Symptom: On 12 MB of login attempts login_matches_by_address read 205 MB of shuffle data and wrote 178 MB.
Evidence: The time limit was only applied to finished matches. To find runs of any length, the plan first counted every user's attempts, read busy users a second time and sorted their context into each time bucket.
Fix: The limit now reaches the matcher. Attempts in the last ten minutes of an hour (or other bucket) also go to the next one, so a single shuffle by user and hour holds all that a match needs, for busy users too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 307 -> 170 s, shuffle 1.82 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 269 -> 168 MB; at 6 GB of input CPU 1137 -> 505 s, shuffle 11.01 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 352 -> 184 s, shuffle 1.67 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 269 -> 168 MB.

@@ -14,6 +14,10 @@ each bucket the last k-1 events of the k-1 non-empty buckets before it.
 Those context events are added to the bucket, and ``lag`` over
 (bucket, time, seq) finds the matches.  The result is exact for any bucket
 width and any choice of busy keys.
+
+When matches have a time limit, an event only matters for that long.  Then all
+keys are cut into buckets, and events near the end of a bucket also go to the
+next, so that one shuffle brings together all that a match can hold.
 """
 
 from __future__ import annotations
@@ -63,13 +67,17 @@ def consecutive_matches(events: DataFrame, key: str, time_ms: str, seq: str,
                         steps: Sequence[Column], carry: Sequence[str],
                         bucket_ms: int = DEFAULT_BUCKET_MS,
                         names: Sequence[str] | None = None,
-                        busy_events: int = BUSY_EVENTS) -> DataFrame:
+                        busy_events: int = BUSY_EVENTS,
+                        within_ms: int | None = None) -> DataFrame:
     """One row per match: ``key`` and one struct column per step (named by
     ``names``, default e1..ek) holding ``time_ms``, ``seq`` and ``carry``.
 
     ``events`` must hold one row per event (deduplicate copies first) and no
     null ``key``.  Only keys with more than ``busy_events`` events are cut
     into buckets of ``bucket_ms``.
+
+    With ``within_ms``, every match whose last event is less than this after
+    its first is found; longer ones may be left out.
     """
     k = len(steps)
     names = list(names) if names else [f"e{i + 1}" for i in range(k)]
@@ -77,7 +85,9 @@ def consecutive_matches(events: DataFrame, key: str, time_ms: str, seq: str,
     flags = [f"_s{i}" for i in range(k)]
     columns = [F.col(key).alias("_key"), *keep, *[s.alias(f) for s, f in zip(steps, flags)]]
     bucket = F.floor(F.col(time_ms) / F.lit(bucket_ms))
-    if k > 1:
+    if k == 1:
+        rows = events.select(*columns, F.lit(False).alias("_is_ctx"))
+    elif within_ms is None:
         busy = F.broadcast(_busy_keys(events, key, busy_events))
         is_busy = F.col(key) == F.col("_busy")
         cut = events.join(busy, is_busy, "left_semi").select(*columns, bucket.alias("_b"))
@@ -87,7 +97,11 @@ def consecutive_matches(events: DataFrame, key: str, time_ms: str, seq: str,
             F.lit(False).alias("_is_ctx")
         ).unionByName(context.withColumn("_is_ctx", F.lit(True)))
     else:
-        rows = events.select(*columns, F.lit(False).alias("_is_ctx"))
+        # wide enough that about a sixth of the events go to a second bucket
+        width = max(bucket_ms, 6 * within_ms)
+        first, last = (F.floor((F.col(time_ms) + ms) / F.lit(width)) for ms in (0, within_ms - 1))
+        rows = events.select(*columns, F.explode(F.sequence(first, last)).alias("_b")) \
+            .withColumn("_is_ctx", F.col("_b") != first)
     order = Window.partitionBy("_key", "_b").orderBy(time_ms, seq)
     earlier = {f"_{i}_{c}": F.lag(c, k - 1 - i).over(order)
                for i in range(k - 1) for c in [*keep, flags[i]]}

@@ -42,18 +42,20 @@ def login_steps() -> list[Column]:
     return [status == FAIL, status == FAIL, status == SUCCESS]
 
 
-def fail_fail_success(events: DataFrame, bucket_ms: int = patterns.DEFAULT_BUCKET_MS) -> DataFrame:
-    """Every FAIL, FAIL, SUCCESS run per user (no time limit); ``events``
-    holds one row per attempt."""
+def fail_fail_success(events: DataFrame, bucket_ms: int = patterns.DEFAULT_BUCKET_MS,
+                      limit_ms: int | None = None) -> DataFrame:
+    """Every FAIL, FAIL, SUCCESS run per user, or those within ``limit_ms``;
+    ``events`` holds one row per attempt."""
     m = patterns.consecutive_matches(
         events.where(F.col("user_id").isNotNull()), "user_id", "ts_ms", "seq",
-        login_steps(), carry=["ip"], bucket_ms=bucket_ms)
-    return m.select("user_id",
+        login_steps(), carry=["ip"], bucket_ms=bucket_ms, within_ms=limit_ms)
+    found = m.select("user_id",
                     F.col("e1.seq").alias("first_seq"), F.col("e2.seq").alias("second_seq"),
                     F.col("e3.seq").alias("success_seq"),
                     (F.col("e3.ts_ms") - F.col("e1.ts_ms")).alias("span_ms"),
                     F.col("e2.ip").alias("second_ip"), F.col("e3.ip").alias("success_ip"),
                     F.col("e3.ts_ms").alias("success_ts_ms"))
+    return found if limit_ms is None else within(found, limit_ms)
 
 
 def describe_matches(matches: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def within(matches: DataFrame, limit_ms: int = LIMIT_MS) -> DataFrame:
 
 
 def suspicious_matches(spark: SparkSession, folder: str, limit_ms: int = LIMIT_MS) -> DataFrame:
-    return describe_matches(within(fail_fail_success(logins(spark, folder)), limit_ms))
+    return describe_matches(fail_fail_success(logins(spark, folder), limit_ms=limit_ms))
 
 
 def match_sequence(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,6 +76,16 @@ def test_attempts_are_matched_after_one_shuffle(spark):
     assert "ip#" not in by_user
 
 
+@pytest.mark.parametrize("job", [logins.login_matches_by_address, logins.suspicious_logins],
+                         ids=lambda j: j.__name__)
+def test_matches_within_a_limit_take_one_pass(spark, job):
+    """Attempts are read once, lose their copies, and move once to be matched."""
+    plan = plan_of(job(spark, data_dir("sf0.01")))
+    assert plan.count("FileScan") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*seq#", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(_key", plan)) == 1
+
+
 def test_filters_reach_the_scan(spark):
     plan = plan_of(order_store.check_foreign_key(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(order_id)]" in plan

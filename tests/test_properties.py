@@ -81,6 +81,23 @@ def test_consecutive_matches_brute_force(spark, rows, bucket, busy):
     assert got == sorted(want)
 
 
+@SETTINGS
+@given(rows=events, bucket=st.sampled_from([1, 7, 1000]), limit=st.sampled_from([1, 2, 5, 40]))
+def test_matches_within_a_limit_brute_force(spark, rows, bucket, limit):
+    data = [(i, u, s, t - 15) for i, (u, s, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, user string, status string, t long")
+    steps = [F.col("status") == "F", F.col("status") == "F", F.col("status") == "S"]
+    got = sorted((r.e1.seq, r.e2.seq, r.e3.seq) for r in patterns.consecutive_matches(
+        df, "user", "t", "seq", steps, carry=["status"], bucket_ms=bucket, within_ms=limit)
+        .where(F.col("e3.t") - F.col("e1.t") < limit).collect())
+    want = []
+    for user in ("u", "v"):
+        g = sorted((r for r in data if r[1] == user), key=lambda r: (r[3], r[0]))
+        want += [(a[0], b[0], c[0]) for a, b, c in zip(g, g[1:], g[2:])
+                 if (a[2], b[2], c[2]) == ("F", "F", "S") and c[3] - a[3] < limit]
+    assert got == sorted(want)
+
+
 @SETTINGS
 @given(values=st.lists(st.tuples(st.text(max_size=12), st.integers(-2**31, 2**31 - 1)),
                        min_size=1, max_size=30))
