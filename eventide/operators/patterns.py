suspicious_logins: attempts are matched without a marker column

Symptom: On 12 MB of login attempts suspicious_logins wrote 184 MB of shuffle data and read 212 MB.
Evidence: Most of it came from the context of every 15 minutes per user, which the two changes before this one removed. What was left still moved a marker with each attempt, telling whether it is in its own time bucket.
Fix: The marker is worked out from the attempt's time after the shuffle, so the column is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 359 -> 180 s, shuffle 1.88 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 1003 -> 556 s, shuffle 11.39 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 296 -> 225 s, shuffle 1.73 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -86,26 +86,25 @@ def consecutive_matches(events: DataFrame, key: str, time_ms: str, seq: str,
     columns = [F.col(key).alias("_key"), *keep, *[s.alias(f) for s, f in zip(steps, flags)]]
     bucket = F.floor(F.col(time_ms) / F.lit(bucket_ms))
     if k == 1:
-        rows = events.select(*columns, F.lit(False).alias("_is_ctx"))
+        rows, in_own_bucket = events.select(*columns), F.lit(True)
     elif within_ms is None:
         busy = F.broadcast(_busy_keys(events, key, busy_events))
         is_busy = F.col(key) == F.col("_busy")
         cut = events.join(busy, is_busy, "left_semi").select(*columns, bucket.alias("_b"))
         context = _context(cut, [*keep, *flags], time_ms, seq, k - 1)
         rows = events.join(busy, is_busy, "left").select(
-            *columns, F.when(F.col("_busy").isNotNull(), bucket).alias("_b"),
-            F.lit(False).alias("_is_ctx")
-        ).unionByName(context.withColumn("_is_ctx", F.lit(True)))
+            *columns, F.when(F.col("_busy").isNotNull(), bucket).alias("_b")).unionByName(context)
+        in_own_bucket = F.col("_b").isNull() | (F.col("_b") == bucket)
     else:
         # wide enough that about a sixth of the events go to a second bucket
         width = max(bucket_ms, 6 * within_ms)
         first, last = (F.floor((F.col(time_ms) + ms) / F.lit(width)) for ms in (0, within_ms - 1))
-        rows = events.select(*columns, F.explode(F.sequence(first, last)).alias("_b")) \
-            .withColumn("_is_ctx", F.col("_b") != first)
+        rows = events.select(*columns, F.explode(F.sequence(first, last)).alias("_b"))
+        in_own_bucket = F.col("_b") == first
     order = Window.partitionBy("_key", "_b").orderBy(time_ms, seq)
     earlier = {f"_{i}_{c}": F.lag(c, k - 1 - i).over(order)
                for i in range(k - 1) for c in [*keep, flags[i]]}
-    found = rows.withColumns(earlier).where(~F.col("_is_ctx") & F.col(flags[-1]))
+    found = rows.withColumns(earlier).where(in_own_bucket & F.col(flags[-1]))
     for i in range(k - 1):
         found = found.where(f"_{i}_{flags[i]}")
     event = lambda i: F.struct(*[

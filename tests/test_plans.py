@@ -86,6 +86,16 @@ def test_matches_within_a_limit_take_one_pass(spark, job):
     assert len(re.findall(r"Exchange hashpartitioning\(_key", plan)) == 1
 
 
+def test_matching_moves_no_more_columns_than_it_needs(spark):
+    """Besides the attempt, its user's bucket and the steps it satisfies."""
+    job = logins.suspicious_logins(spark, data_dir("sf0.01"))
+    plan = spark._jvm.PythonSQLUtils.explainString(job._jdf.queryExecution(), "formatted")
+    (moved,) = re.findall(
+        r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(_key", plan)
+    assert set(re.findall(r"(\w+)#", moved)) == {
+        "_key", "_b", "_s0", "_s1", "_s2", "ip", "seq", "ts_ms"}
+
+
 def test_filters_reach_the_scan(spark):
     plan = plan_of(order_store.check_foreign_key(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
